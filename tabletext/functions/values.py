@@ -47,6 +47,11 @@ def round_half_up(value: Column, scale: int = 2) -> Column:
     return F.round(value, scale)
 
 
-def fixed_decimals(value: Column, scale: int = 2) -> Column:
-    """Text of ``value`` with exactly ``scale`` decimals, rounded half-up."""
-    return F.format_string(f"%.{scale}f", F.round(value, scale))
+def fixed_decimals(value: Column, scale: int = 2, null_text: str | None = None) -> Column:
+    """Text of ``value`` with exactly ``scale`` decimals, rounded half-up.
+
+    A null value gives ``null_text`` (null by default): ``format_string``
+    itself would print a precision-truncated ``"null"`` such as ``"nu"``.
+    """
+    text = F.format_string(f"%.{scale}f", F.round(value, scale))
+    return F.when(value.isNull(), F.lit(null_text)).otherwise(text)

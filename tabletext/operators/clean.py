@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from tabletext.functions.values import null_if_spelled, parse_number
 from tabletext.operators.frequency import most_frequent
-from tabletext.operators.quantiles import lower_quantiles, value_histogram
+from tabletext.operators.quantiles import lower_quantiles
 
 
 def normalize_nulls(df: DataFrame, spellings: list[str] | None = None) -> DataFrame:
@@ -42,26 +42,39 @@ def fit_fill_values(df: DataFrame, median_columns: list[str], mode_columns: list
 
     Medians are the ceil(n/2)-th smallest non-null value (never an
     interpolation); modes break ties to the smallest text. Repeated rows count
-    every time. Both come from one distributed histogram per column kind, and
-    only the resulting one-row table (a handful of scalars) reaches the
-    driver.
+    every time. All columns share one histogram (one scan, one map-side
+    combined aggregate); medians and modes are two branches of one plan that
+    reuse its shuffle, and only the result (one row per column) reaches the
+    driver, in one action.
     """
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("num"),
+                   F.lit(None).cast("string").alias("txt")) for c in median_columns],
+        *[F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("num"),
+                   F.col(c).cast("string").alias("txt")) for c in mode_columns])
+    hist = (df.select(F.inline(pairs))
+              .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+              .groupBy("column_name", "num", "txt")
+              .agg(F.count(F.lit(1)).alias("count")))
+    medians = lower_quantiles(
+        hist.where(F.col("num").isNotNull()).select("column_name", F.col("num").alias("value"),
+                                                    "count"),
+        {"median": 0.5}, by=["column_name"], buckets=median_buckets)
+    modes = most_frequent(
+        hist.where(F.col("txt").isNotNull()).select("column_name", F.col("txt").alias("value"),
+                                                    "count"),
+        by=["column_name"])
+    found = {r["column_name"]: r["fill"] for r in
+             medians.select("column_name", F.col("median").cast("string").alias("fill"))
+                    .unionByName(modes.select("column_name", F.col("mode_value").alias("fill")))
+                    .collect()}
     values: dict[str, object] = {}
-    if median_columns:
-        hist = value_histogram(df, median_columns, value_type="double")
-        medians = lower_quantiles(hist, {"median": 0.5}, by=["column_name"],
-                                  buckets=median_buckets)
-        found = {r["column_name"]: r["median"] for r in medians.collect()}
-        for name in median_columns:
-            value = found.get(name)
-            values[name] = float(value) if value is not None else float(median_fallback)
-    if mode_columns:
-        hist = value_histogram(df, mode_columns, value_type="string")
-        modes = most_frequent(hist, by=["column_name"])
-        found = {r["column_name"]: r["mode_value"] for r in modes.collect()}
-        for name in mode_columns:
-            value = found.get(name)
-            values[name] = value if value is not None else mode_fallback
+    for name in median_columns:
+        value = found.get(name)
+        values[name] = float(value) if value is not None else float(median_fallback)
+    for name in mode_columns:
+        value = found.get(name)
+        values[name] = value if value is not None else mode_fallback
     return values
 
 

@@ -48,8 +48,15 @@ def outcome_pipeline(num_trees: int = 50, max_depth: int = 6, seed: int = 7) ->
 
 
 def fit_outcome_model(training: DataFrame, **params) -> PipelineModel:
-    """Fit :func:`outcome_pipeline` on rows with a known label."""
-    return outcome_pipeline(**params).fit(model_inputs(training).where(F.col("label").isNotNull()))
+    """Fit :func:`outcome_pipeline` on rows with a known label.
+
+    The forest is returned as a copy, which carries the trees but not the
+    training summary: the summary holds a reference to the session, and
+    scoring would otherwise have to serialise it into every task.
+    """
+    fitted = outcome_pipeline(**params).fit(
+        model_inputs(training).where(F.col("label").isNotNull()))
+    return PipelineModel(fitted.stages[:-1] + [fitted.stages[-1].copy()])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from tabletext.operators.combine import align_columns, attach_labels, union_by_n
 from tabletext.operators.reports import (REPORT_COLUMNS, chart_series, fare_stats,
                                          outcome_stats, report_from_table, report_table)
 from tabletext.sources.stages import (StageStore, fingerprint, input_signature,
-                                      run_folder)
+                                      run_folder, sorted_output)
 from tabletext.sources.tables import read_passenger_tables, table_path
 
 log = logging.getLogger("tabletext")
@@ -156,11 +156,11 @@ class PassengerChain:
             log.info("rows %s: %d", name, self._counts[name])
         self._pending = []
 
-    def _stage(self, name: str, build, sort_by=None) -> DataFrame:
+    def _stage(self, name: str, build, sort_by=None, small: bool = False) -> DataFrame:
         if self.resume and self.store.is_complete(name):
             log.info("stage %s reused", name)
             return self.store.read(name)
-        self.store.write(name, build(), sort_by=sort_by)
+        self.store.write(name, build(), sort_by=sort_by, small=small)
         self._collect_observed()
         return self.store.read(name)
 
@@ -184,7 +184,7 @@ class PassengerChain:
             row = self.spark.createDataFrame(
                 [(float(fills["Age"]), float(fills["Fare"]), fills["Cabin"], fills["Embarked"])],
                 "age_fill double, fare_fill double, cabin_fill string, embarked_fill string")
-            self.store.write(name, row.coalesce(1))
+            self.store.write(name, row, small=True)
         stored = self.store.read(name).first()
         log.info("fill values: %s", stored.asDict())
         return {"Age": stored["age_fill"], "Fare": stored["fare_fill"],
@@ -209,7 +209,7 @@ class PassengerChain:
         under ``report_tables/<name>``, sorted by its group column."""
         features = self.features()
         reports = self._stage("reports", lambda: passenger_report_table(features),
-                              sort_by=["report", "group_value"])
+                              sort_by=["report", "group_value"], small=True)
         types = report_group_types(features)
         for name, group_type in types.items():
             folder = f"report_tables/{name}"
@@ -218,14 +218,14 @@ class PassengerChain:
             column = (P.OUTCOME_REPORTS.get(name) or [P.FARE_REPORT_GROUP])[0]
             table = report_from_table(reports, name, column, group_type,
                                       fare_only=(name == P.FARE_REPORT))
-            self.store.write(folder, table.coalesce(1), sort_by=[column])
+            self.store.write(folder, table, sort_by=[column], small=True)
         return reports
 
     def charts(self) -> DataFrame:
         reports = self.reports()
         types = report_group_types(self.features())
         return self._stage("charts", lambda: passenger_charts(reports, types),
-                           sort_by=["chart", "position"])
+                           sort_by=["chart", "position"], small=True)
 
     def row_counts(self) -> DataFrame:
         """``(stage, row_count)`` for the raw tables and the three stages."""
@@ -245,7 +245,7 @@ class PassengerChain:
                     self._counts[stage] = sources[stage].count()
         table = self.spark.createDataFrame([(s, int(self._counts[s])) for s in wanted],
                                            "stage string, row_count bigint")
-        self.store.write(name, table.coalesce(1))
+        self.store.write(name, table, small=True)
         return self.store.read(name)
 
     def report_table_path(self, name: str) -> str:
@@ -255,11 +255,14 @@ class PassengerChain:
 # --- outputs of single queries ---------------------------------------------
 
 def write_output(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
-                 sort_by: list[str] | None = None) -> DataFrame:
-    """Write a query's result table (replacing an earlier one) and read it back."""
+                 sort_by: list | None = None, small: bool = False) -> DataFrame:
+    """Write a query's result table (replacing an earlier one) and read it back.
+
+    ``small`` marks a result bounded by its number of groups (a report), which
+    is written as one sorted file.
+    """
     path = f"{run_folder(spark, 'outputs', data_dir)}/{name}"
-    out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    sorted_output(df, sort_by, small).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -318,7 +321,7 @@ def _typed_report(spark: SparkSession, data_dir: str, name: str,
                   group_columns: list[str]) -> DataFrame:
     features = PassengerChain(spark, data_dir).features()
     report = outcome_stats(features, group_columns)
-    return write_output(spark, data_dir, name, report, sort_by=group_columns or None)
+    return write_output(spark, data_dir, name, report, sort_by=group_columns or None, small=True)
 
 
 def survival_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,7 +394,7 @@ def fare_by_pclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger count, mean fare and mean age per ticket class."""
     features = PassengerChain(spark, data_dir).features()
     return write_output(spark, data_dir, "fare_by_pclass", fare_stats(features, "Pclass"),
-                        sort_by=["Pclass"])
+                        sort_by=["Pclass"], small=True)
 
 
 def fare_group_by_pclass(spark: SparkSession, data_dir: str) -> DataFrame:

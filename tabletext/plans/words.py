@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabletext import presets as P
 from tabletext.functions.text import TOKENIZERS, is_blank, row_text
+from tabletext.functions.values import fixed_decimals
 from tabletext.operators.arrival import late_rows
 from tabletext.operators.frequency import top_k, top_k_per_group
 from tabletext.operators.quantiles import approx_quantile
@@ -58,7 +59,7 @@ def word_stats_report_text(mean, median, deviation):
     """The three statistics as labelled lines (4, 1 and 4 decimals,
     half-up; an undefined value prints as ``null``)."""
     def fmt(value, scale):
-        return F.coalesce(F.format_string(f"%.{scale}f", F.round(value, scale)), F.lit("null"))
+        return fixed_decimals(value, scale, null_text="null")
     return F.concat_ws("\n",
                        F.concat(F.lit("word_mean: "), fmt(mean, 4)),
                        F.concat(F.lit("word_median: "), fmt(median, 1)),
@@ -94,7 +95,7 @@ def table_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_word_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ASCII-word length over all occurrences in the manifest's cells."""
     stats = occurrence_moments(_unlabelled_words(spark, data_dir)).select("word_mean")
-    return write_output(spark, data_dir, "table_word_mean", stats)
+    return write_output(spark, data_dir, "table_word_mean", stats, small=True)
 
 
 def table_word_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +104,14 @@ def table_word_median(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = _unlabelled_words(spark, data_dir).agg(
         approx_quantile(length, 0.5, P.ACCURACY_TABLE_WORD_MEDIAN).cast("int")
         .alias("word_median"))
-    return write_output(spark, data_dir, "table_word_median", stats)
+    return write_output(spark, data_dir, "table_word_median", stats, small=True)
 
 
 def table_word_standard_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of ASCII-word length in the manifest's cells."""
     stats = occurrence_moments(_unlabelled_words(spark, data_dir)).select(
         "word_standard_deviation")
-    return write_output(spark, data_dir, "table_word_standard_deviation", stats)
+    return write_output(spark, data_dir, "table_word_standard_deviation", stats, small=True)
 
 
 def table_word_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +288,7 @@ def text_word_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "word_standard_deviation")
     stats = stats.withColumn("report", word_stats_report_text(
         F.col("word_mean"), F.col("word_median"), F.col("word_standard_deviation")))
-    written = write_output(spark, data_dir, "text_word_stats_report", stats)
+    written = write_output(spark, data_dir, "text_word_stats_report", stats, small=True)
     folder = f"{run_folder(spark, 'reports', data_dir)}/text_word_stats_{uuid.uuid4().hex}"
     write_text(written.select("report").coalesce(1), folder)
     log.info("word statistics report written to %s", folder)

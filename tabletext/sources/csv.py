@@ -2,8 +2,10 @@
 
 One dialect on both sides: RFC-4180 quoting (a quote inside a value is
 doubled), no trimming of edge spaces, an empty unquoted field is null and an
-empty string is written as ``""``. Timestamps carry their offset and
-microseconds so they read back to the same instant.
+empty string is written as ``""``. Spark's reader turns both back into null,
+so an empty string is the one value that does not survive a round trip.
+Timestamps carry their offset and microseconds so they read back to the same
+instant.
 """
 
 from __future__ import annotations

@@ -77,6 +77,15 @@ def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/tabletext/{job}/{tag}"
 
 
+def sorted_output(df: DataFrame, sort_by: list | None, small: bool = False) -> DataFrame:
+    """``df`` ordered for writing: a parallel range sort, or for a small
+    (group-bounded) result one sorted partition."""
+    if small:
+        one = df.repartition(1)
+        return one.sortWithinPartitions(*sort_by) if sort_by else one
+    return df.orderBy(*sort_by) if sort_by else df
+
+
 class StageStore:
     """Complete-or-rebuild Parquet stages under one run folder."""
 
@@ -94,13 +103,16 @@ class StageStore:
                 and path_exists(self.spark, f"{stage}/{_FINGERPRINT_PREFIX}{self.signature}"))
 
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
-              partition_by: list[str] | None = None) -> None:
+              partition_by: list[str] | None = None, small: bool = False) -> None:
         """Write ``df`` as stage ``name``, replacing whatever was there.
 
         ``sort_by`` range-partitions and sorts the rows, so part files are
-        in key order (a parallel global sort, not a single-task one).
+        in key order (a parallel global sort, not a single-task one). With
+        ``small`` (a result bounded by a number of groups, not by rows) the
+        rows go to one sorted file instead, which skips the sampling job a
+        range partitioning needs.
         """
-        out = df.orderBy(*sort_by) if sort_by else df
+        out = sorted_output(df, sort_by, small)
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -112,11 +124,11 @@ class StageStore:
         return self.spark.read.parquet(self.path(name))
 
     def ensure(self, name: str, build, resume: bool = True, sort_by: list[str] | None = None,
-               partition_by: list[str] | None = None) -> DataFrame:
+               partition_by: list[str] | None = None, small: bool = False) -> DataFrame:
         """Return stage ``name``, building it with ``build()`` unless a
         complete copy exists and ``resume`` is on."""
         if not (resume and self.is_complete(name)):
-            self.write(name, build(), sort_by=sort_by, partition_by=partition_by)
+            self.write(name, build(), sort_by=sort_by, partition_by=partition_by, small=small)
         else:
             log.info("stage %s reused from %s", name, self.path(name))
         return self.read(name)
