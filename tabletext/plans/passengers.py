@@ -143,7 +143,8 @@ class PassengerChain:
         self._counts: dict[str, int] = {}
 
     # Row counts are observed while a stage is written (no extra pass) and
-    # kept in the ``row_counts`` stage so a resumed run still has them.
+    # kept in the ``row_counts`` stage so a resumed run still has them. Raw
+    # inputs are observed at their scan, which every plan runs once.
     def _observe(self, df: DataFrame, name: str) -> DataFrame:
         observation = Observation(f"rows_{name}")
         self._pending = getattr(self, "_pending", [])
@@ -156,22 +157,26 @@ class PassengerChain:
             log.info("rows %s: %d", name, self._counts[name])
         self._pending = []
 
-    def _stage(self, name: str, build, sort_by=None, small: bool = False) -> DataFrame:
+    def _stage(self, name: str, build, sort_by=None, small: bool = False,
+               count_rows: bool = False) -> DataFrame:
         if self.resume and self.store.is_complete(name):
             log.info("stage %s reused", name)
             return self.store.read(name)
-        self.store.write(name, build(), sort_by=sort_by, small=small)
+        observation = None
+        if count_rows:
+            observation = Observation(f"rows_{name}")
+            self._pending = getattr(self, "_pending", []) + [(name, observation)]
+        self.store.write(name, build(), sort_by=sort_by, small=small, observation=observation)
         self._collect_observed()
         return self.store.read(name)
 
     def merged(self) -> DataFrame:
         def build():
             labelled, unlabelled, labels = read_passenger_tables(self.spark, self.data_dir)
-            merged = merge_manifests(self._observe(labelled, "passengers_labelled"),
-                                     self._observe(unlabelled, "passengers_unlabelled"),
-                                     self._observe(labels, "outcome_labels"))
-            return self._observe(merged, "merged")
-        return self._stage("merged", build)
+            return merge_manifests(self._observe(labelled, "passengers_labelled"),
+                                   self._observe(unlabelled, "passengers_unlabelled"),
+                                   self._observe(labels, "outcome_labels"))
+        return self._stage("merged", build, count_rows=True)
 
     def typed(self) -> DataFrame:
         return type_manifest(self.merged())
@@ -194,15 +199,13 @@ class PassengerChain:
         merged = self.merged()
 
         def build():
-            return self._observe(clean_manifest(type_manifest(merged), self.fill_values),
-                                 "cleaned")
-        return self._stage("cleaned", build, sort_by=[P.KEY])
+            return clean_manifest(type_manifest(merged), self.fill_values)
+        return self._stage("cleaned", build, sort_by=[P.KEY], count_rows=True)
 
     def features(self) -> DataFrame:
         cleaned = self.cleaned()
-        return self._stage("features",
-                           lambda: self._observe(add_features(cleaned), "features"),
-                           sort_by=[P.KEY])
+        return self._stage("features", lambda: add_features(cleaned), sort_by=[P.KEY],
+                           count_rows=True)
 
     def reports(self) -> DataFrame:
         """The long report table; also writes each report as its own table

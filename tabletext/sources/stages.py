@@ -14,7 +14,8 @@ import hashlib
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tabletext import __version__
 from tabletext.session import work_root
@@ -103,7 +104,8 @@ class StageStore:
                 and path_exists(self.spark, f"{stage}/{_FINGERPRINT_PREFIX}{self.signature}"))
 
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
-              partition_by: list[str] | None = None, small: bool = False) -> None:
+              partition_by: list[str] | None = None, small: bool = False,
+              observation: Observation | None = None) -> None:
         """Write ``df`` as stage ``name``, replacing whatever was there.
 
         ``sort_by`` range-partitions and sorts the rows, so part files are
@@ -111,8 +113,14 @@ class StageStore:
         ``small`` (a result bounded by a number of groups, not by rows) the
         rows go to one sorted file instead, which skips the sampling job a
         range partitioning needs.
+
+        ``observation`` counts the written rows. It is attached above the
+        sort: the sampling job of a range partitioning runs the plan below
+        the sort, and a count placed there would see every row twice.
         """
         out = sorted_output(df, sort_by, small)
+        if observation is not None:
+            out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

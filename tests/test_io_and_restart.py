@@ -109,3 +109,12 @@ def test_diff_helper_reports_mismatch(spark):
     assert diff(df, pd.DataFrame({"k": [1], "v": ["a"]})) is None
     assert diff(df, pd.DataFrame({"k": [2], "v": ["a"]})) is not None
     assert frame_rows(pd.DataFrame({"k": [None]})) == [(None,)]
+
+
+def test_row_counts_observed_in_one_run_match_sql(spark, sf_small):
+    from tabletext.plans import passenger_sql as PS
+
+    from .compare import duckdb_rows
+    chain = PP.PassengerChain(spark, sf_small, folder=_fresh("counts"))
+    problem = diff(chain.row_counts(), duckdb_rows(sf_small, PS.STAGE_ROW_COUNTS_SQL))
+    assert problem is None, problem
