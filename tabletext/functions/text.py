@@ -26,13 +26,20 @@ BLANK_LINE_PATTERN = "^[" + WHITE_SPACE_CLASS + "]+$"
 TOKENIZERS = ("ascii", "unicode")
 
 
+def ascii_tokens(text: Column) -> Column:
+    """Array of the maximal ASCII-letter runs of ``text``, case kept."""
+    return F.regexp_extract_all(text, F.lit(ASCII_WORD_PATTERN), 0)
+
+
 def ascii_words(text: Column) -> Column:
     """Array of lower-cased maximal ASCII-letter runs of ``text``.
 
     Case is folded after extraction, so a non-ASCII letter that lower-cases
-    to an ASCII one (the Kelvin sign) still separates words.
+    to an ASCII one (the Kelvin sign) still separates words. Jobs that
+    explode the words fold case after the explode instead (see
+    ``explode_words``), which keeps it inside generated code.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(ASCII_WORD_PATTERN), 0), F.lower)
+    return F.transform(ascii_tokens(text), F.lower)
 
 
 def unicode_words(text: Column) -> Column:
@@ -46,10 +53,14 @@ def unicode_words(text: Column) -> Column:
     return F.regexp_extract_all(cleaned, F.lit(UNICODE_WORD_PATTERN), 0)
 
 
-def words(text: Column, tokenizer: str) -> Column:
-    """Array of words of ``text`` under tokenizer ``"ascii"`` or ``"unicode"``."""
+def words(text: Column, tokenizer: str, fold_ascii_case: bool = True) -> Column:
+    """Array of words of ``text`` under tokenizer ``"ascii"`` or ``"unicode"``.
+
+    ``fold_ascii_case=False`` leaves ASCII words in their case, for callers
+    that lower-case each word after exploding (or only count words).
+    """
     if tokenizer == "ascii":
-        return ascii_words(text)
+        return ascii_words(text) if fold_ascii_case else ascii_tokens(text)
     if tokenizer == "unicode":
         return unicode_words(text)
     raise ValueError(f"unknown tokenizer {tokenizer!r}")

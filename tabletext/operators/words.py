@@ -18,9 +18,17 @@ from tabletext.operators.quantiles import approx_quantile
 
 def explode_words(df: DataFrame, text: str | Column, tokenizer: str,
                   keep: list[str] = ()) -> DataFrame:
-    """One row per word occurrence (column ``word``), with ``keep`` columns."""
+    """One row per word occurrence (column ``word``), with ``keep`` columns.
+
+    ASCII words are lower-cased after the explode, one word at a time, so
+    the case folding is generated code rather than a lambda over arrays.
+    """
     text_col = F.col(text) if isinstance(text, str) else text
-    return df.select(*keep, F.explode(words(text_col, tokenizer)).alias("word"))
+    exploded = df.select(*keep, F.explode(words(text_col, tokenizer, fold_ascii_case=False))
+                         .alias("word"))
+    if tokenizer == "ascii":
+        return exploded.withColumn("word", F.lower("word"))
+    return exploded
 
 
 def explode_words_both(df: DataFrame, text: str, keep: list[str] = ()) -> DataFrame:
@@ -29,10 +37,14 @@ def explode_words_both(df: DataFrame, text: str, keep: list[str] = ()) -> DataFr
     Both tokenizers run over one scan of the input.
     """
     per_tokenizer = F.array(*[F.struct(F.lit(t).alias("tokenizer"),
-                                       words(F.col(text), t).alias("_words"))
+                                       words(F.col(text), t, fold_ascii_case=False)
+                                       .alias("_words"))
                               for t in TOKENIZERS])
+    word = F.col("word")
     return (df.select(*keep, F.inline(per_tokenizer))
-              .select(*keep, "tokenizer", F.explode("_words").alias("word")))
+              .select(*keep, "tokenizer", F.explode("_words").alias("word"))
+              .withColumn("word", F.when(F.col("tokenizer") == "ascii", F.lower(word))
+                                   .otherwise(word)))
 
 
 def word_counts(occurrences: DataFrame, by: list[str] = ()) -> DataFrame:

@@ -219,12 +219,13 @@ def text_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame
     """Per tokenizer: exact occurrences and a HyperLogLog distinct count.
 
     No shuffle keyed by word: each partition keeps a fixed-size sketch per
-    tokenizer (1% relative standard deviation) and sketches merge.
+    tokenizer (relative standard deviation ``DISTINCT_RELATIVE_SD``) and
+    sketches merge.
     """
     occurrences = explode_words_both(read_text_lines(spark, data_dir), "line")
     sizes = occurrences.groupBy("tokenizer").agg(
         F.count(F.lit(1)).alias("words"),
-        F.approx_count_distinct("word", 0.01).alias("distinct_words_approx"))
+        F.approx_count_distinct("word", P.DISTINCT_RELATIVE_SD).alias("distinct_words_approx"))
     return (_tokenizer_rows(spark).join(sizes, on="tokenizer", how="left")
             .select("tokenizer",
                     F.coalesce(F.col("words"), F.lit(0)).cast("long").alias("words"),

@@ -74,3 +74,8 @@ TOP_WORDS_PER_FILE = 10
 # and of the imputation sketch.
 ACCURACY_ONE_PERCENT = 100
 ACCURACY_TABLE_WORD_MEDIAN = 10000
+
+# Relative standard deviation of the HyperLogLog distinct counts. 0.015 keeps
+# a 5% error bound about four standard deviations away; 0.01 would double the
+# register array every aggregation buffer carries for little gain.
+DISTINCT_RELATIVE_SD = 0.015

@@ -60,9 +60,27 @@ def read_passenger_tables(spark: SparkSession, data_dir: str
             read_table(spark, data_dir, "outcome_labels"))
 
 
+def spread_rows(df: DataFrame, key: str | None = None,
+                min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its source yields fewer.
+
+    A Parquet file is split only at row-group boundaries, so a large file
+    written as one row group is read by one task. Spreading costs one
+    shuffle of the pruned columns and only happens when the scan is
+    narrower than the cluster; a scan of many files is left as it is.
+    Hashing on a unique ``key`` keeps the spread deterministic on retry.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
+
+
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plain-text corpus, one row per line."""
-    return read_table(spark, data_dir, "text_lines")
+    """The plain-text corpus, one row per line, spread over the cluster
+    when its files are fewer than the cores (tokenizing is CPU-bound)."""
+    return spread_rows(read_table(spark, data_dir, "text_lines"), key="line_id")
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletext.functions.text import ascii_words, unicode_words
+from tabletext.functions.text import ascii_tokens, unicode_words
 from tabletext.operators.words import explode_words, word_counts
 from tabletext.sources.stages import run_folder
-from tabletext.sources.tables import read_table_stream
+from tabletext.sources.tables import read_table_stream, spread_rows
 from tabletext.streaming.batches import read_batches, run_available, write_batch
 
 HOUR_MICROS = 3_600_000_000
@@ -42,6 +42,7 @@ def stream_text_word_count(spark: SparkSession, data_dir: str,
     deltas = f"{folder}/deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_rows(batch, key="line_id")
         write_batch(word_counts(explode_words(batch, "line", "ascii")), deltas, batch_id)
 
     run_available(read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger),
@@ -63,7 +64,8 @@ def stream_file_length_stats(spark: SparkSession, data_dir: str,
     deltas = f"{folder}/deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_line = batch.select("file_name", unicode_words(F.col("line")).alias("w"))
+        per_line = spread_rows(batch, key="line_id").select(
+            "file_name", unicode_words(F.col("line")).alias("w"))
         lengths = F.transform("w", lambda x: F.length(x).cast("long"))
         partial = per_line.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("lines"),
@@ -100,9 +102,10 @@ def stream_hourly_word_counts(spark: SparkSession, data_dir: str,
     deltas = f"{folder}/deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("file_name", hour_start("written_at").alias("window_start")).agg(
+        lines = spread_rows(batch, key="line_id")
+        partial = lines.groupBy("file_name", hour_start("written_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum(F.size(ascii_words(F.col("line")))).cast("long").alias("words"))
+            F.sum(F.size(ascii_tokens(F.col("line")))).cast("long").alias("words"))
         write_batch(partial, deltas, batch_id)
 
     run_available(read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger),

@@ -34,7 +34,11 @@ def test_no_python_evaluation(spark, sf_tiny, query):
 
 def test_line_counts_read_only_needed_columns(spark, sf_tiny):
     text = plan_text(PW.text_line_counts_by_file(spark, sf_tiny))
-    assert "ReadSchema: struct<file_name:string,line:string,written_at:timestamp>" in text
+    # line_id is read only as the key that spreads a narrow scan over the cores.
+    assert ("ReadSchema: struct<file_name:string,line:string,written_at:timestamp>" in text
+            or "ReadSchema: struct<line_id:bigint,file_name:string,line:string,"
+               "written_at:timestamp>" in text)
+    assert "line_no" not in text
 
 
 def test_top_words_per_file_limits_before_the_shuffle(spark, sf_tiny):
