@@ -20,21 +20,27 @@ def missing_value_profile(df: DataFrame, columns: list[str], numeric_types: dict
     """Per column: rows, true nulls, spelled nulls and unparseable numbers.
 
     ``numeric_types`` maps the columns that should parse to their type;
-    other columns report a null ``unparseable``. One scan, one aggregate
-    over at most ``len(columns)`` groups.
+    other columns report a null ``unparseable``. One pass with one wide
+    global aggregate (four counters per column, all combined map-side); only
+    its single result row is unpivoted into one row per column.
     """
-    raw = F.col("raw")
-    unparseable = None
-    for name, type_name in numeric_types.items():
-        cond = (F.col("column_name") == name) & is_unparseable(raw, type_name)
-        unparseable = cond if unparseable is None else (unparseable | cond)
-    numeric = F.col("column_name").isin(list(numeric_types))
-    return (_stack(df, columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(raw.isNull(), 1)).alias("true_nulls"),
-        F.count(F.when(is_null_spelling(raw), 1)).alias("spelled_nulls"),
-        F.when(F.max(numeric.cast("int")) == 1,
-               F.count(F.when(unparseable, 1))).alias("unparseable")))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, name in enumerate(columns):
+        value = F.col(name)
+        aggs.append(F.count(F.when(value.isNull(), 1)).alias(f"_null_{i}"))
+        aggs.append(F.count(F.when(is_null_spelling(value), 1)).alias(f"_spelled_{i}"))
+        if name in numeric_types:
+            aggs.append(F.count(F.when(is_unparseable(value, numeric_types[name]), 1))
+                        .alias(f"_bad_{i}"))
+    totals = df.agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(name).alias("column_name"),
+        F.col("_rows").alias("rows"),
+        F.col(f"_null_{i}").alias("true_nulls"),
+        F.col(f"_spelled_{i}").alias("spelled_nulls"),
+        (F.col(f"_bad_{i}") if name in numeric_types else F.lit(None).cast("long"))
+        .alias("unparseable")) for i, name in enumerate(columns)])
+    return totals.select(F.inline(rows))
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:

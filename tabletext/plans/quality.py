@@ -21,8 +21,7 @@ from tabletext.operators.profile import (category_spellings as spellings_of,
                                          conflicting_labels, label_coverage,
                                          missing_value_profile as profile_of, repeated_keys,
                                          validation_reasons)
-from tabletext.operators.quantiles import (approx_quantile, join_on_keys, lower_quantiles,
-                                          value_histogram)
+from tabletext.operators.quantiles import approx_quantile, lower_quantiles, value_histogram
 from tabletext.plans.passengers import PassengerChain, type_manifest
 from tabletext.sources.csv import read_csv, write_csv
 from tabletext.sources.stages import run_folder
@@ -127,19 +126,30 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_quantiles_by_pclass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact lower quartiles and median of fare, median age, per class."""
+    """Exact lower quartiles and median of fare, median age, per class.
+
+    Fare and age share one histogram keyed by (class, column, value) and one
+    bucketed quantile pass; each class is a group, so a class holding a
+    third of all passengers is still cut into buckets.
+    """
     features = PassengerChain(spark, data_dir).features()
-    counts = features.groupBy("Pclass").agg(F.count(F.lit(1)).alias("passengers"))
-    fare = lower_quantiles(
-        features.groupBy("Pclass", F.col("Fare").alias("value")).agg(F.count(F.lit(1)).alias("count")),
-        {"fare_q1": 0.25, "fare_median": 0.5, "fare_q3": 0.75}, by=["Pclass"]).drop("n")
-    age = lower_quantiles(
-        features.groupBy("Pclass", F.col("Age").alias("value")).agg(F.count(F.lit(1)).alias("count")),
-        {"age_median": 0.5}, by=["Pclass"]).drop("n")
-    # Null-safe joins: a null class is a group of its own. Every class with
-    # rows has a fare and an age (both are imputed), so inner joins keep all.
-    joined = join_on_keys(join_on_keys(counts, fare, ["Pclass"]), age, ["Pclass"])
-    return joined.select("Pclass", "passengers", "fare_q1", "fare_median", "fare_q3", "age_median")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                      for c in ("Fare", "Age")])
+    hist = (features.select("Pclass", F.inline(pairs))
+                    .groupBy("Pclass", "column_name", "value")
+                    .agg(F.count(F.lit(1)).alias("count")))
+    quantiles = lower_quantiles(hist, {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                                by=["Pclass", "column_name"])
+
+    def pick(column, measure):
+        return F.max(F.when(F.col("column_name") == column, F.col(measure)))
+
+    return (quantiles.groupBy("Pclass")
+                     .agg(pick("Fare", "n").cast("long").alias("passengers"),
+                          pick("Fare", "q1").alias("fare_q1"),
+                          pick("Fare", "median").alias("fare_median"),
+                          pick("Fare", "q3").alias("fare_q3"),
+                          pick("Age", "median").alias("age_median")))
 
 
 def age_fare_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
