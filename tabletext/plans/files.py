@@ -18,6 +18,7 @@ from tabletext.operators.quantiles import approx_quantile
 from tabletext.operators.words import explode_words, occurrence_moments, word_counts
 from tabletext.plans.words import word_stats_report_text
 from tabletext.sources.csv import read_csv, write_csv
+from tabletext.sources.literals import literal_rows
 from tabletext.sources.text import read_text, write_text
 
 log = logging.getLogger("tabletext")
@@ -81,8 +82,8 @@ def text_file_word_stats(spark: SparkSession, input_path: str, output_path: str,
         "word_standard_deviation")
     stats = stats.withColumn("report", word_stats_report_text(
         F.col("word_mean"), F.col("word_median"), F.col("word_standard_deviation")))
-    rows = stats.collect()
-    result = spark.createDataFrame(rows, stats.schema)
+    row = stats.first()
+    result = literal_rows(spark, [tuple(row)], stats.schema)
     write_text(result.select("report").coalesce(1), output_path, mode=mode)
     return result
 

@@ -29,6 +29,7 @@ from tabletext.operators.reports import (REPORT_COLUMNS, chart_series, fare_stat
                                          outcome_stats, report_from_table, report_table)
 from tabletext.sources.stages import (StageStore, fingerprint, input_signature,
                                       run_folder, sorted_output)
+from tabletext.sources.literals import literal_rows
 from tabletext.sources.tables import read_passenger_tables, table_path
 
 log = logging.getLogger("tabletext")
@@ -186,7 +187,8 @@ class PassengerChain:
         name = "fill_values"
         if not (self.resume and self.store.is_complete(name)):
             fills = fit_manifest_fills(self.typed())
-            row = self.spark.createDataFrame(
+            row = literal_rows(
+                self.spark,
                 [(float(fills["Age"]), float(fills["Fare"]), fills["Cabin"], fills["Embarked"])],
                 "age_fill double, fare_fill double, cabin_fill string, embarked_fill string")
             self.store.write(name, row, small=True)
@@ -246,8 +248,8 @@ class PassengerChain:
             for stage in wanted:
                 if stage not in self._counts:
                     self._counts[stage] = sources[stage].count()
-        table = self.spark.createDataFrame([(s, int(self._counts[s])) for s in wanted],
-                                           "stage string, row_count bigint")
+        table = literal_rows(self.spark, [(s, int(self._counts[s])) for s in wanted],
+                             "stage string, row_count bigint")
         self.store.write(name, table, small=True)
         return self.store.read(name)
 

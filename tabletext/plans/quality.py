@@ -24,6 +24,7 @@ from tabletext.operators.profile import (category_spellings as spellings_of,
 from tabletext.operators.quantiles import approx_quantile, lower_quantiles, value_histogram
 from tabletext.plans.passengers import PassengerChain, type_manifest
 from tabletext.sources.csv import read_csv, write_csv
+from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import run_folder
 from tabletext.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     denulled = normalize_nulls(PassengerChain(spark, data_dir).merged())
     hist = value_histogram(denulled, P.ATTRIBUTES, value_type="string")
     modes = most_frequent(hist, by=["column_name"])
-    names = spark.createDataFrame([(c,) for c in P.ATTRIBUTES], "column_name string")
+    names = literal_rows(spark, [(c,) for c in P.ATTRIBUTES], "column_name string")
     return (names.join(modes, on="column_name", how="left")
                  .select("column_name", "mode_value",
                          F.coalesce(F.col("mode_count"), F.lit(0)).cast("long").alias("mode_count"),
@@ -56,7 +57,7 @@ def column_medians_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = type_manifest(PassengerChain(spark, data_dir).merged())
     medians = lower_quantiles(value_histogram(typed, MEDIAN_COLUMNS), {"median": 0.5},
                               by=["column_name"])
-    names = spark.createDataFrame([(c,) for c in MEDIAN_COLUMNS], "column_name string")
+    names = literal_rows(spark, [(c,) for c in MEDIAN_COLUMNS], "column_name string")
     return (names.join(medians, on="column_name", how="left")
                  .select("column_name",
                          F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("non_null"),

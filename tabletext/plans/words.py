@@ -25,6 +25,7 @@ from tabletext.operators.words import (explode_words, explode_words_both, histog
                                        length_histogram, occurrence_length_histogram,
                                        occurrence_moments, word_counts)
 from tabletext.plans.passengers import write_output
+from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import run_folder
 from tabletext.sources.tables import read_table, read_text_lines
 from tabletext.sources.text import write_text
@@ -200,7 +201,7 @@ def text_line_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokenizer_rows(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(t,) for t in TOKENIZERS], "tokenizer string")
+    return literal_rows(spark, [(t,) for t in TOKENIZERS], "tokenizer string")
 
 
 def text_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

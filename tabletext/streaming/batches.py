@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import path_exists
 
 BATCH_COLUMN = "batch_id"
@@ -44,10 +45,10 @@ def read_batches(spark: SparkSession, table: str, schema: StructType | str,
     """All batches of ``table`` (or those with id < ``before``), with the
     ``batch_id`` column; an empty table when nothing was written yet."""
     if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
+        schema = StructType.fromDDL(schema)
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     if not path_exists(spark, table):
-        return spark.createDataFrame([], full)
+        return literal_rows(spark, [], full)
     df = spark.read.schema(full).parquet(table)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
