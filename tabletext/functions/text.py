@@ -74,3 +74,14 @@ def row_text(columns: list[str]) -> Column:
 def is_blank(text: Column) -> Column:
     """True for non-empty text made only of white space (tokenizer's sense)."""
     return F.regexp_like(text, F.lit(BLANK_LINE_PATTERN))
+
+
+def word_length(word: Column) -> Column:
+    """Length of a word in Unicode code points."""
+    return F.length(word).cast("int")
+
+
+def drop_empty(words_array: Column) -> Column:
+    """The array without empty strings (split-based tokenizers leave them;
+    the regular-expression tokenizers here never produce one)."""
+    return F.array_remove(words_array, "")

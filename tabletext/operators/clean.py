@@ -78,6 +78,16 @@ def fit_fill_values(df: DataFrame, median_columns: list[str], mode_columns: list
     return values
 
 
+def impute_median(df: DataFrame, columns: list[str], fallback: float = 0.0) -> DataFrame:
+    """Fill nulls of numeric ``columns`` with their exact lower medians."""
+    return fill_missing(df, fit_fill_values(df, list(columns), [], median_fallback=fallback))
+
+
+def impute_mode(df: DataFrame, columns: list[str], fallback: str = "Unknown") -> DataFrame:
+    """Fill nulls of text ``columns`` with their most frequent values."""
+    return fill_missing(df, fit_fill_values(df, [], list(columns), mode_fallback=fallback))
+
+
 def normalize_case(df: DataFrame, lower: list[str] = (), upper: list[str] = ()) -> DataFrame:
     """Trim spaces and lower-case or upper-case the named columns."""
     updates = {c: F.lower(F.trim(F.col(c))) for c in lower}

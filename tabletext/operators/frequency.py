@@ -59,3 +59,16 @@ def top_k_per_group(counts: DataFrame, group: list[str], k: int, value: str = "w
     return (counts.withColumn(rank, F.row_number().over(order).cast("int"))
                   .where(F.col(rank) <= k)
                   .select(*group, rank, value, count))
+
+
+def sort_by_key(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Global ascending sort, nulls first (a range-partitioned parallel sort)."""
+    return df.orderBy(*[F.asc_nulls_first(c) for c in columns])
+
+
+def preview_rows(df: DataFrame, n: int, key: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``key`` the ``n`` smallest by key (nulls
+    first), which is repeatable and plans as a bounded take-ordered step."""
+    if key:
+        return df.orderBy(*[F.asc_nulls_first(c) for c in key]).limit(n)
+    return df.limit(n)

@@ -223,3 +223,20 @@ def test_late_rows_match_brute_force(spark, block_size):
 def test_normalize_nulls_leaves_other_types(spark):
     df = spark.createDataFrame([(1, " none ")], "k long, v string")
     assert normalize_nulls(df).first() == (1, None)
+
+
+def test_small_operators(spark):
+    from tabletext.functions.text import drop_empty, word_length
+    from tabletext.operators.clean import impute_median, impute_mode
+    from tabletext.operators.combine import filter_not_null
+    from tabletext.operators.frequency import preview_rows, sort_by_key
+    df = spark.createDataFrame([(3, None, "b"), (None, 4.0, None), (1, 2.0, "b"), (2, None, "a")],
+                               "k int, x double, c string")
+    assert [r["k"] for r in sort_by_key(df, ["k"]).collect()] == [None, 1, 2, 3]
+    assert [r["k"] for r in preview_rows(df, 2, key=["k"]).collect()] == [None, 1]
+    assert filter_not_null(df, "x").count() == 2
+    assert sorted(r["x"] for r in impute_median(df, ["x"]).collect()) == [2.0, 2.0, 2.0, 4.0]
+    assert sorted(r["c"] for r in impute_mode(df, ["c"]).collect()) == ["a", "b", "b", "b"]
+    words = spark.createDataFrame([(["ab", "", "x²"],)], "w array<string>")
+    assert words.select(drop_empty(F.col("w"))).first()[0] == ["ab", "x²"]
+    assert words.select(F.transform("w", word_length)).first()[0] == [2, 0, 2]
