@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletext.functions.values import is_null_spelling, is_unparseable, null_if_spelled
+from tabletext.functions.values import is_null_spelling, is_unparseable
 
 
 def _stack(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -130,8 +130,6 @@ def validation_reasons(df: DataFrame, key: str, numeric_types: dict[str, str]) -
     """
     checks = [F.when(F.col(key).isNull(), F.lit("null_key"))]
     for name, type_name in numeric_types.items():
-        text = null_if_spelled(F.col(name))
-        checks.append(F.when(text.isNotNull() & text.try_cast(type_name).isNull(),
-                             F.lit(f"bad_{name}")))
+        checks.append(F.when(is_unparseable(F.col(name), type_name), F.lit(f"bad_{name}")))
     return df.withColumn("reasons", F.array_sort(F.filter(F.array(*checks),
                                                           lambda x: x.isNotNull())))

@@ -240,3 +240,14 @@ def test_small_operators(spark):
     words = spark.createDataFrame([(["ab", "", "x²"],)], "w array<string>")
     assert words.select(drop_empty(F.col("w"))).first()[0] == ["ab", "x²"]
     assert words.select(F.transform("w", word_length)).first()[0] == [2, 0, 2]
+
+
+def test_validation_reasons_are_sorted_and_consistent_with_parsing(spark):
+    from tabletext.operators.profile import validation_reasons
+    # Made-up manifest rows: junk numbers, a NaN spelling that is no missing spelling.
+    df = spark.createDataFrame([(None, "2.0", "N/A", " null "), (5, "1", "NAN", "3"),
+                                (6, " 1 ", "4.5", None)],
+                               "PassengerId long, Parch string, Fare string, SibSp string")
+    got = [r["reasons"] for r in validation_reasons(
+        df, "PassengerId", {"Parch": "int", "Fare": "double", "SibSp": "int"}).collect()]
+    assert got == [["bad_Fare", "bad_Parch", "null_key"], ["bad_Fare"], []]
