@@ -43,13 +43,6 @@ def missing_value_profile(df: DataFrame, columns: list[str], numeric_types: dict
     return totals.select(F.inline(rows))
 
 
-def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``(column_name, value, count)`` of every value of ``columns`` as text,
-    null values included as their own row."""
-    return (_stack(df, columns).groupBy("column_name", F.col("raw").alias("value"))
-                               .agg(F.count(F.lit(1)).alias("count")))
-
-
 def category_spellings(df: DataFrame, lower: list[str], upper: list[str]) -> DataFrame:
     """Every distinct non-null raw text of the category columns, with its
     count and the value case normalisation turns it into."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tabletext.functions.values import fixed_decimals, round_half_up
 
@@ -131,7 +130,3 @@ def chart_series(long_table: DataFrame, charts: dict[str, tuple[str, str]],
                        value.alias("value"),
                        fixed_decimals(value).alias("value_label"))
 
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of ``df``'s numeric columns."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

@@ -25,8 +25,8 @@ from tabletext.operators.clean import (cast_columns, fill_missing, fit_fill_valu
                                        keep_first_per_key, latest_first, normalize_case,
                                        normalize_nulls)
 from tabletext.operators.combine import align_columns, attach_labels, union_by_name
-from tabletext.operators.reports import (REPORT_COLUMNS, chart_series, fare_stats,
-                                         outcome_stats, report_from_table, report_table)
+from tabletext.operators.reports import (chart_series, fare_stats, outcome_stats,
+                                         report_from_table, report_table)
 from tabletext.sources.stages import (StageStore, fingerprint, input_signature,
                                       run_folder, sorted_output)
 from tabletext.sources.literals import literal_rows
@@ -35,7 +35,6 @@ from tabletext.sources.tables import read_passenger_tables, table_path
 log = logging.getLogger("tabletext")
 
 PASSENGER_TABLES = ["passengers_labelled", "passengers_unlabelled", "outcome_labels"]
-FEATURE_COLUMNS = ["FamilySize", "IsAlone", "Title", "AgeGroup", "FareGroup", "Deck"]
 
 
 # --- transformations -------------------------------------------------------
@@ -415,7 +414,3 @@ def preview_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (features.orderBy(F.asc_nulls_first(P.KEY)).limit(P.PREVIEW_ROWS)
                     .select(*P.PREVIEW_COLUMNS))
 
-
-def report_columns() -> list[str]:
-    """Columns of the long report table."""
-    return list(REPORT_COLUMNS)

@@ -7,8 +7,6 @@ merge join runs once however many of these jobs follow it.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,8 +26,6 @@ from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import run_folder
 from tabletext.sources.tables import read_table
 
-log = logging.getLogger("tabletext")
-
 
 def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent text of every attribute column after null spellings go.

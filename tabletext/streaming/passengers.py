@@ -27,7 +27,6 @@ log = logging.getLogger("tabletext")
 
 _KINDS = {"passengers_labelled": "labelled", "passengers_unlabelled": "unlabelled",
           "outcome_labels": "label"}
-_TEXT = [c for c in P.ATTRIBUTES if c != P.LABEL]
 
 
 def _folder(spark: SparkSession, data_dir: str, job: str) -> str:
