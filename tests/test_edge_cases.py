@@ -251,3 +251,11 @@ def test_validation_reasons_are_sorted_and_consistent_with_parsing(spark):
     got = [r["reasons"] for r in validation_reasons(
         df, "PassengerId", {"Parch": "int", "Fare": "double", "SibSp": "int"}).collect()]
     assert got == [["bad_Fare", "bad_Parch", "null_key"], ["bad_Fare"], []]
+
+
+def test_command_line_lists_every_job():
+    from tabletext.cli import jobs
+    names = set(jobs())
+    assert {"passenger_end_to_end", "text_top_words", "stream_text_word_count",
+            "predict_missing_outcomes", "late_text_lines"} <= names
+    assert "write_output" not in names and "merge_manifests" not in names
