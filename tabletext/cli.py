@@ -23,13 +23,14 @@ MODULES = (passengers, quality, words, model, stream_text, stream_passengers)
 
 
 def jobs() -> dict[str, object]:
-    """Job functions by name: public functions taking ``(spark, data_dir)``."""
+    """Job functions by name: public functions callable as ``(spark, data_dir)``."""
     found = {}
     for module in MODULES:
         for name, func in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(func).parameters)
+            params = list(inspect.signature(func).parameters.values())
             if (func.__module__ == module.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "data_dir"]):
+                    and [p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and all(p.default is not p.empty for p in params[2:])):
                 found[name] = func
     return found
 
