@@ -3,9 +3,9 @@
 All three jobs keep additive partial aggregates (counts and exact integer
 sums) per micro-batch and combine them when read. That needs no streaming
 state store and no watermark: a line that arrives days late simply adds to
-the window of its own ``written_at`` in whatever batch it comes, and the
-state never grows with time. The delta folders can be compacted by
-re-aggregating them into one batch at any time.
+the window of its own ``written_at`` in whatever batch it comes, and no
+state is kept between batches. Reading the current result aggregates all
+delta batches, so its cost grows with the number of batches.
 """
 
 from __future__ import annotations
