@@ -44,7 +44,7 @@ def value_histogram(df: DataFrame, columns: list[str], value_type: str = "double
 
 def lower_quantiles(hist: DataFrame, probs: dict[str, float], by: list[str] = (),
                     value: str = "value", weight: str = "count",
-                    buckets: int = 256) -> DataFrame:
+                    buckets: int = 64) -> DataFrame:
     """Exact lower quantiles from a histogram, one row per ``by`` group.
 
     For a group with ``n`` values the q-quantile is the ceil(q*n)-th smallest

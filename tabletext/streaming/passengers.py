@@ -181,10 +181,14 @@ def stream_passenger_reports(spark: SparkSession, data_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{folder}/raw", batch_id)
-        merged = merge_manifests(*received())
-        typed = type_manifest(merged)
+        # The merged and feature tables are written once per batch, so the
+        # fill-value fit and the cleaning read a stage instead of each
+        # recomputing the merge join.
+        merge_manifests(*received()).write.mode("overwrite").parquet(f"{folder}/merged")
+        typed = type_manifest(spark.read.parquet(f"{folder}/merged"))
         features = add_features(clean_manifest(typed, fit_manifest_fills(typed)))
-        reports = passenger_report_table(features)
+        features.write.mode("overwrite").parquet(f"{folder}/features")
+        reports = passenger_report_table(spark.read.parquet(f"{folder}/features"))
         reports.write.mode("overwrite").parquet(f"{folder}/reports")
         current = spark.read.parquet(f"{folder}/reports")
         for name in P.REPORT_NAMES:
