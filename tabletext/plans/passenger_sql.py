@@ -343,3 +343,12 @@ FROM (SELECT *, row_number() OVER (
                  Embarked NULLS FIRST, source) AS rn
       FROM manifests WHERE PassengerId IS NOT NULL)
 WHERE rn = 1"""
+
+SURVIVAL_BY_TICKET_GROUP_SIZE_SQL = _with(*_TO_FEATURES) + f""",
+sized AS (
+  SELECT f.*, coalesce(CAST(t.n AS INTEGER), 1) AS TicketGroupSize
+  FROM features f LEFT JOIN (SELECT Ticket, count(*) AS n FROM features
+                             WHERE Ticket IS NOT NULL GROUP BY Ticket) t
+    ON f.Ticket = t.Ticket
+)
+SELECT TicketGroupSize, {_measures()} FROM sized GROUP BY TicketGroupSize"""

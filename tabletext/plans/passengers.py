@@ -401,6 +401,30 @@ def fare_by_pclass(spark: SparkSession, data_dir: str) -> DataFrame:
                         sort_by=["Pclass"], small=True)
 
 
+def ticket_group_sizes(features: DataFrame, ticket: str = "Ticket") -> DataFrame:
+    """``features`` with ``TicketGroupSize``: passengers sharing the ticket.
+
+    Counted with an aggregate and joined back on the ticket, rather than a
+    window over each ticket, so a ticket shared by a large share of the rows
+    is counted map-side and the join can be split by adaptive execution. A
+    null ticket is a group of one.
+    """
+    sizes = (features.where(F.col(ticket).isNotNull()).groupBy(ticket)
+                     .agg(F.count(F.lit(1)).cast("int").alias("TicketGroupSize")))
+    return (features.join(sizes, on=ticket, how="left")
+                    .withColumn("TicketGroupSize",
+                                F.coalesce(F.col("TicketGroupSize"), F.lit(1)))
+                    .select(*features.columns, "TicketGroupSize"))
+
+
+def survival_by_ticket_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome report by how many cleaned passengers share the ticket."""
+    features = ticket_group_sizes(PassengerChain(spark, data_dir).features())
+    return write_output(spark, data_dir, "survival_by_ticket_group_size",
+                        outcome_stats(features, ["TicketGroupSize"]),
+                        sort_by=["TicketGroupSize"], small=True)
+
+
 def fare_group_by_pclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers in each fare group within each ticket class."""
     features = PassengerChain(spark, data_dir).features()

@@ -113,3 +113,10 @@ STREAM_HOURLY_WORD_COUNTS_SQL = """
 SELECT file_name, date_trunc('hour', written_at) AS window_start, count(*) AS lines,
        CAST(sum(len(regexp_extract_all(line, '[A-Za-z]+'))) AS BIGINT) AS words
 FROM text_lines GROUP BY 1, 2"""
+
+TEXT_REPEATED_LINES_SQL = rf"""
+SELECT line, count(*) AS occurrences, count(DISTINCT file_name) AS files,
+       min(line_id) AS first_line_id
+FROM text_lines
+WHERE line <> '' AND NOT regexp_full_match(line, '[{_WS}]+')
+GROUP BY line HAVING count(*) >= 2"""

@@ -295,3 +295,20 @@ def text_word_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     write_text(written.select("report").coalesce(1), folder)
     log.info("word statistics report written to %s", folder)
     return written
+
+
+def text_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeated verbatim: every non-empty, non-blank line text that
+    occurs on two or more lines, with its count, the number of files it
+    appears in and the first line id.
+
+    Headings, separators and boilerplate repeat most; a line text holding a
+    large share of the corpus is combined map-side by the aggregate.
+    """
+    line = F.col("line")
+    lines = read_text_lines(spark, data_dir).where((line != "") & ~is_blank(line))
+    return (lines.groupBy("line")
+                 .agg(F.count(F.lit(1)).alias("occurrences"),
+                      F.countDistinct("file_name").alias("files"),
+                      F.min("line_id").alias("first_line_id"))
+                 .where(F.col("occurrences") >= 2))
