@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
-    parser.add_argument("--output", help="also write the result here as Parquet")
+    parser.add_argument("--output", help="also write the result here as Parquet (a new path)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     result = registry[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

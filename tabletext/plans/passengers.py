@@ -28,7 +28,7 @@ from tabletext.operators.combine import align_columns, attach_labels, union_by_n
 from tabletext.operators.reports import (chart_series, fare_stats, outcome_stats,
                                          report_from_table, report_table)
 from tabletext.sources.stages import (StageStore, fingerprint, input_signature,
-                                      run_folder, sorted_output)
+                                      run_folder, sorted_output, write_fresh)
 from tabletext.sources.literals import literal_rows
 from tabletext.sources.tables import read_passenger_tables, table_path
 
@@ -260,14 +260,14 @@ class PassengerChain:
 
 def write_output(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
                  sort_by: list | None = None, small: bool = False) -> DataFrame:
-    """Write a query's result table (replacing an earlier one) and read it back.
+    """Write a query's result table as a new copy and read it back.
 
-    ``small`` marks a result bounded by its number of groups (a report), which
-    is written as one sorted file.
+    Earlier copies stay where they are; the newest complete one is current.
+    ``small`` marks a result bounded by its number of groups (a report),
+    which is written as one sorted file.
     """
-    path = f"{run_folder(spark, 'outputs', data_dir)}/{name}"
-    sorted_output(df, sort_by, small).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    base = f"{run_folder(spark, 'outputs', data_dir)}/{name}"
+    return spark.read.parquet(write_fresh(sorted_output(df, sort_by, small), base))
 
 
 # --- query functions: (spark, data_dir) -> DataFrame ------------------------

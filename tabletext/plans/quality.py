@@ -23,7 +23,7 @@ from tabletext.operators.quantiles import approx_quantile, lower_quantiles, valu
 from tabletext.plans.passengers import PassengerChain, type_manifest
 from tabletext.sources.csv import read_csv, write_csv
 from tabletext.sources.literals import literal_rows
-from tabletext.sources.stages import run_folder
+from tabletext.sources.stages import fresh_folder, run_folder, write_fresh
 from tabletext.sources.tables import read_table
 
 
@@ -88,8 +88,8 @@ def validate_passenger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validation_reasons(merged, P.KEY, P.NUMERIC_TYPES).withColumn(
         "row_status", F.when(F.size("reasons") > 0, F.lit("quarantined"))
                        .otherwise(F.lit("passed")))
-    path = f"{run_folder(spark, 'outputs', data_dir)}/validated_passengers"
-    checked.write.mode("overwrite").partitionBy("row_status").parquet(path)
+    path = write_fresh(checked, f"{run_folder(spark, 'outputs', data_dir)}/validated_passengers",
+                       partition_by=["row_status"])
     # Partition pruning reads only the quarantine folder back.
     return (spark.read.schema(checked.schema).parquet(path)
                  .where(F.col("row_status") == "quarantined")
@@ -168,7 +168,7 @@ def export_cleaned_passengers_csv(spark: SparkSession, data_dir: str) -> DataFra
     is computed in parallel.
     """
     cleaned = PassengerChain(spark, data_dir).cleaned()
-    path = f"{run_folder(spark, 'outputs', data_dir)}/cleaned_passengers_csv"
+    path = fresh_folder(f"{run_folder(spark, 'outputs', data_dir)}/cleaned_passengers_csv")
     write_csv(cleaned, path, single_file=True)
     schema: StructType = cleaned.schema
     return read_csv(spark, path, schema=schema, multi_line=True)

@@ -10,7 +10,6 @@ shared work folder.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from tabletext.operators.words import (explode_words, explode_words_both, histog
                                        occurrence_moments, word_counts)
 from tabletext.plans.passengers import write_output
 from tabletext.sources.literals import literal_rows
-from tabletext.sources.stages import run_folder
+from tabletext.sources.stages import fresh_folder, run_folder
 from tabletext.sources.tables import read_table, read_text_lines
 from tabletext.sources.text import write_text
 
@@ -291,7 +290,7 @@ def text_word_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = stats.withColumn("report", word_stats_report_text(
         F.col("word_mean"), F.col("word_median"), F.col("word_standard_deviation")))
     written = write_output(spark, data_dir, "text_word_stats_report", stats, small=True)
-    folder = f"{run_folder(spark, 'reports', data_dir)}/text_word_stats_{uuid.uuid4().hex}"
+    folder = fresh_folder(f"{run_folder(spark, 'reports', data_dir)}/text_word_stats")
     write_text(written.select("report").coalesce(1), folder)
     log.info("word statistics report written to %s", folder)
     return written

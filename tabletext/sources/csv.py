@@ -44,8 +44,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              mode: str = "overwrite", quote_all: bool = True) -> None:
-    """Write ``df`` as CSV with a header, replacing ``path`` by default.
+              mode: str = "errorifexists", quote_all: bool = True) -> None:
+    """Write ``df`` as CSV with a header; an existing ``path`` is an error
+    unless ``mode`` says otherwise.
 
     By default every partition writes its own part file in parallel. With
     ``single_file`` the rows are first gathered into one partition so exactly

@@ -1,18 +1,22 @@
-"""Stage tables in the shared work folder, written so that a job can resume.
-
-A stage is a Parquet folder. It counts as complete only when Spark's commit
-marker ``_SUCCESS`` is present *and* a fingerprint marker written after the
-commit names the inputs, code version and parameters it was built from. A
-stage that was partly written (a stop during the write) or built from other
-inputs is rebuilt with ``mode("overwrite")``; a complete one is reused as is.
-Readers skip both markers because their names start with ``_``.
+"""Stage tables and outputs in the shared work folder; nothing is deleted.
+
+Every write goes to a fresh folder (a UTC time stamp plus a random suffix,
+so names sort by time) with ``mode("errorifexists")``. A folder counts as
+complete once Spark's commit marker ``_SUCCESS`` is in it; readers take the
+latest complete folder and ignore partial ones. A stage's folders live under
+a path that names the fingerprint of its inputs, code and parameters, so a
+stage built from other inputs is never mistaken for the current one. A
+stopped job therefore resumes from its last complete stage, never reuses a
+partly written one, and never removes what an earlier run left behind.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +27,6 @@ from tabletext.session import work_root
 log = logging.getLogger("tabletext")
 
 _SUCCESS = "_SUCCESS"
-_FINGERPRINT_PREFIX = "_fingerprint_"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -45,9 +48,28 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
     fs, hpath = _hadoop_path(spark, path)
-    fs.create(hpath, True).close()
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)
+                  if status.isDirectory())
+
+
+def fresh_folder(base: str) -> str:
+    """A new folder name under ``base`` that no earlier write used."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_complete(spark: SparkSession, base: str) -> str | None:
+    """The newest sub-folder of ``base`` holding a commit marker, if any."""
+    for name in reversed(child_folders(spark, base)):
+        candidate = f"{base.rstrip('/')}/{name}"
+        if path_exists(spark, f"{candidate}/{_SUCCESS}"):
+            return candidate
+    return None
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
@@ -87,26 +109,57 @@ def sorted_output(df: DataFrame, sort_by: list | None, small: bool = False) -> D
     return df.orderBy(*sort_by) if sort_by else df
 
 
+def write_fresh(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet to a fresh folder under ``base``; return it."""
+    path = fresh_folder(base)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The latest complete Parquet folder under ``base``."""
+    path = latest_complete(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no complete output under {base}")
+    return spark.read.parquet(path)
+
+
 class StageStore:
-    """Complete-or-rebuild Parquet stages under one run folder."""
+    """Complete-or-build Parquet stages under one run folder.
+
+    Stage ``name`` lives in fresh folders under ``<folder>/<name>/<signature>``;
+    the newest complete one is the stage.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, signature: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.signature = signature
+        self._current: dict[str, str] = {}
+
+    def base(self, name: str) -> str:
+        """Folder holding the copies of stage ``name`` for this signature."""
+        return f"{self.folder}/{name}/{self.signature}"
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def path(self, name: str) -> str | None:
+        """Folder of the complete stage ``name``, or None."""
+        if name not in self._current:
+            found = latest_complete(self.spark, self.base(name))
+            if found is None:
+                return None
+            self._current[name] = found
+        return self._current[name]
 
     def is_complete(self, name: str) -> bool:
-        stage = self.path(name)
-        return (path_exists(self.spark, f"{stage}/{_SUCCESS}")
-                and path_exists(self.spark, f"{stage}/{_FINGERPRINT_PREFIX}{self.signature}"))
+        return self.path(name) is not None
 
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
               partition_by: list[str] | None = None, small: bool = False,
               observation: Observation | None = None) -> None:
-        """Write ``df`` as stage ``name``, replacing whatever was there.
+        """Write ``df`` as a new copy of stage ``name``.
 
         ``sort_by`` range-partitions and sorts the rows, so part files are
         in key order (a parallel global sort, not a single-task one). With
@@ -121,15 +174,14 @@ class StageStore:
         out = sorted_output(df, sort_by, small)
         if observation is not None:
             out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        _touch(self.spark, f"{self.path(name)}/{_FINGERPRINT_PREFIX}{self.signature}")
-        log.info("stage %s written to %s", name, self.path(name))
+        self._current[name] = write_fresh(out, self.base(name), partition_by)
+        log.info("stage %s written to %s", name, self._current[name])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        if path is None:
+            raise FileNotFoundError(f"stage {name} is not complete in {self.folder}")
+        return self.spark.read.parquet(path)
 
     def ensure(self, name: str, build, resume: bool = True, sort_by: list[str] | None = None,
                partition_by: list[str] | None = None, small: bool = False) -> DataFrame:

@@ -2,10 +2,12 @@
 
 Every job here runs a file-source stream through ``foreachBatch``. The
 source's offsets live in the checkpoint folder, so a stopped and restarted
-query neither skips nor re-reads files. A batch writes its output into a
-folder named by its batch id with ``mode("overwrite")``; if a batch is run
-again after a failure (same id, same files, as the offset log guarantees),
-it replaces its own partial output instead of adding to it.
+query neither skips nor re-reads files. A batch writes its output, tagged
+with its batch id, into a fresh folder under ``batch_id=<n>``. If a batch is
+run again after a failure (same id, same files, as the offset log
+guarantees), the new copy is written next to the old one and readers take
+only the newest complete copy of each batch, so nothing is counted twice
+and nothing an earlier run wrote is removed.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tabletext.sources.literals import literal_rows
-from tabletext.sources.stages import path_exists
+from tabletext.sources.stages import child_folders, latest_complete, write_fresh
 
 BATCH_COLUMN = "batch_id"
+_PREFIX = f"{BATCH_COLUMN}="
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:
@@ -35,9 +38,24 @@ def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of ``table``, replacing a partial
-    earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={int(batch_id)}")
+    """Write ``df`` as a new copy of batch ``batch_id`` of ``table``."""
+    tagged = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+    write_fresh(tagged, f"{table}/{_PREFIX}{int(batch_id)}")
+
+
+def batch_paths(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """The newest complete copy of every batch of ``table`` (ids < ``before``)."""
+    paths = []
+    for name in child_folders(spark, table):
+        if not name.startswith(_PREFIX):
+            continue
+        batch = int(name[len(_PREFIX):])
+        if before is not None and batch >= before:
+            continue
+        copy = latest_complete(spark, f"{table}/{name}")
+        if copy is not None:
+            paths.append(copy)
+    return paths
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType | str,
@@ -47,9 +65,7 @@ def read_batches(spark: SparkSession, table: str, schema: StructType | str,
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    if not path_exists(spark, table):
+    paths = batch_paths(spark, table, before)
+    if not paths:
         return literal_rows(spark, [], full)
-    df = spark.read.schema(full).parquet(table)
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
-    return df
+    return spark.read.schema(full).parquet(*paths)

@@ -19,7 +19,7 @@ from tabletext.operators.profile import validation_reasons
 from tabletext.plans.passengers import (add_features, clean_manifest, fit_manifest_fills,
                                         merge_manifests, passenger_report_table,
                                         type_manifest)
-from tabletext.sources.stages import run_folder
+from tabletext.sources.stages import read_latest, run_folder, sorted_output, write_fresh
 from tabletext.sources.tables import SCHEMAS, read_table_stream
 from tabletext.streaming.batches import read_batches, run_available, write_batch
 
@@ -183,18 +183,18 @@ def stream_passenger_reports(spark: SparkSession, data_dir: str,
         write_batch(batch, f"{folder}/raw", batch_id)
         # The merged and feature tables are written once per batch, so the
         # fill-value fit and the cleaning read a stage instead of each
-        # recomputing the merge join.
-        merge_manifests(*received()).write.mode("overwrite").parquet(f"{folder}/merged")
-        typed = type_manifest(spark.read.parquet(f"{folder}/merged"))
+        # recomputing the merge join. Every batch writes new copies.
+        merged = spark.read.parquet(write_fresh(merge_manifests(*received()), f"{folder}/merged"))
+        typed = type_manifest(merged)
         features = add_features(clean_manifest(typed, fit_manifest_fills(typed)))
-        features.write.mode("overwrite").parquet(f"{folder}/features")
-        reports = passenger_report_table(spark.read.parquet(f"{folder}/features"))
-        reports.write.mode("overwrite").parquet(f"{folder}/reports")
-        current = spark.read.parquet(f"{folder}/reports")
+        features = spark.read.parquet(write_fresh(features, f"{folder}/features"))
+        reports = spark.read.parquet(write_fresh(passenger_report_table(features),
+                                                 f"{folder}/reports"))
         for name in P.REPORT_NAMES:
-            (current.where(F.col("report") == name).orderBy("group_value")
-                    .write.mode("overwrite").parquet(f"{folder}/report_tables/{name}"))
+            write_fresh(sorted_output(reports.where(F.col("report") == name),
+                                      ["group_value"], small=True),
+                        f"{folder}/report_tables/{name}")
 
     stream = passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
-    return spark.read.parquet(f"{folder}/reports")
+    return read_latest(spark, f"{folder}/reports")

@@ -54,19 +54,24 @@ def test_partial_stage_is_rebuilt_and_complete_one_reused(spark, sf_tiny):
 
     chain = PP.PassengerChain(spark, sf_tiny, folder=folder)
     chain.merged()
-    merged_files = sorted(glob.glob(os.path.join(folder, "merged", "part-*")))
+    merged_path = chain.store.path("merged")
+    merged_files = sorted(glob.glob(os.path.join(merged_path, "part-*")))
     stamp = [os.path.getmtime(p) for p in merged_files]
     # A stop during the cleaned write leaves data files but no commit marker.
-    spark.range(3).write.parquet(os.path.join(folder, "cleaned_partial"))
-    os.makedirs(os.path.join(folder, "cleaned"), exist_ok=True)
-    for part in glob.glob(os.path.join(folder, "cleaned_partial", "part-*")):
-        os.link(part, os.path.join(folder, "cleaned", os.path.basename(part)))
+    partial = os.path.join(chain.store.base("cleaned"), "99990101T000000000000-partial")
+    spark.range(3).write.parquet(os.path.join(folder, "scratch"))
+    os.makedirs(partial)
+    for part in glob.glob(os.path.join(folder, "scratch", "part-*")):
+        os.link(part, os.path.join(partial, os.path.basename(part)))
 
     resumed = PP.PassengerChain(spark, sf_tiny, folder=folder)
     assert resumed.store.is_complete("merged")
     assert not resumed.store.is_complete("cleaned")
     assert normalise(spark_rows(resumed.features())) == expected
+    # The complete stage was reused as it was and the partial copy left alone.
+    assert resumed.store.path("merged") == merged_path
     assert [os.path.getmtime(p) for p in merged_files] == stamp
+    assert os.path.isdir(partial) and resumed.store.path("cleaned") != partial
 
 
 def _split_lines(spark, source_dir: str, target_dir: str, parts: int, keep) -> None:
