@@ -1,4 +1,7 @@
-"""Hand-made rows for the cleaning, feature, report and tokenizer rules."""
+"""Hand-made rows for the cleaning, feature, report and tokenizer rules.
+
+Every name, ticket, label and text line below is made up for the tests.
+"""
 
 from __future__ import annotations
 
