@@ -15,7 +15,7 @@ import logging
 import pathlib
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext import presets as P
@@ -30,7 +30,7 @@ from tabletext.operators.reports import (chart_series, fare_stats, outcome_stats
 from tabletext.sources.stages import (StageStore, fingerprint, input_signature,
                                       run_folder, sorted_output, write_fresh)
 from tabletext.sources.literals import literal_rows
-from tabletext.sources.tables import read_passenger_tables, table_path
+from tabletext.sources.tables import read_passenger_tables, read_table, table_path
 
 log = logging.getLogger("tabletext")
 
@@ -142,41 +142,32 @@ class PassengerChain:
                                 signature)
         self._counts: dict[str, int] = {}
 
-    # Row counts are observed while a stage is written (no extra pass) and
-    # kept in the ``row_counts`` stage so a resumed run still has them. Raw
-    # inputs are observed at their scan, which every plan runs once.
-    def _observe(self, df: DataFrame, name: str) -> DataFrame:
-        observation = Observation(f"rows_{name}")
-        self._pending = getattr(self, "_pending", [])
-        self._pending.append((name, observation))
-        return df.observe(observation, F.count(F.lit(1)).alias("rows"))
-
-    def _collect_observed(self) -> None:
-        for name, observation in getattr(self, "_pending", []):
-            self._counts[name] = int(observation.get["rows"])
-            log.info("rows %s: %d", name, self._counts[name])
-        self._pending = []
-
-    def _stage(self, name: str, build, sort_by=None, small: bool = False,
-               count_rows: bool = False) -> DataFrame:
+    def _stage(self, name: str, build, sort_by=None, small: bool = False) -> DataFrame:
         if self.resume and self.store.is_complete(name):
             log.info("stage %s reused", name)
             return self.store.read(name)
-        observation = None
-        if count_rows:
-            observation = Observation(f"rows_{name}")
-            self._pending = getattr(self, "_pending", []) + [(name, observation)]
-        self.store.write(name, build(), sort_by=sort_by, small=small, observation=observation)
-        self._collect_observed()
+        self.store.write(name, build(), sort_by=sort_by, small=small)
         return self.store.read(name)
 
+    def count(self, stage: str) -> int:
+        """Rows of a raw table or of a written stage, counted once.
+
+        The count scans Parquet without decoding any column, so it costs a
+        listing and the row-group footers rather than a pass over the data.
+        """
+        if stage not in self._counts:
+            if stage in PASSENGER_TABLES:
+                source = read_table(self.spark, self.data_dir, stage)
+            else:
+                source = self.store.read(stage)
+            self._counts[stage] = source.count()
+            log.info("rows %s: %d", stage, self._counts[stage])
+        return self._counts[stage]
+
     def merged(self) -> DataFrame:
         def build():
-            labelled, unlabelled, labels = read_passenger_tables(self.spark, self.data_dir)
-            return merge_manifests(self._observe(labelled, "passengers_labelled"),
-                                   self._observe(unlabelled, "passengers_unlabelled"),
-                                   self._observe(labels, "outcome_labels"))
-        return self._stage("merged", build, count_rows=True)
+            return merge_manifests(*read_passenger_tables(self.spark, self.data_dir))
+        return self._stage("merged", build)
 
     def typed(self) -> DataFrame:
         return type_manifest(self.merged())
@@ -201,12 +192,11 @@ class PassengerChain:
 
         def build():
             return clean_manifest(type_manifest(merged), self.fill_values)
-        return self._stage("cleaned", build, sort_by=[P.KEY], count_rows=True)
+        return self._stage("cleaned", build, sort_by=[P.KEY])
 
     def features(self) -> DataFrame:
         cleaned = self.cleaned()
-        return self._stage("features", lambda: add_features(cleaned), sort_by=[P.KEY],
-                           count_rows=True)
+        return self._stage("features", lambda: add_features(cleaned), sort_by=[P.KEY])
 
     def reports(self) -> DataFrame:
         """The long report table; also writes each report as its own table
@@ -238,16 +228,7 @@ class PassengerChain:
             return self.store.read(name)
         self.features()
         wanted = PASSENGER_TABLES + ["merged", "cleaned", "features"]
-        if not all(w in self._counts for w in wanted):
-            # Some stages were reused from an earlier run: count them from
-            # Parquet metadata-light scans of the stages and raw tables.
-            labelled, unlabelled, labels = read_passenger_tables(self.spark, self.data_dir)
-            sources = dict(zip(PASSENGER_TABLES, (labelled, unlabelled, labels)))
-            sources.update({s: self.store.read(s) for s in ("merged", "cleaned", "features")})
-            for stage in wanted:
-                if stage not in self._counts:
-                    self._counts[stage] = sources[stage].count()
-        table = literal_rows(self.spark, [(s, int(self._counts[s])) for s in wanted],
+        table = literal_rows(self.spark, [(s, self.count(s)) for s in wanted],
                              "stage string, row_count bigint")
         self.store.write(name, table, small=True)
         return self.store.read(name)
@@ -273,13 +254,27 @@ def write_output(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
 # --- query functions: (spark, data_dir) -> DataFrame ------------------------
 
 def merge_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged manifest: labelled rows plus labelled-up unlabelled rows."""
-    return PassengerChain(spark, data_dir).merged()
+    """Merged manifest: labelled rows plus labelled-up unlabelled rows.
+
+    Logs the row count of each input and of the merged stage.
+    """
+    chain = PassengerChain(spark, data_dir)
+    merged = chain.merged()
+    for stage in PASSENGER_TABLES + ["merged"]:
+        chain.count(stage)
+    return merged
 
 
 def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned manifest: typed, imputed, case-normalised, one row per key."""
-    return PassengerChain(spark, data_dir).cleaned()
+    """Cleaned manifest: typed, imputed, case-normalised, one row per key.
+
+    Logs the fill values and the row counts before and after cleaning.
+    """
+    chain = PassengerChain(spark, data_dir)
+    cleaned = chain.cleaned()
+    chain.count("merged")
+    chain.count("cleaned")
+    return cleaned
 
 
 def derive_passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
