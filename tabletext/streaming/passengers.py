@@ -19,7 +19,9 @@ from tabletext.operators.profile import validation_reasons
 from tabletext.plans.passengers import (add_features, clean_manifest, fit_manifest_fills,
                                         merge_manifests, passenger_report_table,
                                         type_manifest)
-from tabletext.sources.stages import read_latest, run_folder, sorted_output, write_fresh
+from tabletext.sources.literals import literal_rows
+from tabletext.sources.stages import (latest_complete, read_latest, run_folder, sorted_output,
+                                      write_fresh)
 from tabletext.sources.tables import SCHEMAS, read_table_stream
 from tabletext.streaming.batches import read_batches, run_available, write_batch
 
@@ -54,6 +56,9 @@ def passenger_stream(spark: SparkSession, data_dir: str, tables: list[str],
 
 
 MANIFEST_SCHEMA = SCHEMAS["passengers_labelled"]
+REPORT_SCHEMA = ("report string, group_value string, total_passengers bigint, "
+                 "survived_count bigint, survival_rate_percent double, avg_age double, "
+                 "avg_fare double")
 
 
 def _ddl(drop: tuple[str, ...] = ()) -> str:
@@ -197,4 +202,7 @@ def stream_passenger_reports(spark: SparkSession, data_dir: str,
 
     stream = passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
+    if latest_complete(spark, f"{folder}/reports") is None:
+        # Nothing has arrived yet: the reports of no passengers are empty.
+        return literal_rows(spark, [], REPORT_SCHEMA)
     return read_latest(spark, f"{folder}/reports")

@@ -86,3 +86,9 @@ def test_stream_reports_equal_batch_reports_after_several_runs(spark, sf_small):
     streamed = SP.stream_passenger_reports(spark, data_dir)
     batch = PP.passenger_reports(spark, sf_small)
     assert normalise(spark_rows(streamed)) == normalise(spark_rows(batch))
+
+
+def test_streams_over_empty_folders_return_empty_results(spark):
+    data_dir = tempfile.mkdtemp(prefix="tabletext-empty-stream-")
+    assert SP.stream_passenger_reports(spark, data_dir).count() == 0
+    assert SP.stream_merge_passengers(spark, data_dir).count() == 0
