@@ -3,7 +3,8 @@
 Exact lower quantiles work on a value histogram (one row per distinct value
 and count), so their cost follows the number of distinct values, not rows.
 The sorted running count they need is computed bucket by bucket: sketch split
-points cut each group's distinct values into ``buckets`` ordered ranges, the
+points (computed once and checkpointed) cut each group's distinct values into
+``buckets`` ordered ranges, the
 running count inside a range is a window over that range only, and a small
 per-group table of range totals (``buckets`` rows) supplies the offset. No
 task ever holds more than one range of one group.
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabletext.session import frozen
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join on ``keys`` where null equals null (a null group is a group)."""
@@ -63,8 +66,10 @@ def lower_quantiles(hist: DataFrame, probs: dict[str, float], by: list[str] = ()
         keys = ["_group"]
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
-        splits = h.groupBy(*keys).agg(
-            F.percentile_approx(value, fractions, 10 * buckets).alias("_splits"))
+        # Sketch merges depend on arrival order, so the split points are
+        # frozen: a recomputed task must cut buckets at the same values.
+        splits = frozen(h.groupBy(*keys).agg(
+            F.percentile_approx(value, fractions, 10 * buckets).alias("_splits")))
         h = (join_on_keys(h, splits, keys)
               .withColumn("_bucket", F.size(F.filter("_splits", lambda s: s < F.col(value))))
               .drop("_splits"))

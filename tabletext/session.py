@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here is written for: adaptive execution (runtime
 # coalescing of small shuffle partitions, skew-join splitting) and UTC.
@@ -66,3 +66,19 @@ def work_root(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabletext-work-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def frozen(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the cluster's checkpoint folder.
+
+    Use it for a small intermediate result that is not a pure function of
+    its input rows (a sketch merges partial results in arrival order): when
+    an executor is lost and part of the lineage is recomputed, every later
+    use still sees the same rows.
+    """
+    spark = df.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        # The folder was named in the session's settings after start-up.
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
