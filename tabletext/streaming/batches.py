@@ -17,10 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tabletext.sources.literals import literal_rows
-from tabletext.sources.stages import child_folders, latest_complete, write_fresh
+from tabletext.sources.stages import child_folders, latest_complete, run_folder, write_fresh
 
 BATCH_COLUMN = "batch_id"
 _PREFIX = f"{BATCH_COLUMN}="
+# Version of the layout of stream progress and batch folders. Progress kept
+# under another layout is not resumed (its batches would not be read back),
+# so a change of layout starts every stream afresh in a new folder.
+LAYOUT_VERSION = 2
+
+
+def stream_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Folder of ``job``'s progress and batch tables for ``data_dir``."""
+    return f"{run_folder(spark, f'streams-v{LAYOUT_VERSION}', data_dir)}/{job}"
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:

@@ -20,10 +20,9 @@ from tabletext.plans.passengers import (add_features, clean_manifest, fit_manife
                                         merge_manifests, passenger_report_table,
                                         type_manifest)
 from tabletext.sources.literals import literal_rows
-from tabletext.sources.stages import (latest_complete, read_latest, run_folder, sorted_output,
-                                      write_fresh)
+from tabletext.sources.stages import latest_complete, read_latest, sorted_output, write_fresh
 from tabletext.sources.tables import SCHEMAS, read_table_stream
-from tabletext.streaming.batches import read_batches, run_available, write_batch
+from tabletext.streaming.batches import read_batches, run_available, stream_folder, write_batch
 
 log = logging.getLogger("tabletext")
 
@@ -32,7 +31,7 @@ _KINDS = {"passengers_labelled": "labelled", "passengers_unlabelled": "unlabelle
 
 
 def _folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{run_folder(spark, 'streams', data_dir)}/{job}"
+    return stream_folder(spark, data_dir, job)
 
 
 def _tagged(df: DataFrame, table: str) -> DataFrame:

@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from tabletext.functions.text import ascii_tokens, unicode_words
 from tabletext.operators.words import explode_words, word_counts
-from tabletext.sources.stages import run_folder
 from tabletext.sources.tables import read_table_stream, spread_rows
-from tabletext.streaming.batches import read_batches, run_available, write_batch
+from tabletext.streaming.batches import read_batches, run_available, stream_folder, write_batch
 
 HOUR_MICROS = 3_600_000_000
 
 
 def _folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{run_folder(spark, 'streams', data_dir)}/{job}"
+    return stream_folder(spark, data_dir, job)
 
 
 def hour_start(timestamp: str) -> F.Column:
