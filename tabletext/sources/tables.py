@@ -94,7 +94,10 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     """
     from tabletext.sources.stages import is_directory
 
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # Every file must be read once however old its time stamp is: files
+    # copied in with their original times would otherwise be skipped as
+    # older than the default maximum file age of seven days.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
