@@ -262,3 +262,17 @@ def test_command_line_lists_every_job():
     assert {"passenger_end_to_end", "text_top_words", "stream_text_word_count",
             "predict_missing_outcomes", "late_text_lines"} <= names
     assert "write_output" not in names and "merge_manifests" not in names
+
+
+def test_hour_windows_are_utc_hours_in_any_session_zone(spark):
+    from tabletext.streaming.text import hour_start
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone half an hour off UTC: local truncation would land on :30.
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT TIMESTAMP '2026-03-01 10:45:12.5+00:00' AS written_at")
+        got = df.select(F.unix_micros(hour_start("written_at")).alias("u")).first()["u"]
+        expected = int(dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc).timestamp()) * 10**6
+        assert got == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
