@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from tabletext.functions.values import null_if_spelled, parse_number
 from tabletext.operators.frequency import most_frequent
 from tabletext.operators.quantiles import lower_quantiles
+from tabletext.session import frozen
 
 
 def normalize_nulls(df: DataFrame, spellings: list[str] | None = None) -> DataFrame:
@@ -43,19 +44,20 @@ def fit_fill_values(df: DataFrame, median_columns: list[str], mode_columns: list
     Medians are the ceil(n/2)-th smallest non-null value (never an
     interpolation); modes break ties to the smallest text. Repeated rows count
     every time. All columns share one histogram (one scan, one map-side
-    combined aggregate); medians and modes are two branches of one plan that
-    reuse its shuffle, and only the result (one row per column) reaches the
-    driver, in one action.
+    combined aggregate, saved in the checkpoint folder); medians and modes
+    are computed from it, and only the result (one row per column) reaches
+    the driver.
     """
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("num"),
                    F.lit(None).cast("string").alias("txt")) for c in median_columns],
         *[F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("num"),
                    F.col(c).cast("string").alias("txt")) for c in mode_columns])
-    hist = (df.select(F.inline(pairs))
-              .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
-              .groupBy("column_name", "num", "txt")
-              .agg(F.count(F.lit(1)).alias("count")))
+    # Saved once: both branches read it, so the input is scanned once.
+    hist = frozen(df.select(F.inline(pairs))
+                    .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+                    .groupBy("column_name", "num", "txt")
+                    .agg(F.count(F.lit(1)).alias("count")))
     medians = lower_quantiles(
         hist.where(F.col("num").isNotNull()).select("column_name", F.col("num").alias("value"),
                                                     "count"),

@@ -66,8 +66,11 @@ def lower_quantiles(hist: DataFrame, probs: dict[str, float], by: list[str] = ()
         keys = ["_group"]
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
-        # Sketch merges depend on arrival order, so the split points are
-        # frozen: a recomputed task must cut buckets at the same values.
+        # The histogram feeds both the split points and the running counts;
+        # saving it once keeps the input from being scanned twice. Sketch
+        # merges depend on arrival order, so the split points are saved too:
+        # a recomputed task must cut buckets at the same values.
+        h = frozen(h)
         splits = frozen(h.groupBy(*keys).agg(
             F.percentile_approx(value, fractions, 10 * buckets).alias("_splits")))
         h = (join_on_keys(h, splits, keys)
