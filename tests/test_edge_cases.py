@@ -276,3 +276,11 @@ def test_hour_windows_are_utc_hours_in_any_session_zone(spark):
         assert got == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, sf_tiny, tmp_path):
+    from tabletext.cli import main
+    out = str(tmp_path / "survival_by_sex")
+    assert main(["survival_by_sex", sf_tiny, "--show", "0", "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns[0] == "Sex" and written.count() > 0
