@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def late_rows(df: DataFrame, order: str, timestamp: str, tolerance_seconds: int = 3600,
-              block_size: int = 1 << 20, keep: list[str] = ()) -> DataFrame:
+              block_size: int = 1 << 20, fanout: int = 1024,
+              keep: list[str] = ()) -> DataFrame:
     """Rows whose ``timestamp`` is more than ``tolerance_seconds`` behind the
     greatest ``timestamp`` of all rows with a smaller ``order`` value.
 
@@ -15,17 +16,32 @@ def late_rows(df: DataFrame, order: str, timestamp: str, tolerance_seconds: int
     seconds, rounded down). ``order`` must be unique.
 
     The running maximum over arrival order is computed without a global
-    window: rows are cut into blocks of ``block_size`` consecutive ``order``
-    values (so a block never holds more than ``block_size`` rows), a window
-    runs inside each block, and the maximum of all earlier blocks comes from
-    a per-block summary with one row per block.
+    window. Rows are cut into blocks of ``block_size`` consecutive ``order``
+    values (a block never holds more than ``block_size`` rows) and a window
+    runs inside each block. The maximum of all earlier blocks comes from a
+    two-level summary: one row per block, windowed inside groups of
+    ``fanout`` blocks, plus one row per group, windowed over all groups. No
+    window ever spans more than ``fanout`` blocks or more than the number of
+    groups (rows / (``block_size`` * ``fanout``)).
     """
     micros = F.unix_micros(F.col(timestamp))
     block = F.expr(f"`{order}` div {int(block_size)}")
     rows = df.select(order, *keep, timestamp, micros.alias("_t"), block.alias("_block"))
-    summary = rows.groupBy("_block").agg(F.max("_t").alias("_block_max"))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = summary.select("_block", F.max("_block_max").over(earlier_blocks).alias("_prior_max"))
+
+    blocks = (rows.groupBy("_block").agg(F.max("_t").alias("_block_max"))
+                  .withColumn("_group", F.expr(f"_block div {int(fanout)}")))
+    groups = blocks.groupBy("_group").agg(F.max("_block_max").alias("_group_max"))
+    earlier_groups = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    group_prior = groups.select("_group",
+                                F.max("_group_max").over(earlier_groups).alias("_group_prior"))
+    earlier_in_group = Window.partitionBy("_group").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prior = (blocks.select("_block", "_group",
+                           F.max("_block_max").over(earlier_in_group).alias("_in_group_prior"))
+                   .join(group_prior, on="_group", how="left")
+                   .select("_block", F.greatest("_in_group_prior", "_group_prior")
+                           .alias("_prior_max")))
+
     earlier_rows = Window.partitionBy("_block").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     within = rows.withColumn("_in_block_max", F.max("_t").over(earlier_rows))

@@ -204,8 +204,8 @@ def test_top_k_ranks_and_ties(spark):
     assert got == [("f", 1, "x"), ("f", 2, "y"), ("g", 1, "x")]
 
 
-@pytest.mark.parametrize("block_size", [1, 3, 1 << 20])
-def test_late_rows_match_brute_force(spark, block_size):
+@pytest.mark.parametrize("block_size,fanout", [(1, 2), (3, 4), (7, 1024), (1 << 20, 1024)])
+def test_late_rows_match_brute_force(spark, block_size, fanout):
     rng = random.Random(5)
     base = dt.datetime(2026, 3, 1)
     rows, ids = [], rng.sample(range(1, 400), 120)
@@ -213,7 +213,7 @@ def test_late_rows_match_brute_force(spark, block_size):
         rows.append((i, f"f{i % 3}", base + dt.timedelta(seconds=rng.randint(0, 5 * 3600))))
     df = spark.createDataFrame(rows, "line_id long, file_name string, written_at timestamp")
     got = {r["line_id"]: r["lag_seconds"] for r in
-           late_rows(df, "line_id", "written_at", 3600, block_size=block_size,
+           late_rows(df, "line_id", "written_at", 3600, block_size=block_size, fanout=fanout,
                      keep=["file_name"]).collect()}
     expected, running = {}, None
     for line_id, _, ts in rows:
