@@ -2,12 +2,14 @@
 
 Training and scoring are Spark ML stages, so both run distributed: tree
 training aggregates split statistics per partition and merges them, and
-scoring is a per-row transformation. Only the category vocabularies (sexes,
-ports, titles, decks) and the fitted trees reach the driver.
+scoring is a per-row transformation. Only the category vocabularies (at most
+``MAX_CATEGORIES`` values per feature) and the fitted trees reach the driver.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -23,16 +25,36 @@ CATEGORY_FEATURES = ["Sex", "Embarked", "Title", "Deck"]
 NUMERIC_FEATURES = ["Pclass", "Age", "Fare", "SibSp", "Parch", "FamilySize", "IsAlone"]
 # A missing count or class is encoded as -1, which trees separate cleanly.
 MISSING_NUMBER = -1.0
+# Categories kept per feature; the rest (rare titles, junk) become OTHER, so
+# the vocabulary the indexer collects stays bounded however dirty the text.
+MAX_CATEGORIES = 32
+OTHER = "other"
+
+
+@dataclass
+class OutcomeModel:
+    """A fitted pipeline and the category values it was trained with."""
+    pipeline: PipelineModel
+    categories: dict[str, list[str]]
+
+
+def frequent_categories(rows: DataFrame, column: str, k: int = MAX_CATEGORIES) -> list[str]:
+    """The ``k`` most frequent non-null values of ``column`` (take-ordered,
+    so each partition sends at most ``k`` counts onward)."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    return [r[column] for r in counts.orderBy(F.desc("count"), F.asc(column)).limit(k).collect()]
 
 
-def model_inputs(features: DataFrame) -> DataFrame:
+def model_inputs(features: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
     """Feature columns ready for the pipeline: numbers as doubles with
-    missing values encoded, categories as text, the label as double."""
+    missing values encoded, categories limited to the known values, the
+    label as double."""
     return features.select(
         P.KEY,
         *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)).alias(c)
           for c in NUMERIC_FEATURES],
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORY_FEATURES],
+        *[F.when(F.col(c).isin(categories[c]), F.col(c)).otherwise(F.lit(OTHER)).alias(c)
+          for c in CATEGORY_FEATURES],
         F.col(P.LABEL).cast("double").alias("label"))
 
 
@@ -47,21 +69,23 @@ def outcome_pipeline(num_trees: int = 50, max_depth: int = 6, seed: int = 7) ->
     ])
 
 
-def fit_outcome_model(training: DataFrame, **params) -> PipelineModel:
+def fit_outcome_model(training: DataFrame, **params) -> OutcomeModel:
     """Fit :func:`outcome_pipeline` on rows with a known label.
 
-    The forest is returned as a copy, which carries the trees but not the
+    The forest is kept as a copy, which carries the trees but not the
     training summary: the summary holds a reference to the session, and
     scoring would otherwise have to serialise it into every task.
     """
-    fitted = outcome_pipeline(**params).fit(
-        model_inputs(training).where(F.col("label").isNotNull()))
-    return PipelineModel(fitted.stages[:-1] + [fitted.stages[-1].copy()])
+    labelled = training.where(F.col(P.LABEL).isNotNull())
+    categories = {c: frequent_categories(labelled, c) for c in CATEGORY_FEATURES}
+    fitted = outcome_pipeline(**params).fit(model_inputs(labelled, categories))
+    pipeline = PipelineModel(fitted.stages[:-1] + [fitted.stages[-1].copy()])
+    return OutcomeModel(pipeline, categories)
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score(model: OutcomeModel, rows: DataFrame) -> DataFrame:
     """``PassengerId, predicted_survived, survival_probability`` per row."""
-    scored = model.transform(model_inputs(rows))
+    scored = model.pipeline.transform(model_inputs(rows, model.categories))
     return scored.select(
         P.KEY,
         F.col("prediction").cast("int").alias("predicted_survived"),

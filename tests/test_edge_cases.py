@@ -284,3 +284,19 @@ def test_command_line_runs_a_job_and_writes_its_result(spark, sf_tiny, tmp_path)
     assert main(["survival_by_sex", sf_tiny, "--show", "0", "--output", out]) == 0
     written = spark.read.parquet(out)
     assert written.columns[0] == "Sex" and written.count() > 0
+
+
+def test_model_inputs_fold_rare_categories(spark):
+    from tabletext.plans.model import OTHER, frequent_categories, model_inputs
+    # Made-up passengers: one common title, rare ones and a missing one.
+    rows = [(i, 1, "male", "S", "Mr" if i < 6 else f"Rare{i}", "C", 30.0, 7.0, 0, 0, 1, 1)
+            for i in range(9)] + [(9, 0, "female", "Q", None, "U", 20.0, 9.0, 1, 0, 2, 0)]
+    df = spark.createDataFrame(rows, "PassengerId long, Survived int, Sex string, Embarked string, "
+                                     "Title string, Deck string, Age double, Fare double, "
+                                     "SibSp int, Parch int, FamilySize int, IsAlone int")
+    df = df.withColumn("Pclass", F.lit(3))
+    titles = frequent_categories(df, "Title", k=2)
+    assert titles == ["Mr", "Rare6"]
+    cats = {"Sex": ["male"], "Embarked": ["S"], "Title": titles, "Deck": ["C"]}
+    got = [r["Title"] for r in model_inputs(df, cats).orderBy("PassengerId").collect()]
+    assert got == ["Mr"] * 6 + ["Rare6", OTHER, OTHER, OTHER]
