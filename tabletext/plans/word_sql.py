@@ -120,3 +120,7 @@ SELECT line, count(*) AS occurrences, count(DISTINCT file_name) AS files,
 FROM text_lines
 WHERE line <> '' AND NOT regexp_full_match(line, '[{_WS}]+')
 GROUP BY line HAVING count(*) >= 2"""
+
+WORD_LENGTH_HISTOGRAM_BY_FILE_SQL = f"""WITH {TEXT_UNICODE_CTE}
+SELECT file_name, CAST(length(word) AS INTEGER) AS word_length, count(*) AS occurrences,
+       count(DISTINCT word) AS distinct_words FROM w GROUP BY 1, 2"""

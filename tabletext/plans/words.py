@@ -311,3 +311,16 @@ def text_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.countDistinct("file_name").alias("files"),
                       F.min("line_id").alias("first_line_id"))
                  .where(F.col("occurrences") >= 2))
+
+
+def word_length_histogram_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and word length (Unicode tokenizer): occurrences and
+    distinct words, to show which files' prose differs from the rest.
+
+    One count keyed by (file, word), map-side combined, then a histogram of
+    that vocabulary, so a file holding a large share of the lines is spread
+    over the word-keyed shuffle.
+    """
+    occurrences = explode_words(read_text_lines(spark, data_dir), "line", "unicode",
+                                keep=["file_name"])
+    return length_histogram(word_counts(occurrences, by=["file_name"]), by=["file_name"])

@@ -45,6 +45,7 @@ CASES = [
     (PP.preview_passengers, PS.PREVIEW_PASSENGERS_SQL),
     (PP.survival_by_ticket_group_size, PS.SURVIVAL_BY_TICKET_GROUP_SIZE_SQL),
     (PW.text_repeated_lines, WS.TEXT_REPEATED_LINES_SQL),
+    (PW.word_length_histogram_by_file, WS.WORD_LENGTH_HISTOGRAM_BY_FILE_SQL),
     (PW.name_word_count, PS.NAME_WORD_COUNT_SQL),
     (PQ.column_modes, PS.COLUMN_MODES_SQL),
     (PQ.column_medians_exact, PS.COLUMN_MEDIANS_EXACT_SQL),
