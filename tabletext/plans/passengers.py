@@ -113,12 +113,17 @@ def passenger_charts(reports: DataFrame, group_types: dict[str, str]) -> DataFra
 # --- stages ----------------------------------------------------------------
 
 def _code_digest() -> str:
-    """Hash of this package's source, so a code change invalidates stages."""
+    """Hash of this package's source, so a code change invalidates stages.
+
+    A package shipped as an archive has no source files on disk; its
+    version (part of every fingerprint) stands in for the source then.
+    """
     root = pathlib.Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
+    sources = sorted(root.rglob("*.py")) if root.is_dir() else []
+    for path in sources:
         digest.update(path.read_bytes())
-    return digest.hexdigest()[:16]
+    return digest.hexdigest()[:16] if sources else "packaged"
 
 
 class PassengerChain:
