@@ -55,6 +55,15 @@ def passenger_stream(spark: SparkSession, data_dir: str, tables: list[str],
 
 
 MANIFEST_SCHEMA = SCHEMAS["passengers_labelled"]
+# Key-hash buckets of the received rows and labels of the merge stream, and
+# the files each batch's copy is range-partitioned into by bucket.
+KEY_BUCKETS = 256
+HISTORY_FILES = 16
+
+
+def key_bucket(key: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
+    """Partition of a key: a stable hash, modulo ``buckets``."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 REPORT_SCHEMA = ("report string, group_value string, total_passengers bigint, "
                  "survived_count bigint, survival_rate_percent double, avg_age double, "
                  "avg_fare double")
@@ -127,26 +136,41 @@ def stream_merge_passengers(spark: SparkSession, data_dir: str,
     before. Unlabelled rows still without a label are the anti-join of all
     unlabelled rows with all labels, so they leave that set as soon as a
     label arrives.
+
+    Received rows and labels carry a key-hash bucket (``KEY_BUCKETS`` of
+    them) and each batch's copy is range-partitioned and sorted by it, so
+    every file and row group covers a narrow bucket range. A batch rereads
+    the history with a filter on the buckets its own keys fall in, which
+    Parquet statistics turn into skipped files and row groups: one scan,
+    and a small batch does not read the whole history.
     """
     folder = _folder(spark, data_dir, "merge_passengers")
     manifest = _ddl()
-    unlabelled_schema = _ddl(drop=(P.LABEL,))
-    label_schema = "PassengerId bigint, Survived string"
+    unlabelled_schema = _ddl(drop=(P.LABEL,)) + ", _bucket int"
+    label_schema = "PassengerId bigint, Survived string, _bucket int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.where(F.col("kind") == "labelled").drop("kind"),
+        batch = batch.withColumn("_bucket", key_bucket(F.col(P.KEY))).persist()
+        write_batch(batch.where(F.col("kind") == "labelled").drop("kind", "_bucket"),
                     f"{folder}/labelled", batch_id)
         new_rows = batch.where(F.col("kind") == "unlabelled").drop("kind", P.LABEL)
-        new_labels = batch.where(F.col("kind") == "label").select(P.KEY, P.LABEL)
-        write_batch(new_rows, f"{folder}/unlabelled", batch_id)
-        write_batch(new_labels, f"{folder}/labels", batch_id)
-        labels_so_far = read_batches(spark, f"{folder}/labels", label_schema,
-                                     before=batch_id + 1).drop("batch_id")
-        earlier_rows = read_batches(spark, f"{folder}/unlabelled", unlabelled_schema,
-                                    before=batch_id).drop("batch_id")
-        pairs = (new_rows.join(labels_so_far, P.KEY)
-                 .unionByName(earlier_rows.join(new_labels, P.KEY))
+        new_labels = batch.where(F.col("kind") == "label").select(P.KEY, P.LABEL, "_bucket")
+        for rows, table in ((new_rows, "unlabelled"), (new_labels, "labels")):
+            clustered = rows.repartitionByRange(HISTORY_FILES, "_bucket").sortWithinPartitions(
+                "_bucket")
+            write_batch(clustered, f"{folder}/{table}", batch_id)
+        # At most KEY_BUCKETS small integers reach the driver.
+        touched = [r[0] for r in batch.where(F.col("kind") != "labelled")
+                   .select("_bucket").distinct().collect()]
+        in_touched = F.col("_bucket").isin(touched)
+        labels_so_far = (read_batches(spark, f"{folder}/labels", label_schema,
+                                      before=batch_id + 1).where(in_touched)
+                         .select(P.KEY, P.LABEL))
+        earlier_rows = (read_batches(spark, f"{folder}/unlabelled", unlabelled_schema,
+                                     before=batch_id).where(in_touched)
+                        .drop("batch_id", "_bucket"))
+        pairs = (new_rows.drop("_bucket").join(labels_so_far, P.KEY)
+                 .unionByName(earlier_rows.join(new_labels.drop("_bucket"), P.KEY))
                  .select(*P.MANIFEST_COLUMNS))
         write_batch(pairs, f"{folder}/pairs", batch_id)
         batch.unpersist()
@@ -155,7 +179,8 @@ def stream_merge_passengers(spark: SparkSession, data_dir: str,
     run_available(stream, f"{folder}/checkpoint", handle)
     labelled = read_batches(spark, f"{folder}/labelled", manifest).drop("batch_id")
     pairs = read_batches(spark, f"{folder}/pairs", manifest).drop("batch_id")
-    rows = read_batches(spark, f"{folder}/unlabelled", unlabelled_schema).drop("batch_id")
+    rows = read_batches(spark, f"{folder}/unlabelled", unlabelled_schema).drop(
+        "batch_id", "_bucket")
     labels = read_batches(spark, f"{folder}/labels", label_schema).select(P.KEY).distinct()
     waiting = (rows.join(labels, P.KEY, "left_anti")
                    .withColumn(P.LABEL, F.lit(None).cast("string"))
