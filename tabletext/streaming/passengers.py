@@ -109,7 +109,8 @@ def upsert_passenger_master(spark: SparkSession, data_dir: str,
     newest version per key over all batches (greatest ``loaded_at``, ties
     to the smallest other columns), so an old version arriving late never
     replaces a newer one. Reducing each batch first keeps the change log to
-    at most one row per key and batch.
+    at most one row per key and batch. After the run the master is written
+    as a new copy, sorted by key.
     """
     folder = _folder(spark, data_dir, "passenger_master")
     columns = P.MANIFEST_COLUMNS + ["source"]
@@ -123,7 +124,10 @@ def upsert_passenger_master(spark: SparkSession, data_dir: str,
                               max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
     schema = _ddl() + ", source string"
-    return _latest_version(read_batches(spark, f"{folder}/changes", schema).drop("batch_id"))
+    master = _latest_version(read_batches(spark, f"{folder}/changes", schema).drop("batch_id"))
+    # The resolved master is written as a new copy after every run; the
+    # newest complete copy is the current master table.
+    return spark.read.parquet(write_fresh(sorted_output(master, [P.KEY]), f"{folder}/master"))
 
 
 def stream_merge_passengers(spark: SparkSession, data_dir: str,
