@@ -21,6 +21,7 @@ from tabletext.sources.stages import child_folders, latest_complete, run_folder,
 
 BATCH_COLUMN = "batch_id"
 _PREFIX = f"{BATCH_COLUMN}="
+_SNAPSHOT = "snapshot_upto="
 # Version of the layout of stream progress and batch folders. Progress kept
 # under another layout is not resumed (its batches would not be read back),
 # so a change of layout starts every stream afresh in a new folder.
@@ -52,17 +53,27 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     write_fresh(tagged, f"{table}/{_PREFIX}{int(batch_id)}")
 
 
-def batch_paths(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
-    """The newest complete copy of every batch of ``table`` (ids < ``before``)."""
-    paths = []
+def _complete_batches(spark: SparkSession, table: str, prefix: str) -> dict[int, str]:
+    """Newest complete copy of each ``<prefix><n>`` folder of ``table``, by ``n``."""
+    found = {}
     for name in child_folders(spark, table):
-        if not name.startswith(_PREFIX):
-            continue
-        batch = int(name[len(_PREFIX):])
-        if before is not None and batch >= before:
+        if not name.startswith(prefix):
             continue
         copy = latest_complete(spark, f"{table}/{name}")
         if copy is not None:
+            found[int(name[len(prefix):])] = copy
+    return found
+
+
+def batch_paths(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """Folders holding every batch of ``table`` with id < ``before``: the
+    newest usable snapshot plus the newest complete copy of each later batch."""
+    snapshots = {n: p for n, p in _complete_batches(spark, table, _SNAPSHOT).items()
+                 if before is None or n < before}
+    upto = max(snapshots, default=-1)
+    paths = [snapshots[upto]] if snapshots else []
+    for batch, copy in sorted(_complete_batches(spark, table, _PREFIX).items()):
+        if batch > upto and (before is None or batch < before):
             paths.append(copy)
     return paths
 
@@ -78,3 +89,27 @@ def read_batches(spark: SparkSession, table: str, schema: StructType | str,
     if not paths:
         return literal_rows(spark, [], full)
     return spark.read.schema(full).parquet(*paths)
+
+
+def compact(spark: SparkSession, table: str, schema: StructType | str,
+            combine=None, min_batches: int = 32) -> bool:
+    """Fold the batches after the newest snapshot into a new snapshot.
+
+    Runs only when at least ``min_batches`` batches are waiting, so the cost
+    of rereading them is shared by many batches. ``combine`` reduces the
+    rows first (summing additive deltas, keeping the newest version per
+    key); without it the snapshot is a plain copy. Batch folders are left in
+    place: readers simply start from the newest complete snapshot. Returns
+    whether a snapshot was written.
+    """
+    snapshots = _complete_batches(spark, table, _SNAPSHOT)
+    upto = max(snapshots, default=-1)
+    waiting = [b for b in _complete_batches(spark, table, _PREFIX) if b > upto]
+    if len(waiting) < min_batches:
+        return False
+    last = max(waiting)
+    rows = read_batches(spark, table, schema, before=last + 1).drop(BATCH_COLUMN)
+    folded = combine(rows) if combine is not None else rows
+    write_fresh(folded.withColumn(BATCH_COLUMN, F.lit(last).cast("long")),
+                f"{table}/{_SNAPSHOT}{last}")
+    return True

@@ -22,7 +22,8 @@ from tabletext.plans.passengers import (add_features, clean_manifest, fit_manife
 from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import latest_complete, read_latest, sorted_output, write_fresh
 from tabletext.sources.tables import SCHEMAS, read_table_stream
-from tabletext.streaming.batches import read_batches, run_available, stream_folder, write_batch
+from tabletext.streaming.batches import (compact, read_batches, run_available, stream_folder,
+                                         write_batch)
 
 log = logging.getLogger("tabletext")
 
@@ -64,6 +65,12 @@ HISTORY_FILES = 16
 def key_bucket(key: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
     """Partition of a key: a stable hash, modulo ``buckets``."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by key bucket, so every file and
+    row group covers a narrow bucket range."""
+    return rows.repartitionByRange(HISTORY_FILES, "_bucket").sortWithinPartitions("_bucket")
 REPORT_SCHEMA = ("report string, group_value string, total_passengers bigint, "
                  "survived_count bigint, survival_rate_percent double, avg_age double, "
                  "avg_fare double")
@@ -93,6 +100,8 @@ def stream_validate_passengers(spark: SparkSession, data_dir: str,
                               max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
     schema = "source string, " + _ddl() + ", reasons array<string>"
+    compact(spark, f"{folder}/quarantine", schema)
+    compact(spark, f"{folder}/passed", "source string, " + _ddl())
     return read_batches(spark, f"{folder}/quarantine", schema).select(
         "source", P.KEY, P.LOADED_AT, "reasons")
 
@@ -124,6 +133,7 @@ def upsert_passenger_master(spark: SparkSession, data_dir: str,
                               max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
     schema = _ddl() + ", source string"
+    compact(spark, f"{folder}/changes", schema, combine=_latest_version)
     master = _latest_version(read_batches(spark, f"{folder}/changes", schema).drop("batch_id"))
     # The resolved master is written as a new copy after every run; the
     # newest complete copy is the current master table.
@@ -160,9 +170,7 @@ def stream_merge_passengers(spark: SparkSession, data_dir: str,
         new_rows = batch.where(F.col("kind") == "unlabelled").drop("kind", P.LABEL)
         new_labels = batch.where(F.col("kind") == "label").select(P.KEY, P.LABEL, "_bucket")
         for rows, table in ((new_rows, "unlabelled"), (new_labels, "labels")):
-            clustered = rows.repartitionByRange(HISTORY_FILES, "_bucket").sortWithinPartitions(
-                "_bucket")
-            write_batch(clustered, f"{folder}/{table}", batch_id)
+            write_batch(_clustered(rows), f"{folder}/{table}", batch_id)
         # At most KEY_BUCKETS small integers reach the driver.
         touched = [r[0] for r in batch.where(F.col("kind") != "labelled")
                    .select("_bucket").distinct().collect()]
@@ -181,6 +189,10 @@ def stream_merge_passengers(spark: SparkSession, data_dir: str,
 
     stream = passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
+    for table, schema in (("labelled", manifest), ("pairs", manifest)):
+        compact(spark, f"{folder}/{table}", schema)
+    for table, schema in (("unlabelled", unlabelled_schema), ("labels", label_schema)):
+        compact(spark, f"{folder}/{table}", schema, combine=_clustered)
     labelled = read_batches(spark, f"{folder}/labelled", manifest).drop("batch_id")
     pairs = read_batches(spark, f"{folder}/pairs", manifest).drop("batch_id")
     rows = read_batches(spark, f"{folder}/unlabelled", unlabelled_schema).drop(
@@ -230,6 +242,7 @@ def stream_passenger_reports(spark: SparkSession, data_dir: str,
 
     stream = passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
+    compact(spark, f"{folder}/raw", "kind string, " + manifest)
     if latest_complete(spark, f"{folder}/reports") is None:
         # Nothing has arrived yet: the reports of no passengers are empty.
         return literal_rows(spark, [], REPORT_SCHEMA)

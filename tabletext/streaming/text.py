@@ -4,8 +4,9 @@ All three jobs keep additive partial aggregates (counts and exact integer
 sums) per micro-batch and combine them when read. That needs no streaming
 state store and no watermark: a line that arrives days late simply adds to
 the window of its own ``written_at`` in whatever batch it comes, and no
-state is kept between batches. Reading the current result aggregates all
-delta batches, so its cost grows with the number of batches.
+state is kept between batches. After a run with many new batches the deltas
+are folded into a snapshot, so a read aggregates one snapshot plus the
+batches after it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from tabletext.functions.text import ascii_tokens, unicode_words
 from tabletext.operators.words import explode_words, word_counts
 from tabletext.sources.tables import read_table_stream, spread_rows
-from tabletext.streaming.batches import read_batches, run_available, stream_folder, write_batch
+from tabletext.streaming.batches import (compact, read_batches, run_available, stream_folder,
+                                         write_batch)
 
 HOUR_MICROS = 3_600_000_000
 
@@ -46,8 +48,13 @@ def stream_text_word_count(spark: SparkSession, data_dir: str,
 
     run_available(read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger),
                   f"{folder}/checkpoint", handle)
-    return (read_batches(spark, deltas, "word string, count long")
-            .groupBy("word").agg(F.sum("count").cast("long").alias("count")))
+    schema = "word string, count long"
+    compact(spark, deltas, schema, combine=_sum_counts)
+    return _sum_counts(read_batches(spark, deltas, schema))
+
+
+def _sum_counts(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def stream_file_length_stats(spark: SparkSession, data_dir: str,
@@ -75,9 +82,11 @@ def stream_file_length_stats(spark: SparkSession, data_dir: str,
 
     run_available(read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger),
                   f"{folder}/checkpoint", handle)
+    schema = "file_name string, lines long, words long, s1 long, s2 long"
+    compact(spark, deltas, schema, combine=lambda d: d.groupBy("file_name").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("lines", "words", "s1", "s2")]))
     dec = "decimal(38,0)"
-    totals = (read_batches(spark, deltas, "file_name string, lines long, words long, s1 long, "
-                                          "s2 long")
+    totals = (read_batches(spark, deltas, schema)
               .groupBy("file_name")
               .agg(F.sum("lines").cast("long").alias("lines"),
                    F.sum("words").cast("long").alias("words"),
@@ -109,8 +118,12 @@ def stream_hourly_word_counts(spark: SparkSession, data_dir: str,
 
     run_available(read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger),
                   f"{folder}/checkpoint", handle)
-    return (read_batches(spark, deltas, "file_name string, window_start timestamp, lines long, "
-                                        "words long")
-            .groupBy("file_name", "window_start")
-            .agg(F.sum("lines").cast("long").alias("lines"),
-                 F.sum("words").cast("long").alias("words")))
+    schema = "file_name string, window_start timestamp, lines long, words long"
+
+    def totals(d: DataFrame) -> DataFrame:
+        return d.groupBy("file_name", "window_start").agg(
+            F.sum("lines").cast("long").alias("lines"),
+            F.sum("words").cast("long").alias("words"))
+
+    compact(spark, deltas, schema, combine=totals)
+    return totals(read_batches(spark, deltas, schema))

@@ -123,3 +123,23 @@ def test_row_counts_observed_in_one_run_match_sql(spark, sf_small):
     chain = PP.PassengerChain(spark, sf_small, folder=_fresh("counts"))
     problem = diff(chain.row_counts(), duckdb_rows(sf_small, PS.STAGE_ROW_COUNTS_SQL))
     assert problem is None, problem
+
+
+def test_compacted_deltas_give_the_same_counts(spark, sf_small):
+    from tabletext.streaming.batches import batch_paths, compact, stream_folder
+    data_dir = _fresh("stream-compact")
+    _split_lines(spark, sf_small, data_dir, 4, F.col("line_id") % 3 != 0)
+    ST.stream_text_word_count(spark, data_dir, max_files_per_trigger=1).collect()
+    deltas = f"{stream_folder(spark, data_dir, 'text_word_count')}/deltas"
+    assert len(batch_paths(spark, deltas)) == 4
+    assert compact(spark, deltas, "word string, count long", combine=ST._sum_counts,
+                   min_batches=2)
+    assert len(batch_paths(spark, deltas)) == 1
+    assert not compact(spark, deltas, "word string, count long", min_batches=2)
+    # More files arrive; the reader takes the snapshot plus the new batches.
+    _split_lines(spark, sf_small, data_dir, 2, F.col("line_id") % 3 == 0)
+    again = ST.stream_text_word_count(spark, data_dir, max_files_per_trigger=1)
+    assert len(batch_paths(spark, deltas)) == 3
+    batch = PW.word_counts(PW.explode_words(read_table(spark, sf_small, "text_lines"), "line",
+                                            "ascii"))
+    assert normalise(spark_rows(again)) == normalise(spark_rows(batch))
