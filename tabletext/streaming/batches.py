@@ -53,11 +53,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     write_fresh(tagged, f"{table}/{_PREFIX}{int(batch_id)}")
 
 
-def _complete_batches(spark: SparkSession, table: str, prefix: str) -> dict[int, str]:
-    """Newest complete copy of each ``<prefix><n>`` folder of ``table``, by ``n``."""
+def _complete_batches(spark: SparkSession, table: str, prefix: str,
+                      after: int = -1) -> dict[int, str]:
+    """Newest complete copy of each ``<prefix><n>`` folder of ``table`` with
+    ``n > after``, by ``n``. Folders at or below ``after`` are not opened."""
     found = {}
     for name in child_folders(spark, table):
-        if not name.startswith(prefix):
+        if not name.startswith(prefix) or int(name[len(prefix):]) <= after:
             continue
         copy = latest_complete(spark, f"{table}/{name}")
         if copy is not None:
@@ -72,8 +74,8 @@ def batch_paths(spark: SparkSession, table: str, before: int | None = None) -> l
                  if before is None or n < before}
     upto = max(snapshots, default=-1)
     paths = [snapshots[upto]] if snapshots else []
-    for batch, copy in sorted(_complete_batches(spark, table, _PREFIX).items()):
-        if batch > upto and (before is None or batch < before):
+    for batch, copy in sorted(_complete_batches(spark, table, _PREFIX, after=upto).items()):
+        if before is None or batch < before:
             paths.append(copy)
     return paths
 
@@ -104,7 +106,7 @@ def compact(spark: SparkSession, table: str, schema: StructType | str,
     """
     snapshots = _complete_batches(spark, table, _SNAPSHOT)
     upto = max(snapshots, default=-1)
-    waiting = [b for b in _complete_batches(spark, table, _PREFIX) if b > upto]
+    waiting = list(_complete_batches(spark, table, _PREFIX, after=upto))
     if len(waiting) < min_batches:
         return False
     last = max(waiting)
