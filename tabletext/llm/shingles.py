@@ -26,14 +26,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_codes() -> np.ndarray:
+def byte_codes(separators: bytes) -> np.ndarray:
+    """A hash code per byte, 0 for ``separators``; ``A-Z`` share those of ``a-z``."""
     codes = mix(np.arange(1, 257, dtype=np.uint64) * _BASE) | np.uint64(1)
     codes[65:91] = codes[97:123]
-    codes[list(SPACES)] = 0
+    codes[list(separators)] = 0
     return codes
 
 
-_CODES = _byte_codes()
+_CODES = byte_codes(SPACES)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,9 +49,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def word_starts(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(raw: np.ndarray, at: np.ndarray, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
     """Byte position of each word's start, and the words' offsets per text."""
-    inside = _CODES[raw] != 0
+    inside = codes[raw] != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = at[:-1][at[:-1] < len(raw)]
@@ -59,16 +60,22 @@ def word_starts(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.searchsorted(starts, at)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_ends(raw: np.ndarray, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the words that begin at ``starts`` end: at white space or with their text."""
+    gaps = np.append(np.flatnonzero(_CODES[raw] == 0), len(raw))
+    return np.minimum(gaps[np.searchsorted(gaps, starts)], at[np.searchsorted(at, starts, side="right")])
+
+
+def word_hashes(texts: pa.Array, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and the words' offsets per text."""
     raw, at = text_bytes(texts)
-    starts, words_at = word_starts(raw, at)
+    starts, words_at = word_starts(raw, at, codes)
     if len(starts) == 0:
         return np.zeros(0, np.uint64), words_at
     spans = np.diff(np.append(starts, len(raw)))
     place = np.arange(starts[0], len(raw)) - np.repeat(starts, spans)
     powers = np.multiply.accumulate(np.full(int(spans.max()) + 1, _BASE, np.uint64))
-    sums = np.add.reduceat(_CODES[raw[starts[0]:]] * powers[place], starts - starts[0])
+    sums = np.add.reduceat(codes[raw[starts[0]:]] * powers[place], starts - starts[0])
     return mix(sums), words_at
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import tabletext
 from tabletext.session import work_root
 from tabletext.sources.stages import write_fresh
 
@@ -23,6 +26,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_package(df: DataFrame) -> DataFrame:
+    """``df``, whose Python tasks find this package even where it is not installed
+    but lies under the same path as here. (Elsewhere, submit it as a Python file.)"""
+    environment = df.sparkSession.sparkContext.environment
+    root = os.path.dirname(os.path.dirname(os.path.abspath(tabletext.__file__)))
+    known = environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
+    return df
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with ``A-Z`` lower-cased and every other character as it is."""
     return F.translate(text, _UPPER, _UPPER.lower())
