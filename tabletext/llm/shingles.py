@@ -66,8 +66,10 @@ def word_ends(raw: np.ndarray, at: np.ndarray, starts: np.ndarray) -> np.ndarray
     return np.minimum(gaps[np.searchsorted(gaps, starts)], at[np.searchsorted(at, starts, side="right")])
 
 
-def word_hashes(texts: pa.Array, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the words' offsets per text."""
+def word_hashes(texts: pa.Array, codes: np.ndarray = _CODES,
+                first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order (of its ``first_bytes`` only, if given), and
+    the words' offsets per text."""
     raw, at = text_bytes(texts)
     starts, words_at = word_starts(raw, at, codes)
     if len(starts) == 0:
@@ -75,7 +77,10 @@ def word_hashes(texts: pa.Array, codes: np.ndarray = _CODES) -> tuple[np.ndarray
     spans = np.diff(np.append(starts, len(raw)))
     place = np.arange(starts[0], len(raw)) - np.repeat(starts, spans)
     powers = np.multiply.accumulate(np.full(int(spans.max()) + 1, _BASE, np.uint64))
-    sums = np.add.reduceat(codes[raw[starts[0]:]] * powers[place], starts - starts[0])
+    values = codes[raw[starts[0]:]] * powers[place]
+    if first_bytes:
+        values[place >= first_bytes] = 0
+    sums = np.add.reduceat(values, starts - starts[0])
     return mix(sums), words_at
 
 
@@ -113,10 +118,10 @@ def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndar
     where = np.repeat(long, counts)
     out[where] = windows[take]
     for i in np.flatnonzero((sizes > 0) & ~long):
-        value = np.uint64(sizes[i]) * _SHORT
+        value = np.full(1, sizes[i], np.uint64) * _SHORT
         for word in words[words_at[i]:words_at[i + 1]]:
             value = mix(value + word)
-        out[at[i]] = value
+        out[at[i]] = value[0]
     return out, at
 
 

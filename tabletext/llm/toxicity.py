@@ -31,10 +31,16 @@ FAIRNESS = 10.0
 _CODES = byte_codes(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
+STEM_BYTES = 6
+
+
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word hashes of each text, and the text each belongs to."""
+    """Distinct hashes of each text's words and of their first bytes, which join
+    the forms of a word, and the text each belongs to."""
     words, at = word_hashes(texts, _CODES)
-    owner = np.repeat(np.arange(len(texts)), np.diff(at))
+    stems, _ = word_hashes(texts, _CODES, STEM_BYTES)
+    owner = np.tile(np.repeat(np.arange(len(texts)), np.diff(at)), 2)
+    words = np.concatenate([words, stems ^ np.uint64(1)])
     order = np.lexsort((words, owner))
     words, owner = words[order], owner[order]
     first = np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))[:len(words)]
@@ -74,9 +80,12 @@ def _swaps(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def fit_words(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, fairness: float = FAIRNESS,
-              steps: int = 300, rate: float = 0.3, sparsity: float = 5e-4) -> ToxicityModel:
+              steps: int = 300, rate: float = 0.3, sparsity: float = 2e-4) -> ToxicityModel:
     """Fit the model to labelled texts given as (word, text) pairs.
 
+    Each word enters with the log ratio of its rates in toxic and other texts,
+    so that rare words found in one kind alone count for more than common ones.
+
     The loss is the mean log loss, plus ``sparsity`` for each unit of weight,
     plus ``fairness`` times the squared change in a text's logit when one of
     its identity terms is replaced by another of the same kind. Words in fewer
@@ -96,14 +105,17 @@ def fit_words(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, fairness:
     feature, owner = np.searchsorted(kept, words[inside]), owner[inside]
     a, b = np.searchsorted(kept, used), np.searchsorted(kept, other)
     weights, speed, n = np.zeros(len(kept)), np.full(len(kept), 1e-8), len(toxic)
+    bad = np.bincount(feature, toxic[owner], len(kept)) + 0.5
+    good = np.bincount(feature, 1 - toxic[owner], len(kept)) + 0.5
+    scale = np.log(bad / (toxic.sum() + 1)) - np.log(good / (n - toxic.sum() + 1))
     bias_speed = 1e-8
     for _ in range(steps):
-        logits = bias + np.bincount(owner, weights[feature], n)
+        logits = bias + np.bincount(owner, (scale * weights)[feature], n)
         error = (1 / (1 + np.exp(-np.clip(logits, -500, 500))) - toxic) / n
-        slope = np.bincount(feature, error[owner], len(kept))
+        slope = scale * np.bincount(feature, error[owner], len(kept))
         if len(a):
-            change = 2 * fairness * (weights[a] - weights[b]) / len(a)
-            slope += np.bincount(a, change, len(kept)) - np.bincount(b, change, len(kept))
+            change = 2 * fairness * ((scale * weights)[a] - (scale * weights)[b]) / len(a)
+            slope += scale * (np.bincount(a, change, len(kept)) - np.bincount(b, change, len(kept)))
         speed += slope ** 2
         bias_speed += error.sum() ** 2
         pace = rate / np.sqrt(speed)
@@ -111,7 +123,7 @@ def fit_words(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, fairness:
         weights = np.sign(weights) * np.maximum(np.abs(weights) - pace * sparsity, 0)
         bias -= rate / np.sqrt(bias_speed) * error.sum()
     used = weights != 0
-    return ToxicityModel(kept[used], weights[used], bias)
+    return ToxicityModel(kept[used], (scale * weights)[used], bias)
 
 
 def fit_toxicity(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
