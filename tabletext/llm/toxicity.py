@@ -67,15 +67,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(texts), -500, 500)))
 
 
-def _swaps(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of identity terms (each a word hash): one that a text uses, and one put in its place."""
+def _swaps(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of identity terms (as hashed words, and as their first bytes): one that
+    a text uses, and one put in its place."""
     found, other = [], []
     used = np.unique(words)
     for terms in IDENTITY_TERMS:
-        hashes, _ = word_hashes(pa.array(terms), _CODES)
-        for k in np.flatnonzero(np.isin(hashes, used)):
-            found += [hashes[k]] * (len(hashes) - 1)
-            other += list(np.delete(hashes, k))
+        terms = pa.array(terms)
+        for hashes in (word_hashes(terms, _CODES)[0], word_hashes(terms, _CODES, STEM_BYTES)[0] ^ np.uint64(1)):
+            for k in np.flatnonzero(np.isin(hashes, used)):
+                found += [hashes[k]] * (len(hashes) - 1)
+                other += list(np.delete(hashes, k))
     return np.array(found, np.uint64), np.array(other, np.uint64)
 
 
@@ -94,7 +96,7 @@ def fit_words(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, fairness:
     share = min(max(toxic.mean(), 1e-3), 1 - 1e-3) if len(toxic) else 1e-3
     bias = float(np.log(share / (1 - share)))
     vocabulary, word, counts = np.unique(words, return_inverse=True, return_counts=True)
-    used, other = _swaps(words, owner)
+    used, other = _swaps(words)
     keep = (counts >= 3) | np.isin(vocabulary, np.append(used, other))
     # A term that only ever replaces another has to carry a weight as well.
     new = np.setdiff1d(other, vocabulary[keep])
