@@ -11,8 +11,9 @@ TITLE_PATTERN = r",\s*([^\.]+)\."
 
 
 def family_size(siblings_spouses: Column, parents_children: Column) -> Column:
-    """Relatives aboard plus the passenger; null if either count is null."""
-    return (siblings_spouses + parents_children + F.lit(1)).cast("int")
+    """Relatives aboard plus the passenger; null if either count is null or
+    the sum is no 32-bit number (then a count was junk)."""
+    return (siblings_spouses.cast("long") + parents_children + F.lit(1)).try_cast("int")
 
 
 def is_alone(size: Column) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tabletext.presets import NULL_SPELLINGS
 
+# Decimal text. A cast alone would also take "7f", "7.25d", "0x1p3" and "inf".
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def is_null_spelling(value: Column, spellings: list[str] = NULL_SPELLINGS) -> Column:
     """True when ``value`` minus edge spaces is a missing-value spelling.
@@ -26,13 +29,15 @@ def parse_number(value: Column, type_name: str, strict: bool = False) -> Column:
     """Parse text into ``int`` or ``double``; edge white space is ignored.
 
     Lenient (default): text that is no number of the type becomes null, so
-    ``"2.0"`` is no int and ``"N/A"`` no double. Strict: such text raises an
-    error (ANSI cast). A NaN result becomes null so it cannot poison a
-    median or a mean.
+    ``"2.0"`` is no int and ``"N/A"`` no double, nor is anything but finite
+    decimal text. Strict: what Spark's ANSI cast refuses raises an error.
     """
-    parsed = value.cast(type_name) if strict else value.try_cast(type_name)
+    if strict:
+        return value.cast(type_name)
+    parsed = value.try_cast(type_name)
     if type_name in ("double", "float"):
-        parsed = F.when(F.isnan(parsed), F.lit(None).cast(type_name)).otherwise(parsed)
+        finite = F.abs(parsed) < F.lit(float("inf"))
+        parsed = F.when(value.rlike(DECIMAL_PATTERN) & finite, parsed)
     return parsed
 
 

@@ -6,6 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _earlier_maximum(blocks: DataFrame, fanout: int, values: int) -> DataFrame:
+    """``_block, _prior_max``: the greatest ``_max`` of all smaller blocks, of
+    which there can be ``values``."""
+    blocks = blocks.withColumn("_group", F.floor(F.col("_block") / fanout) if values > fanout else F.lit(0))
+    earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    within = blocks.select("_block", "_group", F.max("_max").over(earlier).alias("_prior_max"))
+    if values <= fanout:
+        return within.drop("_group")
+    groups = blocks.groupBy(F.col("_group").alias("_block")).agg(F.max("_max").alias("_max"))
+    above = _earlier_maximum(groups, fanout, values // fanout + 1).select(
+        F.col("_block").alias("_group"), F.col("_prior_max").alias("_above"))
+    return within.join(above, on="_group", how="left").select(
+        "_block", F.greatest("_prior_max", "_above").alias("_prior_max"))
+
+
 def late_rows(df: DataFrame, order: str, timestamp: str, tolerance_seconds: int = 3600,
               block_size: int = 1 << 20, fanout: int = 1024,
               keep: list[str] = ()) -> DataFrame:
@@ -18,30 +33,17 @@ def late_rows(df: DataFrame, order: str, timestamp: str, tolerance_seconds: int
     The running maximum over arrival order is computed without a global
     window. Rows are cut into blocks of ``block_size`` consecutive ``order``
     values (a block never holds more than ``block_size`` rows) and a window
-    runs inside each block. The maximum of all earlier blocks comes from a
-    two-level summary: one row per block, windowed inside groups of
-    ``fanout`` blocks, plus one row per group, windowed over all groups. No
-    window ever spans more than ``fanout`` blocks or more than the number of
-    groups (rows / (``block_size`` * ``fanout``)).
+    runs inside each block. The maximum of all earlier blocks is found the same
+    way one level up, where ``fanout`` blocks form a block, and so on until a
+    level has a single block. No window spans more than ``fanout`` rows above
+    the first level, however widely the ``order`` values are spread.
     """
     micros = F.unix_micros(F.col(timestamp))
     block = F.expr(f"`{order}` div {int(block_size)}")
     rows = df.select(order, *keep, timestamp, micros.alias("_t"), block.alias("_block"))
 
-    blocks = (rows.groupBy("_block").agg(F.max("_t").alias("_block_max"))
-                  .withColumn("_group", F.expr(f"_block div {int(fanout)}")))
-    groups = blocks.groupBy("_group").agg(F.max("_block_max").alias("_group_max"))
-    earlier_groups = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    group_prior = groups.select("_group",
-                                F.max("_group_max").over(earlier_groups).alias("_group_prior"))
-    earlier_in_group = Window.partitionBy("_group").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    prior = (blocks.select("_block", "_group",
-                           F.max("_block_max").over(earlier_in_group).alias("_in_group_prior"))
-                   .join(group_prior, on="_group", how="left")
-                   .select("_block", F.greatest("_in_group_prior", "_group_prior")
-                           .alias("_prior_max")))
-
+    prior = _earlier_maximum(rows.groupBy("_block").agg(F.max("_t").alias("_max")), fanout,
+                             values=(1 << 64) // block_size)
     earlier_rows = Window.partitionBy("_block").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     within = rows.withColumn("_in_block_max", F.max("_t").over(earlier_rows))

@@ -38,7 +38,7 @@ def fill_missing(df: DataFrame, values: dict[str, object]) -> DataFrame:
 
 def fit_fill_values(df: DataFrame, median_columns: list[str], mode_columns: list[str],
                     median_fallback: float = 0.0, mode_fallback: str = "Unknown",
-                    median_buckets: int = 64) -> dict[str, object]:
+                    median_buckets: int | None = None) -> dict[str, object]:
     """Global fill values: exact lower medians and most frequent texts.
 
     Medians are the ceil(n/2)-th smallest non-null value (never an

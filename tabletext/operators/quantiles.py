@@ -45,9 +45,13 @@ def value_histogram(df: DataFrame, columns: list[str], value_type: str = "double
               .agg(F.count(F.lit(1)).alias("count")))
 
 
+# Distinct values that one task sorts, a few dozen megabytes.
+BUCKET_VALUES = 500_000
+
+
 def lower_quantiles(hist: DataFrame, probs: dict[str, float], by: list[str] = (),
                     value: str = "value", weight: str = "count",
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact lower quantiles from a histogram, one row per ``by`` group.
 
     For a group with ``n`` values the q-quantile is the ceil(q*n)-th smallest
@@ -56,21 +60,25 @@ def lower_quantiles(hist: DataFrame, probs: dict[str, float], by: list[str] = ()
     ``(by..., value)`` rows with their ``weight``; the result has the
     ``by`` columns, ``n`` and one column per entry of ``probs``.
 
-    Use ``buckets=1`` when the number of distinct values per group is known
-    to be small (word lengths); that skips the split-point sketch.
+    A bucket is what one task sorts. By default there are as many as keep each
+    near ``BUCKET_VALUES`` values, however large the histogram is. Use
+    ``buckets=1`` when the number of distinct values per group is known to be
+    small (word lengths); that skips counting and splitting.
     """
     keys = list(by)
     h = hist
     if not keys:
         h = h.withColumn("_group", F.lit(0))
         keys = ["_group"]
+    if buckets is None:
+        # The histogram feeds its count, the split points and the running
+        # counts; saving it once keeps the input from being scanned again.
+        h = frozen(h)
+        buckets = 1 + h.count() // BUCKET_VALUES
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
-        # The histogram feeds both the split points and the running counts;
-        # saving it once keeps the input from being scanned twice. Sketch
-        # merges depend on arrival order, so the split points are saved too:
+        # Sketch merges depend on arrival order, so the split points are saved:
         # a recomputed task must cut buckets at the same values.
-        h = frozen(h)
         splits = frozen(h.groupBy(*keys).agg(
             F.percentile_approx(value, fractions, 10 * buckets).alias("_splits")))
         h = (join_on_keys(h, splits, keys)

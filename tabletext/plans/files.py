@@ -7,11 +7,10 @@ as the table jobs and write with the matching sink.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletext.console import tell
 from tabletext.functions.text import row_text
 from tabletext.operators.frequency import top_k
 from tabletext.operators.quantiles import approx_quantile
@@ -21,8 +20,6 @@ from tabletext.sources.csv import read_csv, write_csv
 from tabletext.sources.literals import literal_rows
 from tabletext.sources.text import read_text, write_text
 
-log = logging.getLogger("tabletext")
-
 TABLE_STATISTICS = ("count", "mean", "median", "standard_deviation")
 
 
@@ -54,17 +51,17 @@ def csv_table_words(spark: SparkSession, input_path: str, output_path: str,
     all its cells and write it as CSV, one part file per partition.
 
     For ``count`` the rows are written by count descending then word, and
-    the ``show`` most frequent words are logged.
+    the ``show`` most frequent words are printed.
     """
     table = read_csv(spark, input_path)
     result = table_word_statistic(table, statistic)
     if statistic == "count":
-        write_csv(result.orderBy(F.desc("count"), F.asc("word")), output_path)
-        for row in top_k(result, show).collect():
-            log.info("%d %s %d", row["rank"], row["word"], row["count"])
-    else:
-        write_csv(result, output_path)
-    return read_csv(spark, output_path, schema=result.schema)
+        result = result.orderBy(F.desc("count"), F.asc("word"))
+    write_csv(result, output_path)
+    written = read_csv(spark, output_path, schema=result.schema)
+    if statistic == "count":
+        tell("Most frequent words", {row["word"]: row["count"] for row in top_k(written, show).collect()})
+    return written
 
 
 def text_file_word_stats(spark: SparkSession, input_path: str, output_path: str,

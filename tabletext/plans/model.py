@@ -2,8 +2,9 @@
 
 Training and scoring are Spark ML stages, so both run distributed: tree
 training aggregates split statistics per partition and merges them, and
-scoring is a per-row transformation. Only the category vocabularies (at most
-``MAX_CATEGORIES`` values per feature) and the fitted trees reach the driver.
+scoring is a per-row transformation. Text features become numbers by a join
+with the outcome rate of each value, so there is no vocabulary to collect or
+to cut off; only the fitted trees reach the driver.
 """
 
 from __future__ import annotations
@@ -12,58 +13,62 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext import presets as P
 from tabletext.plans.passengers import PassengerChain
+from tabletext.session import frozen
 from tabletext.sources.tables import read_table
 
 CATEGORY_FEATURES = ["Sex", "Embarked", "Title", "Deck"]
 NUMERIC_FEATURES = ["Pclass", "Age", "Fare", "SibSp", "Parch", "FamilySize", "IsAlone"]
 # A missing count or class is encoded as -1, which trees separate cleanly.
 MISSING_NUMBER = -1.0
-# Categories kept per feature; the rest (rare titles, junk) become OTHER, so
-# the vocabulary the indexer collects stays bounded however dirty the text.
-MAX_CATEGORIES = 32
-OTHER = "other"
+# Rows' worth of the overall outcome rate mixed into each value's own rate.
+PRIOR_ROWS = 10
 
 
 @dataclass
 class OutcomeModel:
-    """A fitted pipeline and the category values it was trained with."""
+    """A fitted pipeline, the outcome rate of every value of each text feature
+    in the training rows, and the rate over all of them (for unseen values)."""
     pipeline: PipelineModel
-    categories: dict[str, list[str]]
+    rates: dict[str, DataFrame]
+    overall: float
 
 
-def frequent_categories(rows: DataFrame, column: str, k: int = MAX_CATEGORIES) -> list[str]:
-    """The ``k`` most frequent non-null values of ``column`` (take-ordered,
-    so each partition sends at most ``k`` counts onward)."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    return [r[column] for r in counts.orderBy(F.desc("count"), F.asc(column)).limit(k).collect()]
+def value_rates(labelled: DataFrame, column: str, overall: float) -> DataFrame:
+    """``value, rate``: the outcome rate of each value of ``column``, null
+    included, drawn towards ``overall`` where there are few rows."""
+    return frozen(labelled.groupBy(F.col(column).alias("value")).agg(
+        ((F.sum(F.col(P.LABEL).cast("double")) + overall * PRIOR_ROWS)
+         / (F.count("*") + PRIOR_ROWS)).alias("rate")))
 
 
-def model_inputs(features: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
-    """Feature columns ready for the pipeline: numbers as doubles with
-    missing values encoded, categories limited to the known values, the
-    label as double."""
-    return features.select(
+def model_inputs(features: DataFrame, rates: dict[str, DataFrame], overall: float) -> DataFrame:
+    """Feature columns ready for the pipeline: numbers as doubles with missing
+    values encoded, text features as outcome rates, the label as double."""
+    rows = features.select(
         P.KEY,
         *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)).alias(c)
           for c in NUMERIC_FEATURES],
-        *[F.when(F.col(c).isin(categories[c]), F.col(c)).otherwise(F.lit(OTHER)).alias(c)
-          for c in CATEGORY_FEATURES],
+        *CATEGORY_FEATURES,
         F.col(P.LABEL).cast("double").alias("label"))
+    for name, table in rates.items():
+        table = table.withColumnRenamed("rate", f"{name}_rate")
+        rows = (rows.join(table, rows[name].eqNullSafe(table["value"]), "left").drop("value")
+                .withColumn(f"{name}_rate", F.coalesce(f"{name}_rate", F.lit(overall))))
+    return rows
 
 
 def outcome_pipeline(num_trees: int = 50, max_depth: int = 6, seed: int = 7) -> Pipeline:
-    """Index categories, assemble a vector, fit a random forest."""
-    indexed = [f"{c}_index" for c in CATEGORY_FEATURES]
+    """Assemble a vector, fit a random forest."""
     return Pipeline(stages=[
-        StringIndexer(inputCols=CATEGORY_FEATURES, outputCols=indexed, handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC_FEATURES + indexed, outputCol="features"),
+        VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_rate" for c in CATEGORY_FEATURES],
+                        outputCol="features"),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
                                maxDepth=max_depth, maxBins=64, seed=seed),
     ])
@@ -77,15 +82,15 @@ def fit_outcome_model(training: DataFrame, **params) -> OutcomeModel:
     scoring would otherwise have to serialise it into every task.
     """
     labelled = training.where(F.col(P.LABEL).isNotNull())
-    categories = {c: frequent_categories(labelled, c) for c in CATEGORY_FEATURES}
-    fitted = outcome_pipeline(**params).fit(model_inputs(labelled, categories))
-    pipeline = PipelineModel(fitted.stages[:-1] + [fitted.stages[-1].copy()])
-    return OutcomeModel(pipeline, categories)
+    overall = labelled.agg(F.avg(F.col(P.LABEL).cast("double"))).first()[0] or 0.0
+    rates = {c: value_rates(labelled, c, overall) for c in CATEGORY_FEATURES}
+    fitted = outcome_pipeline(**params).fit(model_inputs(labelled, rates, overall))
+    return OutcomeModel(PipelineModel(fitted.stages[:-1] + [fitted.stages[-1].copy()]), rates, overall)
 
 
 def score(model: OutcomeModel, rows: DataFrame) -> DataFrame:
     """``PassengerId, predicted_survived, survival_probability`` per row."""
-    scored = model.pipeline.transform(model_inputs(rows, model.categories))
+    scored = model.pipeline.transform(model_inputs(rows, model.rates, model.overall))
     return scored.select(
         P.KEY,
         F.col("prediction").cast("int").alias("predicted_survived"),

@@ -22,8 +22,10 @@ def _int(column: str) -> str:
 
 
 def _double(column: str) -> str:
-    value = f"TRY_CAST(trim({column}, ' \t\n\r') AS DOUBLE)"
-    return f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END"
+    text = f"trim({column}, ' \t\n\r')"
+    value = f"TRY_CAST({text} AS DOUBLE)"
+    decimal = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
 
 
 def _round2(expr: str) -> str:

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext import presets as P
+from tabletext.console import tell
 from tabletext.functions.features import (bucket, cabin_deck, extract_title, family_size,
                                           is_alone)
 from tabletext.operators.clean import (cast_columns, fill_missing, fit_fill_values,
                                        keep_first_per_key, latest_first, normalize_case,
                                        normalize_nulls)
+from tabletext.functions.values import round_half_up
 from tabletext.operators.combine import align_columns, attach_labels, union_by_name
 from tabletext.operators.reports import (chart_series, fare_stats, outcome_stats,
                                          report_from_table, report_table)
@@ -166,7 +168,6 @@ class PassengerChain:
             else:
                 source = self.store.read(stage)
             self._counts[stage] = source.count()
-            log.info("rows %s: %d", stage, self._counts[stage])
         return self._counts[stage]
 
     def merged(self) -> DataFrame:
@@ -188,7 +189,6 @@ class PassengerChain:
                 "age_fill double, fare_fill double, cabin_fill string, embarked_fill string")
             self.store.write(name, row, small=True)
         stored = self.store.read(name).first()
-        log.info("fill values: %s", stored.asDict())
         return {"Age": stored["age_fill"], "Fare": stored["fare_fill"],
                 "Cabin": stored["cabin_fill"], "Embarked": stored["embarked_fill"]}
 
@@ -261,24 +261,24 @@ def write_output(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
 def merge_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged manifest: labelled rows plus labelled-up unlabelled rows.
 
-    Logs the row count of each input and of the merged stage.
+    Prints the row count of each input and of the merged table on every run.
     """
     chain = PassengerChain(spark, data_dir)
     merged = chain.merged()
-    for stage in PASSENGER_TABLES + ["merged"]:
-        chain.count(stage)
+    tell("Rows", {stage: chain.count(stage) for stage in PASSENGER_TABLES + ["merged"]})
     return merged
 
 
 def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned manifest: typed, imputed, case-normalised, one row per key.
 
-    Logs the fill values and the row counts before and after cleaning.
+    Prints the fill values and the row counts before and after cleaning on
+    every run.
     """
     chain = PassengerChain(spark, data_dir)
     cleaned = chain.cleaned()
-    chain.count("merged")
-    chain.count("cleaned")
+    tell("Fill values", chain.fill_values)
+    tell("Rows", {stage: chain.count(stage) for stage in ("merged", "cleaned")})
     return cleaned
 
 
@@ -301,11 +301,13 @@ def passenger_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain, resumable; returns the long report table.
 
     Writes every stage, the seven report tables, the chart series and the
-    per-stage row counts; the fill values are a stage too.
+    per-stage row counts; the fill values are a stage too. Prints the fill
+    values and row counts, also when all stages were complete already.
     """
     chain = PassengerChain(spark, data_dir)
     chain.charts()
-    chain.row_counts()
+    tell("Fill values", chain.fill_values)
+    tell("Rows", {row["stage"]: row["row_count"] for row in chain.row_counts().collect()})
     return chain.reports()
 
 
@@ -401,30 +403,84 @@ def fare_by_pclass(spark: SparkSession, data_dir: str) -> DataFrame:
                         sort_by=["Pclass"], small=True)
 
 
-def ticket_group_sizes(features: DataFrame, ticket: str = "Ticket") -> DataFrame:
-    """``features`` with ``TicketGroupSize``: passengers sharing the ticket.
+def outcome_by_ticket_group_size(features: DataFrame) -> DataFrame:
+    """Outcome report by ``TicketGroupSize``, the passengers who share a ticket.
 
-    Counted with an aggregate and joined back on the ticket, rather than a
-    window over each ticket, so a ticket shared by a large share of the rows
-    is counted map-side and the join can be split by adaptive execution. A
-    null ticket is a group of one.
+    One row of counts and sums per ticket is made first and then summed per
+    size, so passengers are never joined or gathered by ticket. Every passenger
+    without a ticket is a group of one.
     """
-    sizes = (features.where(F.col(ticket).isNotNull()).groupBy(ticket)
-                     .agg(F.count(F.lit(1)).cast("int").alias("TicketGroupSize")))
-    return (features.join(sizes, on=ticket, how="left")
-                    .withColumn("TicketGroupSize",
-                                F.coalesce(F.col("TicketGroupSize"), F.lit(1)))
-                    .select(*features.columns, "TicketGroupSize"))
+    known = F.col("Ticket").isNotNull()
+    sums = [F.sum(F.col(c)).alias(c) for c in ("Survived", "Age", "Fare")]
+    counts = [F.count(c).alias(f"n_{c}") for c in ("Survived", "Age", "Fare")]
+    tickets = (features.groupBy("Ticket").agg(F.count("*").alias("n"), *sums, *counts)
+               .withColumn("TicketGroupSize", F.when(known, F.col("n")).otherwise(1).cast("int")))
+
+    def mean(column):  # null when there is nothing to average
+        return F.try_divide(F.sum(column), F.sum(f"n_{column}"))
+
+    return tickets.groupBy("TicketGroupSize").agg(
+        F.sum("n").alias("total_passengers"), F.sum("Survived").cast("long").alias("survived_count"),
+        round_half_up(mean("Survived") * 100).alias("survival_rate_percent"),
+        round_half_up(mean("Age")).alias("avg_age"), round_half_up(mean("Fare")).alias("avg_fare"))
 
 
 def survival_by_ticket_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome report by how many cleaned passengers share the ticket."""
-    features = ticket_group_sizes(PassengerChain(spark, data_dir).features())
-    return write_output(spark, data_dir, "survival_by_ticket_group_size",
-                        outcome_stats(features, ["TicketGroupSize"]),
+    report = outcome_by_ticket_group_size(PassengerChain(spark, data_dir).features())
+    return write_output(spark, data_dir, "survival_by_ticket_group_size", report,
                         sort_by=["TicketGroupSize"], small=True)
 
 
+MERGED_TITLES = {"Mlle": "Miss", "Ms": "Miss", "Mme": "Mrs"}
+
+
+def title_normalisation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's report figures next to those after rare spellings are merged.
+
+    Sums per title are made once; both sets of figures come from them.
+    """
+    features = PassengerChain(spark, data_dir).features()
+    merged = F.coalesce(*[F.when(F.col("Title") == a, F.lit(b)) for a, b in MERGED_TITLES.items()], F.col("Title"))
+    by_title = outcome_stats(features, ["Title"]).withColumn("merged_title", merged)
+    by_merged = outcome_stats(features.select(merged.alias("m"), "Survived", "Age", "Fare"), ["m"])
+    by_merged = by_merged.select("m", *[F.col(c).alias(f"merged_{c}") for c in by_merged.columns if c != "m"])
+    joined = by_title.join(by_merged, by_title.merged_title.eqNullSafe(by_merged.m))
+    report = joined.select("Title", "merged_title", *[c for c in by_title.columns if c not in ("Title", "merged_title")],
+                           *[c for c in by_merged.columns if c != "m"])
+    return write_output(spark, data_dir, "title_normalisation_report", report, sort_by=["Title"], small=True)
+
+
+COMPARED_FEATURES = ["Sex", "Pclass", "Embarked", "AgeGroup", "FamilySize", "Title"]
+
+
+def manifest_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the labelled and the unlabelled manifest differ, group by group.
+
+    Per feature and value: passengers, their share of the manifest and their
+    outcome rate, for either half. A passenger whose key is in the labelled
+    manifest, null included, belongs to that half.
+    """
+    keys = read_table(spark, data_dir, "passengers_labelled").select(F.col(P.KEY).alias("k")).distinct()
+    features = PassengerChain(spark, data_dir).features()
+    halves = features.join(keys, features[P.KEY].eqNullSafe(keys.k), "left_semi").withColumn("labelled", F.lit(True))
+    halves = halves.union(features.join(keys, features[P.KEY].eqNullSafe(keys.k), "left_anti")
+                          .withColumn("labelled", F.lit(False)))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("group_value"))
+                      for c in COMPARED_FEATURES])
+    groups = halves.select("labelled", "Survived", F.inline(pairs)).groupBy("feature", "group_value").agg(
+        *[m for half in ("labelled", "unlabelled") for m in (
+            F.count_if(F.col("labelled") == (half == "labelled")).alias(f"{half}_passengers"),
+            F.avg(F.when(F.col("labelled") == (half == "labelled"), F.col("Survived"))).alias(f"{half}_rate"))])
+    totals = groups.groupBy("feature").agg(*[F.sum(f"{h}_passengers").alias(f"{h}_total")
+                                             for h in ("labelled", "unlabelled")])
+    columns = [c for h in ("labelled", "unlabelled") for c in (
+        F.col(f"{h}_passengers"),
+        round_half_up(F.try_divide(F.col(f"{h}_passengers") * 100, F.col(f"{h}_total"))).alias(f"{h}_share_percent"),
+        round_half_up(F.col(f"{h}_rate") * 100).alias(f"{h}_survival_rate_percent"))]
+    return groups.join(totals, "feature").select("feature", "group_value", *columns)
+
+
 def fare_group_by_pclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers in each fare group within each ticket class."""
     features = PassengerChain(spark, data_dir).features()

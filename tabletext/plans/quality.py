@@ -78,22 +78,22 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_of(merged, P.ATTRIBUTES, P.NUMERIC_TYPES)
 
 
+def passing_rows(merged: DataFrame) -> DataFrame:
+    """The rows that fail no check, unchanged: a filter, so nothing is copied."""
+    return (validation_reasons(merged, P.KEY, P.NUMERIC_TYPES).where(F.size("reasons") == 0)
+            .select(merged.columns))
+
+
 def validate_passenger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged rows failing a check, with the sorted list of failed checks.
 
-    Writes every merged row once, partitioned by ``row_status``
-    (``quarantined`` with its reasons, ``passed`` unchanged), in one pass.
+    Writes the failing rows, whole and with their reasons, as the quarantine
+    table. :func:`passing_rows` gives the others.
     """
     merged = PassengerChain(spark, data_dir).merged()
-    checked = validation_reasons(merged, P.KEY, P.NUMERIC_TYPES).withColumn(
-        "row_status", F.when(F.size("reasons") > 0, F.lit("quarantined"))
-                       .otherwise(F.lit("passed")))
-    path = write_fresh(checked, f"{run_folder(spark, 'outputs', data_dir)}/validated_passengers",
-                       partition_by=["row_status"])
-    # Partition pruning reads only the quarantine folder back.
-    return (spark.read.schema(checked.schema).parquet(path)
-                 .where(F.col("row_status") == "quarantined")
-                 .select(P.KEY, P.LOADED_AT, "reasons"))
+    failed = validation_reasons(merged, P.KEY, P.NUMERIC_TYPES).where(F.size("reasons") > 0)
+    path = write_fresh(failed, f"{run_folder(spark, 'outputs', data_dir)}/quarantined_passengers")
+    return spark.read.schema(failed.schema).parquet(path).select(P.KEY, P.LOADED_AT, "reasons")
 
 
 def repeated_passenger_keys(spark: SparkSession, data_dir: str) -> DataFrame:

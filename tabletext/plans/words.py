@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext import presets as P
+from tabletext.console import tell
 from tabletext.functions.text import TOKENIZERS, is_blank, row_text
 from tabletext.functions.values import fixed_decimals
 from tabletext.operators.arrival import late_rows
@@ -81,14 +82,13 @@ def _line_words(spark: SparkSession, data_dir: str, tokenizer: str,
 def table_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each ASCII word in the unlabelled manifest's cells.
 
-    Writes all counts ordered by count descending then word, and logs the
+    Writes all counts ordered by count descending then word, and prints the
     thirty most frequent.
     """
     counts = word_counts(_unlabelled_words(spark, data_dir))
     written = write_output(spark, data_dir, "table_word_count", counts,
                            sort_by=[F.desc("count"), F.asc("word")])
-    for row in top_k(written, P.TOP_WORDS).collect():
-        log.info("%d %s %d", row["rank"], row["word"], row["count"])
+    tell("Most frequent words", {row["word"]: row["count"] for row in top_k(written, P.TOP_WORDS).collect()})
     return written
 
 

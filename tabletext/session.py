@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here is written for: adaptive execution (runtime
@@ -54,18 +52,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder that stage tables, outputs and stream progress go to.
 
     It is the cluster's ``spark.checkpoint.dir`` so that every executor and a
-    restarted driver see the same files. Only a local-mode session without
-    that setting gets a fresh temporary folder (and it is registered as the
-    checkpoint folder); a cluster session without it is an error, because a
-    machine-local folder would not survive the loss of that machine.
+    restarted driver see the same files. A session without it is an error:
+    a folder chosen here could be one machine's own and be lost with it.
     """
     configured = _configured_checkpoint_dir(spark)
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabletext-work-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not configured:
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    return configured.rstrip("/")
 
 
 def frozen(df: DataFrame) -> DataFrame:

@@ -56,10 +56,8 @@ def passenger_stream(spark: SparkSession, data_dir: str, tables: list[str],
 
 
 MANIFEST_SCHEMA = SCHEMAS["passengers_labelled"]
-# Key-hash buckets of the received rows and labels of the merge stream, and
-# the files each batch's copy is range-partitioned into by bucket.
+# Key-hash buckets of the received rows and labels of the merge stream.
 KEY_BUCKETS = 256
-HISTORY_FILES = 16
 
 
 def key_bucket(key: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
@@ -69,8 +67,9 @@ def key_bucket(key: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
 
 def _clustered(rows: DataFrame) -> DataFrame:
     """Rows range-partitioned and sorted by key bucket, so every file and
-    row group covers a narrow bucket range."""
-    return rows.repartitionByRange(HISTORY_FILES, "_bucket").sortWithinPartitions("_bucket")
+    row group covers a narrow bucket range. Adaptive execution sets the
+    number of files by the size of the rows."""
+    return rows.repartitionByRange("_bucket").sortWithinPartitions("_bucket")
 REPORT_SCHEMA = ("report string, group_value string, total_passengers bigint, "
                  "survived_count bigint, survival_rate_percent double, avg_age double, "
                  "avg_fare double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabletext.functions.text import ascii_tokens, unicode_words
 from tabletext.operators.words import explode_words, word_counts
-from tabletext.sources.tables import read_table_stream, spread_rows
+from tabletext.sources.tables import read_table_stream
 from tabletext.streaming.batches import (compact, read_batches, run_available, stream_folder,
                                          write_batch)
 
@@ -43,7 +43,6 @@ def stream_text_word_count(spark: SparkSession, data_dir: str,
     deltas = f"{folder}/deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_rows(batch, key="line_id")
         write_batch(word_counts(explode_words(batch, "line", "ascii")), deltas, batch_id)
 
     run_available(read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger),
@@ -70,7 +69,7 @@ def stream_file_length_stats(spark: SparkSession, data_dir: str,
     deltas = f"{folder}/deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_line = spread_rows(batch, key="line_id").select(
+        per_line = batch.select(
             "file_name", unicode_words(F.col("line")).alias("w"))
         lengths = F.transform("w", lambda x: F.length(x).cast("long"))
         partial = per_line.groupBy("file_name").agg(
@@ -110,8 +109,7 @@ def stream_hourly_word_counts(spark: SparkSession, data_dir: str,
     deltas = f"{folder}/deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = spread_rows(batch, key="line_id")
-        partial = lines.groupBy("file_name", hour_start("written_at").alias("window_start")).agg(
+        partial = batch.groupBy("file_name", hour_start("written_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.size(ascii_tokens(F.col("line")))).cast("long").alias("words"))
         write_batch(partial, deltas, batch_id)
