@@ -354,3 +354,28 @@ sized AS (
     ON f.Ticket = t.Ticket
 )
 SELECT TicketGroupSize, {_measures()} FROM sized GROUP BY TicketGroupSize"""
+
+_MEASURES = ["total_passengers", "survived_count", "survival_rate_percent", "avg_age", "avg_fare"]
+
+TITLE_NORMALISATION_REPORT_SQL = _with(*_TO_FEATURES) + f""",
+titled AS (
+  SELECT *, CASE Title WHEN 'Mlle' THEN 'Miss' WHEN 'Ms' THEN 'Miss' WHEN 'Mme' THEN 'Mrs' ELSE Title END
+    AS merged_title FROM features
+), own AS (SELECT Title, merged_title, {_measures()} FROM titled GROUP BY ALL),
+merged_titles AS (SELECT merged_title, {_measures()} FROM titled GROUP BY merged_title)
+SELECT o.*, {", ".join(f"m.{c} AS merged_{c}" for c in _MEASURES)}
+FROM own o JOIN merged_titles m ON o.merged_title IS NOT DISTINCT FROM m.merged_title"""
+
+_HALVES = ", ".join(
+    f"count(*) FILTER (WHERE {condition}) AS {half}_passengers, "
+    + _round2(f"(100.0 * count(*) FILTER (WHERE {condition}) / nullif((SELECT count(*) FROM halves WHERE {condition}), 0))")
+    + f" AS {half}_share_percent, " + _round2(f"(avg(Survived) FILTER (WHERE {condition}) * 100)")
+    + f" AS {half}_survival_rate_percent"
+    for half, condition in (("labelled", "labelled"), ("unlabelled", "NOT labelled")))
+MANIFEST_COMPARISON_REPORT_SQL = _with(*_TO_FEATURES) + """,
+halves AS (
+  SELECT *, EXISTS (SELECT 1 FROM passengers_labelled l WHERE l.PassengerId IS NOT DISTINCT FROM f.PassengerId)
+    AS labelled FROM features f
+)""" + " UNION ALL".join(
+    f" SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS group_value, {_HALVES} FROM halves GROUP BY {c}"
+    for c in ["Sex", "Pclass", "Embarked", "AgeGroup", "FamilySize", "Title"])

@@ -124,3 +124,13 @@ GROUP BY line HAVING count(*) >= 2"""
 WORD_LENGTH_HISTOGRAM_BY_FILE_SQL = f"""WITH {TEXT_UNICODE_CTE}
 SELECT file_name, CAST(length(word) AS INTEGER) AS word_length, count(*) AS occurrences,
        count(DISTINCT word) AS distinct_words FROM w GROUP BY 1, 2"""
+
+TEXT_FILE_KEYWORDS_SQL = f"""WITH {TEXT_UNICODE_CTE},
+c AS (SELECT file_name, word, count(*) AS count FROM w GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS files_with_word FROM c GROUP BY word),
+n AS (SELECT count(DISTINCT file_name) AS files FROM text_lines),
+s AS (SELECT file_name, word, count, files_with_word, round(count * ln(files / files_with_word), 6) AS score
+      FROM c JOIN d USING (word), n WHERE files_with_word < files),
+r AS (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER)
+             AS rank, word, count, files_with_word, score FROM s)
+SELECT * FROM r WHERE rank <= 10"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabletext import presets as P
@@ -187,6 +187,22 @@ def text_top_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_per_group(counts, ["file_name"], P.TOP_WORDS_PER_FILE)
 
 
+def text_file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each file apart from the others.
+
+    A word's score is its count in the file times the logarithm of how many
+    times more files there are than files with the word.
+    """
+    files = read_text_lines(spark, data_dir).agg(F.count_distinct("file_name")).first()[0]
+    counts = word_counts(_line_words(spark, data_dir, "unicode", keep=["file_name"]), by=["file_name"])
+    spread = counts.groupBy("word").agg(F.count("*").alias("files_with_word")).where(F.col("files_with_word") < files)
+    score = F.round(F.col("count") * F.ln(F.lit(files) / F.col("files_with_word")), 6)
+    order = Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word"))
+    return (counts.join(spread, "word").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= P.TOP_WORDS_PER_FILE)
+            .select("file_name", "rank", "word", "count", "files_with_word", "score"))
+
+
 def text_line_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, empty and blank lines, characters, time range."""
     line = F.col("line")

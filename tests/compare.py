@@ -8,7 +8,8 @@ import math
 import duckdb
 import pandas as pd
 
-PROJECT_TABLES = ["passengers_labelled", "passengers_unlabelled", "outcome_labels", "text_lines"]
+PROJECT_TABLES = ["passengers_labelled", "passengers_unlabelled", "outcome_labels", "text_lines",
+                  "documents", "pages"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:

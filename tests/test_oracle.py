@@ -44,6 +44,9 @@ CASES = [
     (PP.fare_group_by_pclass, PS.FARE_GROUP_BY_PCLASS_SQL),
     (PP.preview_passengers, PS.PREVIEW_PASSENGERS_SQL),
     (PP.survival_by_ticket_group_size, PS.SURVIVAL_BY_TICKET_GROUP_SIZE_SQL),
+    (PP.title_normalisation_report, PS.TITLE_NORMALISATION_REPORT_SQL),
+    (PP.manifest_comparison_report, PS.MANIFEST_COMPARISON_REPORT_SQL),
+    (PW.text_file_keywords, WS.TEXT_FILE_KEYWORDS_SQL),
     (PW.text_repeated_lines, WS.TEXT_REPEATED_LINES_SQL),
     (PW.word_length_histogram_by_file, WS.WORD_LENGTH_HISTOGRAM_BY_FILE_SQL),
     (PW.name_word_count, PS.NAME_WORD_COUNT_SQL),
