@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.boosting import BoostedTrees, fit_trees
-from tabletext.llm.stored import with_package
+from tabletext.llm.stored import sampled, with_package
 from tabletext.sources.tables import table_path
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -159,7 +159,7 @@ class SpanModel:
 
 
 def fit_span_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> SpanModel | None:
-    """Learn from the ``most`` texts whose hashed ids are smallest; null if they hold nothing to learn from.
+    """Learn from about ``most`` texts; null if they hold nothing to learn from.
 
     Half of the candidates grow the trees. On the other half each kind gets the
     lowest score from which on at least ``PRECISION`` of its candidates are right.
@@ -171,8 +171,7 @@ def fit_span_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> SpanModel
                 [pa.array([r[0] for r in rows], pa.bool_()),
                  pa.array([list(map(float, r[1])) for r in rows], pa.list_(pa.float64()))], ["yes", "features"])
 
-    sample = (with_package(docs).where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("place"))
-              .orderBy("place").limit(most).select("text"))
+    sample = sampled(with_package(docs).where("text IS NOT NULL"), most).select("text")
     found = sample.mapInArrow(label, "yes boolean, features array<double>").toArrow()
     yes = np.array(found.column("yes").to_pylist(), float)
     if len(yes) < 20 or yes.min() == yes.max():

@@ -26,6 +26,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled(docs: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of ``docs`` (all, if there are fewer), picked by their hashed
+    ``doc_id``: the same rows on every run, wherever they lie."""
+    share = most / max(docs.count(), 1)
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else docs
+
+
 def with_package(df: DataFrame) -> DataFrame:
     """``df``, whose Python tasks find this package even where it is not installed
     but lies under the same path as here. (Elsewhere, submit it as a Python file.)"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.shingles import byte_codes, slices, word_hashes
-from tabletext.llm.stored import with_package
+from tabletext.llm.stored import sampled, stored, with_package
 from tabletext.sources.tables import table_path
 
 # Neutral names for groups of people, by the sense in which they may replace each other.
@@ -24,7 +24,8 @@ IDENTITY_TERMS = [
     ["immigrants", "refugees", "natives", "foreigners"],
     ["old", "young", "disabled", "blind", "deaf"],
 ]
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
+MIN_TEXTS = 3
 FAIRNESS = 10.0
 
 # Words are runs of letters: everything in ASCII but letters separates.
@@ -91,20 +92,20 @@ def fit_words(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, fairness:
     The loss is the mean log loss, plus ``sparsity`` for each unit of weight,
     plus ``fairness`` times the squared change in a text's logit when one of
     its identity terms is replaced by another of the same kind. Words in fewer
-    than three texts get no weight.
+    than ``MIN_TEXTS`` texts get no weight.
     """
     share = min(max(toxic.mean(), 1e-3), 1 - 1e-3) if len(toxic) else 1e-3
     bias = float(np.log(share / (1 - share)))
     vocabulary, word, counts = np.unique(words, return_inverse=True, return_counts=True)
     used, other = _swaps(words)
-    keep = (counts >= 3) | np.isin(vocabulary, np.append(used, other))
+    keep = (counts >= MIN_TEXTS) | np.isin(vocabulary, np.append(used, other))
     # A term that only ever replaces another has to carry a weight as well.
     new = np.setdiff1d(other, vocabulary[keep])
     kept = np.sort(np.append(vocabulary[keep], new))
     if len(toxic) == 0 or toxic.min() == toxic.max() or len(kept) == 0:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias)
     inside = keep[word]
-    feature, owner = np.searchsorted(kept, words[inside]), owner[inside]
+    feature, owner = np.searchsorted(kept, words[inside]).astype(np.int32), owner[inside].astype(np.int32)
     a, b = np.searchsorted(kept, used), np.searchsorted(kept, other)
     weights, speed, n = np.zeros(len(kept)), np.full(len(kept), 1e-8), len(toxic)
     bad = np.bincount(feature, toxic[owner], len(kept)) + 0.5
@@ -129,13 +130,16 @@ def fit_words(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, fairness:
 
 
 def fit_toxicity(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit to ``labelled`` (``doc_id``, ``text``, ``toxic``), from the ``most`` rows whose
-    hashed ids are smallest. Rows without a label are left out."""
-    rows = (with_package(labelled).where("toxic IS NOT NULL")
-            .select("text", F.col("toxic").cast("double").alias("toxic"), F.xxhash64("doc_id").alias("place"))
-            .orderBy("place").limit(most))
+    """Fit to about ``most`` rows of ``labelled`` (``doc_id``, ``text``, ``toxic``).
 
-    def shorten(batches):
+    Rows without a label are left out. Words in fewer than ``MIN_TEXTS`` of the
+    texts never reach the driver; identity terms always do.
+    """
+    rows = sampled(with_package(labelled).where("toxic IS NOT NULL"), most)
+    terms = pa.array([term for terms in IDENTITY_TERMS for term in terms])
+    terms = np.unique(_distinct_words(terms)[0]).view(np.int64).tolist()
+
+    def split(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 words, owner = _distinct_words(part.column("text"))
@@ -144,10 +148,16 @@ def fit_toxicity(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Toxicit
                     [part.column("toxic"), pa.ListArray.from_arrays(pa.array(at), pa.array(words.view(np.int64)))],
                     ["toxic", "words"])
 
-    found = rows.mapInArrow(shorten, "toxic double, words array<long>").toArrow()
-    lists = found.column("words").combine_chunks()
-    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    return fit_words(lists.flatten().to_numpy().view(np.uint64), owner, found.column("toxic").to_numpy())
+    texts = stored(rows.select(F.col("toxic").cast("double").alias("toxic"), "text")
+                   .mapInArrow(split, "toxic double, words array<long>")
+                   .withColumn("row", F.monotonically_increasing_id()), "labelled_words")
+    pairs = texts.select("row", F.explode("words").alias("word"))
+    common = pairs.groupBy("word").count().where((F.col("count") >= MIN_TEXTS) | F.col("word").isin(terms))
+    labels = texts.select("row", "toxic").toArrow()
+    found = pairs.join(common.select("word"), "word").toArrow()
+    order = np.argsort(ids := labels.column("row").to_numpy())
+    owner = np.searchsorted(ids[order], found.column("row").to_numpy())
+    return fit_words(found.column("word").to_numpy().view(np.uint64), owner, labels.column("toxic").to_numpy()[order])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
