@@ -18,7 +18,9 @@ from tabletext.sources.tables import table_path
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
+WORDS_AT_ONCE = 20_000
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 class WordTokenizer:
@@ -74,7 +76,10 @@ class WordTokenizer:
             raw, at = text_bytes(texts)
             words, place = np.unique(hashes[new], return_index=True)
             begins = word_starts(raw, at)[0][np.flatnonzero(new)[place]]
-            self._learn(words, raw, begins, word_ends(raw, at, begins) - begins)
+            sizes = word_ends(raw, at, begins) - begins
+            for k in range(0, len(words), WORDS_AT_ONCE):  # the tokenizer's own records are large
+                part = slice(k, k + WORDS_AT_ONCE)
+                self._learn(words[part], raw, begins[part], sizes[part])
             known, _ = self._find(hashes)
         sizes = self.sizes[known]
         ends = np.cumsum(sizes)
@@ -115,7 +120,7 @@ def pack_by_powers(docs: DataFrame, tokenizer_path: str, most: int = SEQUENCE_TO
     def pieces(batches):
         tokenize = _tokenizer(tokenizer_path)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES_AT_ONCE):
                 ids, at = tokenize(part.column("text"))
                 rows, starts, lengths, values, totals = [], [], [], [], []
                 for i in range(part.num_rows):
