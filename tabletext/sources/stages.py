@@ -19,9 +19,11 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabletext import __version__
 from tabletext.session import work_root
+from tabletext.sources.literals import literal_rows
 
 log = logging.getLogger("tabletext")
 
@@ -71,20 +73,24 @@ def latest_complete(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def input_signature(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """(file, length, modification time) of every file under ``paths``.
-
-    Listing reads file-system metadata only, as Spark's own file index does.
-    """
-    files = []
-    for path in paths:
-        fs, hpath = _hadoop_path(spark, path)
-        listing = fs.listFiles(hpath, True)
-        while listing.hasNext():
-            status = listing.next()
-            files.append((status.getPath().toString(), int(status.getLen()),
-                          int(status.getModificationTime())))
-    return sorted(files)
+def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of every file under those
+    of ``paths`` that exist. No file is opened: the columns come from the listing."""
+    found = [p for p in paths if path_exists(spark, p)]
+    if not found:
+        return literal_rows(spark, [], "path string, length bigint, modificationTime timestamp")
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found)
+            .select("path", "length", "modificationTime")
+            .coalesce(spark.sparkContext.defaultParallelism))
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> list[int]:
+    """Number, total length and combined hash (names, lengths and modification
+    times) of all files under ``paths``, reduced by one Spark job."""
+    row = file_listing(spark, paths).agg(
+        F.count("*"), F.sum("length"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return list(row)
 
 
 def fingerprint(*parts) -> str:

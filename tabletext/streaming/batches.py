@@ -1,36 +1,59 @@
-"""Exactly-once micro-batch plumbing for Structured Streaming jobs.
+"""Exactly-once micro-batches and the tables that they keep current.
 
 Every job here runs a file-source stream through ``foreachBatch``. The
 source's offsets live in the checkpoint folder, so a stopped and restarted
-query neither skips nor re-reads files. A batch writes its output, tagged
-with its batch id, into a fresh folder under ``batch_id=<n>``. If a batch is
-run again after a failure (same id, same files, as the offset log
-guarantees), the new copy is written next to the old one and readers take
-only the newest complete copy of each batch, so nothing is counted twice
-and nothing an earlier run wrote is removed.
+query neither skips nor re-reads files, and a batch that failed runs again
+with the same id and the same files.
+
+Two kinds of tables take a batch's output. Appended rows go to a fresh folder
+under ``batch_id=<n>``, of which readers take the newest complete copy. A
+:class:`KeyedTable` holds current rows per key: a batch rewrites only the key
+buckets it touches, starting from the state before that batch. Running a batch
+again therefore counts nothing twice, and nothing an earlier run wrote is
+removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tabletext.sources.literals import literal_rows
-from tabletext.sources.stages import child_folders, latest_complete, run_folder, write_fresh
+from tabletext.sources.stages import (child_folders, file_listing, fresh_folder, latest_complete,
+                                      run_folder, write_fresh)
+
+_BATCH = "batch_id="
+_BUCKET = "key_bucket"
+# Version of the layout of stream progress and tables. Progress kept under
+# another layout is not resumed, so a change of layout starts streams afresh.
+LAYOUT_VERSION = 3
 
-BATCH_COLUMN = "batch_id"
-_PREFIX = f"{BATCH_COLUMN}="
-_SNAPSHOT = "snapshot_upto="
-# Version of the layout of stream progress and batch folders. Progress kept
-# under another layout is not resumed (its batches would not be read back),
-# so a change of layout starts every stream afresh in a new folder.
-LAYOUT_VERSION = 2
 
+def stream_folder(spark: SparkSession, data_dir: str, job: str, inputs: list[str]) -> str:
+    """Folder of ``job``'s progress and tables for ``data_dir``.
 
-def stream_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Folder of ``job``'s progress and batch tables for ``data_dir``."""
-    return f"{run_folder(spark, f'streams-v{LAYOUT_VERSION}', data_dir)}/{job}"
+    A stream reads each file once, so a file that was rewritten under its old
+    name would never be seen again. The files under ``inputs`` are therefore
+    noted before each run; if a noted one has changed since, the job starts
+    over in a new folder.
+    """
+    base = f"{run_folder(spark, f'streams-v{LAYOUT_VERSION}', data_dir)}/{job}"
+    now = file_listing(spark, inputs)
+    for run in reversed(child_folders(spark, base)):
+        noted = latest_complete(spark, f"{base}/{run}/inputs")
+        if noted is None:
+            continue
+        before = spark.read.parquet(noted).withColumnsRenamed(
+            {"length": "old_length", "modificationTime": "old_time"})
+        changed = now.join(before, "path").where("length != old_length OR modificationTime != old_time")
+        folder = f"{base}/{run}" if changed.isEmpty() else fresh_folder(base)
+        break
+    else:
+        folder = fresh_folder(base)
+    write_fresh(now, f"{folder}/inputs")
+    return folder
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:
@@ -47,71 +70,81 @@ def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``df`` as a new copy of batch ``batch_id`` of ``table``."""
-    tagged = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-    write_fresh(tagged, f"{table}/{_PREFIX}{int(batch_id)}")
+def _newest_batch(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Newest complete copy of the last batch of ``table`` (with id < ``before``)."""
+    ids = [int(name[len(_BATCH):]) for name in child_folders(spark, table) if name.startswith(_BATCH)]
+    for batch in sorted(ids, reverse=True):
+        if before is None or batch < before:
+            copy = latest_complete(spark, f"{table}/{_BATCH}{batch}")
+            if copy is not None:
+                return copy
+    return None
 
 
-def _complete_batches(spark: SparkSession, table: str, prefix: str,
-                      after: int = -1) -> dict[int, str]:
-    """Newest complete copy of each ``<prefix><n>`` folder of ``table`` with
-    ``n > after``, by ``n``. Folders at or below ``after`` are not opened."""
-    found = {}
-    for name in child_folders(spark, table):
-        if not name.startswith(prefix) or int(name[len(prefix):]) <= after:
-            continue
-        copy = latest_complete(spark, f"{table}/{name}")
-        if copy is not None:
-            found[int(name[len(prefix):])] = copy
-    return found
-
-
-def batch_paths(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
-    """Folders holding every batch of ``table`` with id < ``before``: the
-    newest usable snapshot plus the newest complete copy of each later batch."""
-    snapshots = {n: p for n, p in _complete_batches(spark, table, _SNAPSHOT).items()
-                 if before is None or n < before}
-    upto = max(snapshots, default=-1)
-    paths = [snapshots[upto]] if snapshots else []
-    for batch, copy in sorted(_complete_batches(spark, table, _PREFIX, after=upto).items()):
-        if before is None or batch < before:
-            paths.append(copy)
-    return paths
-
-
-def read_batches(spark: SparkSession, table: str, schema: StructType | str,
-                 before: int | None = None) -> DataFrame:
-    """All batches of ``table`` (or those with id < ``before``), with the
-    ``batch_id`` column; an empty table when nothing was written yet."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    paths = batch_paths(spark, table, before)
-    if not paths:
-        return literal_rows(spark, [], full)
-    return spark.read.schema(full).parquet(*paths)
-
-
-def compact(spark: SparkSession, table: str, schema: StructType | str,
-            combine=None, min_batches: int = 32) -> bool:
-    """Fold the batches after the newest snapshot into a new snapshot.
-
-    Runs only when at least ``min_batches`` batches are waiting, so the cost
-    of rereading them is shared by many batches. ``combine`` reduces the
-    rows first (summing additive deltas, keeping the newest version per
-    key); without it the snapshot is a plain copy. Batch folders are left in
-    place: readers simply start from the newest complete snapshot. Returns
-    whether a snapshot was written.
+def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``df`` as the rows that batch ``batch_id`` adds to ``table``."""
+    write_fresh(df, f"{table}/{_BATCH}{int(batch_id)}")
+
+
+def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all batches of ``table``; none when nothing was written yet."""
+    copies = [latest_complete(spark, f"{table}/{name}") for name in child_folders(spark, table)
+              if name.startswith(_BATCH)]
+    copies = [c for c in copies if c is not None]
+    return spark.read.schema(schema).parquet(*copies) if copies else literal_rows(spark, [], schema)
+
+
+class KeyedTable:
+    """Current rows per key, kept in ``buckets`` key-hash buckets.
+
+    Each batch writes the new content of the buckets it touches to a fresh
+    folder, then a small index that names the current folder of every bucket.
+    The index is what makes a batch's result visible. More buckets rewrite
+    less for a small batch and make more files for a large one; how many tasks
+    write follows the size of the rows, not the number of buckets.
     """
-    snapshots = _complete_batches(spark, table, _SNAPSHOT)
-    upto = max(snapshots, default=-1)
-    waiting = list(_complete_batches(spark, table, _PREFIX, after=upto))
-    if len(waiting) < min_batches:
-        return False
-    last = max(waiting)
-    rows = read_batches(spark, table, schema, before=last + 1).drop(BATCH_COLUMN)
-    folded = combine(rows) if combine is not None else rows
-    write_fresh(folded.withColumn(BATCH_COLUMN, F.lit(last).cast("long")),
-                f"{table}/{_SNAPSHOT}{last}")
-    return True
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = 32):
+        self.spark, self.path, self.schema, self.keys, self.buckets = spark, path, schema, keys, buckets
+
+    def _folders(self, before: int | None = None) -> dict[int, str]:
+        index = _newest_batch(self.spark, f"{self.path}/index", before)
+        if index is None:
+            return {}
+        # One row per bucket reaches the driver.
+        return {row[_BUCKET]: row["folder"] for row in self.spark.read.parquet(index).collect()}
+
+    def read(self, only: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """The current rows (of the buckets ``only``), or those before batch ``before``."""
+        folders = [f for b, f in sorted(self._folders(before).items()) if only is None or b in only]
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        return rows.withColumn(_BUCKET, bucket)
+
+    def replace(self, rows: DataFrame, touched: list[int], batch_id: int) -> None:
+        """Make ``rows`` the whole content of the buckets ``touched``."""
+        # Rebalancing joins small and splits large write tasks, hot buckets included.
+        spread = self._bucketed(rows).hint("rebalance", F.col(_BUCKET))
+        folder = write_fresh(spread, f"{self.path}/data", partition_by=[_BUCKET])
+        written = {int(name.split("=")[1]): f"{folder}/{name}" for name in child_folders(self.spark, folder)
+                   if name.startswith(f"{_BUCKET}=")}
+        kept = {b: f for b, f in self._folders(before=batch_id).items() if b not in touched}
+        index = literal_rows(self.spark, sorted((kept | written).items()), f"{_BUCKET} int, folder string")
+        write_fresh(index.coalesce(1), f"{self.path}/index/{_BATCH}{int(batch_id)}")
+
+    def update(self, changes: DataFrame, batch_id: int,
+               combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[int]:
+        """Add ``changes`` to the rows before batch ``batch_id`` and reduce both with
+        ``combine``, which must keep rows of different keys apart. Returns the
+        buckets that ``changes`` touches."""
+        folder = write_fresh(self._bucketed(changes), f"{self.path}/changes")
+        changes = self.spark.read.parquet(folder)
+        touched = [row[0] for row in changes.select(_BUCKET).distinct().collect()]
+        if touched:
+            before = self.read(only=touched, before=batch_id)
+            self.replace(combine(before.unionByName(changes.drop(_BUCKET))), touched, batch_id)
+        return touched

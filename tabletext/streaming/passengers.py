@@ -2,7 +2,7 @@
 
 The three passenger tables are read as one union stream with a ``kind``
 tag, so one checkpoint tracks all of them and a label may arrive before or
-after its manifest row. Batches write idempotently by batch id (see
+after its manifest row. A batch that runs again changes nothing (see
 :mod:`tabletext.streaming.batches`).
 """
 
@@ -21,9 +21,9 @@ from tabletext.plans.passengers import (add_features, clean_manifest, fit_manife
                                         type_manifest)
 from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import latest_complete, read_latest, sorted_output, write_fresh
-from tabletext.sources.tables import SCHEMAS, read_table_stream
-from tabletext.streaming.batches import (compact, read_batches, run_available, stream_folder,
-                                         write_batch)
+from tabletext.sources.tables import SCHEMAS, read_table_stream, table_path
+from tabletext.streaming.batches import (KeyedTable, append_batch, read_appended, run_available,
+                                         stream_folder)
 
 log = logging.getLogger("tabletext")
 
@@ -32,7 +32,7 @@ _KINDS = {"passengers_labelled": "labelled", "passengers_unlabelled": "unlabelle
 
 
 def _folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    return stream_folder(spark, data_dir, job)
+    return stream_folder(spark, data_dir, job, [table_path(data_dir, t) for t in _KINDS])
 
 
 def _tagged(df: DataFrame, table: str) -> DataFrame:
@@ -56,29 +56,14 @@ def passenger_stream(spark: SparkSession, data_dir: str, tables: list[str],
 
 
 MANIFEST_SCHEMA = SCHEMAS["passengers_labelled"]
-# Key-hash buckets of the received rows and labels of the merge stream.
-KEY_BUCKETS = 256
-
-
-def key_bucket(key: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
-    """Partition of a key: a stable hash, modulo ``buckets``."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Rows range-partitioned and sorted by key bucket, so every file and
-    row group covers a narrow bucket range. Adaptive execution sets the
-    number of files by the size of the rows."""
-    return rows.repartitionByRange("_bucket").sortWithinPartitions("_bucket")
 REPORT_SCHEMA = ("report string, group_value string, total_passengers bigint, "
                  "survived_count bigint, survival_rate_percent double, avg_age double, "
                  "avg_fare double")
 
 
-def _ddl(drop: tuple[str, ...] = ()) -> str:
-    """The manifest columns as a DDL column list, without ``drop``."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MANIFEST_SCHEMA.fields
-                     if f.name not in drop)
+def _ddl() -> str:
+    """The manifest columns as a DDL column list."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MANIFEST_SCHEMA.fields)
 
 
 def stream_validate_passengers(spark: SparkSession, data_dir: str,
@@ -88,20 +73,15 @@ def stream_validate_passengers(spark: SparkSession, data_dir: str,
     folder = _folder(spark, data_dir, "validate_passengers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = validation_reasons(batch.withColumnRenamed("kind", "source"), P.KEY,
-                                     P.NUMERIC_TYPES).persist()
-        write_batch(checked.where(F.size("reasons") > 0), f"{folder}/quarantine", batch_id)
-        write_batch(checked.where(F.size("reasons") == 0).drop("reasons"),
-                    f"{folder}/passed", batch_id)
-        checked.unpersist()
+        checked = validation_reasons(batch.withColumnRenamed("kind", "source"), P.KEY, P.NUMERIC_TYPES)
+        append_batch(checked.where(F.size("reasons") > 0), f"{folder}/quarantine", batch_id)
+        append_batch(checked.where(F.size("reasons") == 0).drop("reasons"), f"{folder}/passed", batch_id)
 
     stream = passenger_stream(spark, data_dir, ["passengers_labelled", "passengers_unlabelled"],
                               max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
     schema = "source string, " + _ddl() + ", reasons array<string>"
-    compact(spark, f"{folder}/quarantine", schema)
-    compact(spark, f"{folder}/passed", "source string, " + _ddl())
-    return read_batches(spark, f"{folder}/quarantine", schema).select(
+    return read_appended(spark, f"{folder}/quarantine", schema).select(
         "source", P.KEY, P.LOADED_AT, "reasons")
 
 
@@ -113,123 +93,75 @@ def upsert_passenger_master(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """One current raw row per passenger key from streamed manifests.
 
-    Each batch appends the newest version per key it saw; the master is the
-    newest version per key over all batches (greatest ``loaded_at``, ties
-    to the smallest other columns), so an old version arriving late never
-    replaces a newer one. Reducing each batch first keeps the change log to
-    at most one row per key and batch. After the run the master is written
-    as a new copy, sorted by key.
+    Each batch is reduced to its newest version per key and upserted into the
+    master table, where the greatest ``loaded_at`` wins (ties to the smallest
+    other columns), so an old version arriving late never replaces a newer one.
     """
     folder = _folder(spark, data_dir, "passenger_master")
-    columns = P.MANIFEST_COLUMNS + ["source"]
+    master = KeyedTable(spark, f"{folder}/master", _ddl() + ", source string", [P.KEY])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(F.col(P.KEY).isNotNull())
-                     .withColumnRenamed("kind", "source").select(*columns))
-        write_batch(_latest_version(rows), f"{folder}/changes", batch_id)
+        rows = (batch.where(F.col(P.KEY).isNotNull()).withColumnRenamed("kind", "source")
+                     .select(*P.MANIFEST_COLUMNS, "source"))
+        master.update(_latest_version(rows), batch_id, _latest_version)
 
     stream = passenger_stream(spark, data_dir, ["passengers_labelled", "passengers_unlabelled"],
                               max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
-    schema = _ddl() + ", source string"
-    compact(spark, f"{folder}/changes", schema, combine=_latest_version)
-    master = _latest_version(read_batches(spark, f"{folder}/changes", schema).drop("batch_id"))
-    # The resolved master is written as a new copy after every run; the
-    # newest complete copy is the current master table.
-    return spark.read.parquet(write_fresh(sorted_output(master, [P.KEY]), f"{folder}/master"))
+    return master.read()
+
+
+class _MergedTable:
+    """The merged manifest, and the received rows that it is made from.
+
+    Whether a row has a label depends on the rows of its own key alone, so a
+    batch merges again only the key buckets that it adds rows or labels to.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.received = KeyedTable(spark, f"{folder}/received", "kind string, " + _ddl(), [P.KEY])
+        self.merged = KeyedTable(spark, f"{folder}/merged", _ddl(), [P.KEY])
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self.received.update(batch, batch_id)
+        if not touched:
+            return
+        rows = self.received.read(only=touched, before=batch_id + 1)
+        labelled = rows.where(F.col("kind") == "labelled").drop("kind")
+        unlabelled = rows.where(F.col("kind") == "unlabelled").drop("kind", P.LABEL)
+        labels = rows.where(F.col("kind") == "label").select(P.KEY, P.LABEL)
+        self.merged.replace(merge_manifests(labelled, unlabelled, labels), touched, batch_id)
 
 
 def stream_merge_passengers(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The merged manifest maintained from streamed manifests and labels.
 
-    A batch appends its labelled rows and the newly matched (unlabelled
-    row, label) pairs: new rows against all labels so far, and earlier rows
-    against the new labels, which is exactly the set of pairs not emitted
-    before. Unlabelled rows still without a label are the anti-join of all
-    unlabelled rows with all labels, so they leave that set as soon as a
-    label arrives.
-
-    Received rows and labels carry a key-hash bucket (``KEY_BUCKETS`` of
-    them) and each batch's copy is range-partitioned and sorted by it, so
-    every file and row group covers a narrow bucket range. A batch rereads
-    the history with a filter on the buckets its own keys fall in, which
-    Parquet statistics turn into skipped files and row groups: one scan,
-    and a small batch does not read the whole history.
+    A label may come before or after its row; until it does, the row stands in
+    the merged table with a null label.
     """
     folder = _folder(spark, data_dir, "merge_passengers")
-    manifest = _ddl()
-    unlabelled_schema = _ddl(drop=(P.LABEL,)) + ", _bucket int"
-    label_schema = "PassengerId bigint, Survived string, _bucket int"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_bucket", key_bucket(F.col(P.KEY))).persist()
-        write_batch(batch.where(F.col("kind") == "labelled").drop("kind", "_bucket"),
-                    f"{folder}/labelled", batch_id)
-        new_rows = batch.where(F.col("kind") == "unlabelled").drop("kind", P.LABEL)
-        new_labels = batch.where(F.col("kind") == "label").select(P.KEY, P.LABEL, "_bucket")
-        for rows, table in ((new_rows, "unlabelled"), (new_labels, "labels")):
-            write_batch(_clustered(rows), f"{folder}/{table}", batch_id)
-        # At most KEY_BUCKETS small integers reach the driver.
-        touched = [r[0] for r in batch.where(F.col("kind") != "labelled")
-                   .select("_bucket").distinct().collect()]
-        in_touched = F.col("_bucket").isin(touched)
-        labels_so_far = (read_batches(spark, f"{folder}/labels", label_schema,
-                                      before=batch_id + 1).where(in_touched)
-                         .select(P.KEY, P.LABEL))
-        earlier_rows = (read_batches(spark, f"{folder}/unlabelled", unlabelled_schema,
-                                     before=batch_id).where(in_touched)
-                        .drop("batch_id", "_bucket"))
-        pairs = (new_rows.drop("_bucket").join(labels_so_far, P.KEY)
-                 .unionByName(earlier_rows.join(new_labels.drop("_bucket"), P.KEY))
-                 .select(*P.MANIFEST_COLUMNS))
-        write_batch(pairs, f"{folder}/pairs", batch_id)
-        batch.unpersist()
-
-    stream = passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger)
-    run_available(stream, f"{folder}/checkpoint", handle)
-    for table, schema in (("labelled", manifest), ("pairs", manifest)):
-        compact(spark, f"{folder}/{table}", schema)
-    for table, schema in (("unlabelled", unlabelled_schema), ("labels", label_schema)):
-        compact(spark, f"{folder}/{table}", schema, combine=_clustered)
-    labelled = read_batches(spark, f"{folder}/labelled", manifest).drop("batch_id")
-    pairs = read_batches(spark, f"{folder}/pairs", manifest).drop("batch_id")
-    rows = read_batches(spark, f"{folder}/unlabelled", unlabelled_schema).drop(
-        "batch_id", "_bucket")
-    labels = read_batches(spark, f"{folder}/labels", label_schema).select(P.KEY).distinct()
-    waiting = (rows.join(labels, P.KEY, "left_anti")
-                   .withColumn(P.LABEL, F.lit(None).cast("string"))
-                   .select(*P.MANIFEST_COLUMNS))
-    return labelled.unionByName(pairs).unionByName(waiting)
+    table = _MergedTable(spark, folder)
+    run_available(passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger),
+                  f"{folder}/checkpoint", table.add)
+    return table.merged.read()
 
 
 def stream_passenger_reports(spark: SparkSession, data_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The seven reports kept current while passenger rows stream in.
 
-    Each batch appends its raw rows, then recomputes merge, global fill
-    values, one row per key, features and reports over everything received
-    and rewrites the seven report tables. Fill values are global medians
-    and modes and a key's surviving row can change with any new version, so
-    the reports are recomputed rather than patched.
+    A batch merges the keys it touches into the merged table, then fits the
+    global fill values, cleans and reports over that table and rewrites the
+    seven report tables. Fill values are medians and modes of all rows, so any
+    new row can change every report.
     """
     folder = _folder(spark, data_dir, "passenger_reports")
-    manifest = _ddl()
-
-    def received():
-        rows = read_batches(spark, f"{folder}/raw", "kind string, " + manifest).drop("batch_id")
-        labelled = rows.where(F.col("kind") == "labelled").drop("kind")
-        unlabelled = rows.where(F.col("kind") == "unlabelled").drop("kind", P.LABEL)
-        labels = rows.where(F.col("kind") == "label").select(P.KEY, P.LABEL)
-        return labelled, unlabelled, labels
+    table = _MergedTable(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{folder}/raw", batch_id)
-        # The merged and feature tables are written once per batch, so the
-        # fill-value fit and the cleaning read a stage instead of each
-        # recomputing the merge join. Every batch writes new copies.
-        merged = spark.read.parquet(write_fresh(merge_manifests(*received()), f"{folder}/merged"))
-        typed = type_manifest(merged)
+        table.add(batch, batch_id)
+        typed = type_manifest(table.merged.read(before=batch_id + 1))
         features = add_features(clean_manifest(typed, fit_manifest_fills(typed)))
         features = spark.read.parquet(write_fresh(features, f"{folder}/features"))
         reports = spark.read.parquet(write_fresh(passenger_report_table(features),
@@ -241,7 +173,6 @@ def stream_passenger_reports(spark: SparkSession, data_dir: str,
 
     stream = passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger)
     run_available(stream, f"{folder}/checkpoint", handle)
-    compact(spark, f"{folder}/raw", "kind string, " + manifest)
     if latest_complete(spark, f"{folder}/reports") is None:
         # Nothing has arrived yet: the reports of no passengers are empty.
         return literal_rows(spark, [], REPORT_SCHEMA)

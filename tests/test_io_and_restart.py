@@ -7,6 +7,9 @@ import glob
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tabletext.plans import passengers as PP
@@ -14,6 +17,7 @@ from tabletext.plans import words as PW
 from tabletext.sources.csv import read_csv, write_csv
 from tabletext.sources.tables import TEXT_LINES, read_table
 from tabletext.streaming import text as ST
+from tabletext.streaming.batches import KeyedTable
 
 from .compare import diff, frame_rows, normalise, spark_rows
 
@@ -125,21 +129,48 @@ def test_row_counts_observed_in_one_run_match_sql(spark, sf_small):
     assert problem is None, problem
 
 
-def test_compacted_deltas_give_the_same_counts(spark, sf_small):
-    from tabletext.streaming.batches import batch_paths, compact, stream_folder
-    data_dir = _fresh("stream-compact")
-    _split_lines(spark, sf_small, data_dir, 4, F.col("line_id") % 3 != 0)
-    ST.stream_text_word_count(spark, data_dir, max_files_per_trigger=1).collect()
-    deltas = f"{stream_folder(spark, data_dir, 'text_word_count')}/deltas"
-    assert len(batch_paths(spark, deltas)) == 4
-    assert compact(spark, deltas, "word string, count long", combine=ST._sum_counts,
-                   min_batches=2)
-    assert len(batch_paths(spark, deltas)) == 1
-    assert not compact(spark, deltas, "word string, count long", min_batches=2)
-    # More files arrive; the reader takes the snapshot plus the new batches.
-    _split_lines(spark, sf_small, data_dir, 2, F.col("line_id") % 3 == 0)
+def test_batch_stopped_after_its_write_is_not_counted_twice(spark, sf_small, monkeypatch):
+    data_dir = _fresh("stream-stopped")
+    _split_lines(spark, sf_small, data_dir, 3, F.lit(True))
+    update = KeyedTable.update
+
+    def stop_after_second(self, changes, batch_id, combine):
+        touched = update(self, changes, batch_id, combine)
+        if batch_id == 1:
+            raise RuntimeError("stopped before the batch was committed")
+        return touched
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "update", stop_after_second)
+        with pytest.raises(Exception, match="stopped before"):
+            ST.stream_text_word_count(spark, data_dir, max_files_per_trigger=1)
     again = ST.stream_text_word_count(spark, data_dir, max_files_per_trigger=1)
-    assert len(batch_paths(spark, deltas)) == 3
-    batch = PW.word_counts(PW.explode_words(read_table(spark, sf_small, "text_lines"), "line",
-                                            "ascii"))
-    assert normalise(spark_rows(again)) == normalise(spark_rows(batch))
+    assert normalise(spark_rows(again)) == normalise(spark_rows(PW.text_word_count_ascii(spark, sf_small)))
+
+
+def test_stream_starts_over_when_a_file_it_read_is_rewritten(spark):
+    # Made-up lines; the second write replaces the first under the same file name.
+    data_dir = _fresh("stream-rewritten")
+    for lines in (["one two"], ["two three", "three four"]):
+        table = pa.table({"line_id": range(len(lines)), "line": lines})
+        pq.write_table(table, os.path.join(data_dir, "text_lines.parquet"))
+        counts = dict(map(tuple, ST.stream_text_word_count(spark, data_dir).collect()))
+    assert counts == {"two": 1, "three": 2, "four": 1}
+
+
+def test_small_batch_leaves_other_buckets_alone(spark):
+    table = KeyedTable(spark, _fresh("keyed"), "k long, n long", ["k"])
+
+    def add(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table.update(spark.range(500).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("n")), 0, add)
+    before = {name.rsplit("/", 1)[0] for name in table.read().inputFiles()}
+    one = spark.createDataFrame([(7, 5), (None, 2)], "k long, n long")
+    touched = table.update(one, 1, add)
+    after = {name.rsplit("/", 1)[0] for name in table.read().inputFiles()}
+    assert len(after - before) == len(touched) <= 2 and len(before & after) == len(before) - len(touched)
+    assert {r.k: r.n for r in table.read().where("k IS NULL OR k IN (7, 8)").collect()} == {7: 6, 8: 1, None: 2}
+    # Running the same batch again starts from the state before it.
+    table.update(one, 1, add)
+    assert table.read().agg(F.sum("n")).first()[0] == 507
