@@ -1,5 +1,5 @@
-"""File-to-file jobs: word statistics of a CSV table or a plain-text file,
-and report sets written as one CSV folder per report.
+"""File-to-file jobs: the passenger chain from CSV files to CSV reports, and
+word statistics of a CSV table or of plain-text files.
 
 These take paths, read with the CSV or text reader, run the same operators
 as the table jobs and write with the matching sink.
@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletext import presets as P
 from tabletext.console import tell
 from tabletext.functions.text import row_text
 from tabletext.operators.frequency import top_k
 from tabletext.operators.quantiles import approx_quantile
 from tabletext.operators.words import explode_words, occurrence_moments, word_counts
+from tabletext.plans.passengers import PASSENGER_TABLES, PassengerChain, run_chain
 from tabletext.plans.words import word_stats_report_text
 from tabletext.sources.csv import read_csv, write_csv
 from tabletext.sources.literals import literal_rows
+from tabletext.sources.tables import SCHEMAS, table_path
 from tabletext.sources.text import read_text, write_text
 
 TABLE_STATISTICS = ("count", "mean", "median", "standard_deviation")
@@ -85,6 +88,35 @@ def text_file_word_stats(spark: SparkSession, input_path: str, output_path: str,
     return result
 
 
+def passenger_csv_reports(spark: SparkSession, labelled_path: str, unlabelled_path: str,
+                          labels_path: str, output_path: str, multi_line: bool = False) -> DataFrame:
+    """The passenger chain from CSV files (or folders of them) to report files.
+
+    Writes each report as CSV to ``<output_path>/<report name>``, the typed
+    input tables to ``tables`` and every stage to ``stages`` beside them, and
+    returns the long report table. Columns are matched by header name; one that
+    is missing (such as ``loaded_at``) is null, as is a key that is no whole
+    number. Turn ``multi_line`` on for values with quoted newlines; each file is
+    then read by one task. An existing ``output_path/tables`` is an error.
+    """
+    output_path = output_path.rstrip("/")
+    for name, path in zip(PASSENGER_TABLES, (labelled_path, unlabelled_path, labels_path)):
+        rows = read_csv(spark, path, multi_line=multi_line)
+        columns = [(F.col(f.name) if f.name in rows.columns else F.lit(None).cast("string"))
+                   .try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
+        rows.select(*columns).write.mode("errorifexists").parquet(table_path(f"{output_path}/tables", name))
+    chain = PassengerChain(spark, f"{output_path}/tables", folder=f"{output_path}/stages")
+    reports = run_chain(chain)
+    write_chain_reports(chain, output_path)
+    return reports
+
+
+def write_chain_reports(chain: PassengerChain, base: str) -> None:
+    """Write the chain's seven reports as a report set, ordered by group."""
+    reports = {name: chain.spark.read.parquet(chain.report_table_path(name)) for name in P.REPORT_NAMES}
+    write_report_set(reports, base, sort_by={name: [P.REPORT_GROUPS[name]] for name in reports})
+
+
 def write_report_set(reports: dict[str, DataFrame], base: str,
                      sort_by: dict[str, list[str]] | None = None) -> None:
     """Write each named report to ``base/<name>`` as one CSV file."""

@@ -242,6 +242,15 @@ class PassengerChain:
         return self.store.path(f"report_tables/{name}")
 
 
+def run_chain(chain: PassengerChain) -> DataFrame:
+    """Complete every stage of ``chain``, print its fill values and row counts,
+    and return the long report table."""
+    chain.charts()
+    tell("Fill values", chain.fill_values)
+    tell("Rows", {row["stage"]: row["row_count"] for row in chain.row_counts().collect()})
+    return chain.reports()
+
+
 # --- outputs of single queries ---------------------------------------------
 
 def write_output(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
@@ -304,11 +313,7 @@ def passenger_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     per-stage row counts; the fill values are a stage too. Prints the fill
     values and row counts, also when all stages were complete already.
     """
-    chain = PassengerChain(spark, data_dir)
-    chain.charts()
-    tell("Fill values", chain.fill_values)
-    tell("Rows", {row["stage"]: row["row_count"] for row in chain.row_counts().collect()})
-    return chain.reports()
+    return run_chain(PassengerChain(spark, data_dir))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

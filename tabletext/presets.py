@@ -50,6 +50,8 @@ OUTCOME_REPORTS = {
 FARE_REPORT = "fare_by_pclass"
 FARE_REPORT_GROUP = "Pclass"
 REPORT_NAMES = list(OUTCOME_REPORTS) + [FARE_REPORT]
+# Each report's group column.
+REPORT_GROUPS = {name: columns[0] for name, columns in OUTCOME_REPORTS.items()} | {FARE_REPORT: FARE_REPORT_GROUP}
 
 # Chart series: chart name -> (report, measure). The title report has no chart.
 CHARTS = {

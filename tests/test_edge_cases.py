@@ -286,17 +286,19 @@ def test_command_line_runs_a_job_and_writes_its_result(spark, sf_tiny, tmp_path)
     assert written.columns[0] == "Sex" and written.count() > 0
 
 
-def test_model_inputs_fold_rare_categories(spark):
-    from tabletext.plans.model import OTHER, frequent_categories, model_inputs
+def test_model_inputs_rate_every_value_and_unseen_ones(spark):
+    from tabletext.plans.model import CATEGORY_FEATURES, NUMERIC_FEATURES, PRIOR_ROWS, model_inputs, value_rates
     # Made-up passengers: one common title, rare ones and a missing one.
-    rows = [(i, 1, "male", "S", "Mr" if i < 6 else f"Rare{i}", "C", 30.0, 7.0, 0, 0, 1, 1)
-            for i in range(9)] + [(9, 0, "female", "Q", None, "U", 20.0, 9.0, 1, 0, 2, 0)]
-    df = spark.createDataFrame(rows, "PassengerId long, Survived int, Sex string, Embarked string, "
-                                     "Title string, Deck string, Age double, Fare double, "
-                                     "SibSp int, Parch int, FamilySize int, IsAlone int")
-    df = df.withColumn("Pclass", F.lit(3))
-    titles = frequent_categories(df, "Title", k=2)
-    assert titles == ["Mr", "Rare6"]
-    cats = {"Sex": ["male"], "Embarked": ["S"], "Title": titles, "Deck": ["C"]}
-    got = [r["Title"] for r in model_inputs(df, cats).orderBy("PassengerId").collect()]
-    assert got == ["Mr"] * 6 + ["Rare6", OTHER, OTHER, OTHER]
+    rows = [(i, int(i == 8), "Mr" if i < 6 else f"Rare{i}") for i in range(9)] + [(9, 0, None)]
+    df = spark.createDataFrame(rows, "PassengerId long, Survived int, Title string")
+    for name in set(NUMERIC_FEATURES + CATEGORY_FEATURES) - {"Title"}:
+        df = df.withColumn(name, F.lit(None).cast("string"))
+    seen = df.where("PassengerId != 7")
+    inputs = model_inputs(df, {"Title": value_rates(seen, "Title", 0.1)}, 0.1).orderBy("PassengerId").collect()
+
+    def rate(outcomes, count):
+        return pytest.approx((outcomes + 0.1 * PRIOR_ROWS) / (count + PRIOR_ROWS))
+
+    got = [r["Title_rate"] for r in inputs]
+    assert got == [rate(0, 6)] * 6 + [rate(0, 1), pytest.approx(0.1), rate(1, 1), rate(0, 1)]
+    assert inputs[0]["Age"] == -1.0
