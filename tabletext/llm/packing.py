@@ -71,16 +71,19 @@ class WordTokenizer:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         if len(self.words) > KNOWN_WORDS:
             self.forget()
-        known, new = self._find(hashes)
+        # Sorted lookups of distinct words are far cheaper than one for every word of the texts.
+        words, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        known, new = self._find(words)
         if new.any():
             raw, at = text_bytes(texts)
-            words, place = np.unique(hashes[new], return_index=True)
-            begins = word_starts(raw, at)[0][np.flatnonzero(new)[place]]
+            begins = word_starts(raw, at)[0][first[new]]
             sizes = word_ends(raw, at, begins) - begins
-            for k in range(0, len(words), WORDS_AT_ONCE):  # the tokenizer's own records are large
+            unknown = words[new]
+            for k in range(0, len(unknown), WORDS_AT_ONCE):  # the tokenizer's own records are large
                 part = slice(k, k + WORDS_AT_ONCE)
-                self._learn(words[part], raw, begins[part], sizes[part])
-            known, _ = self._find(hashes)
+                self._learn(unknown[part], raw, begins[part], sizes[part])
+            known, _ = self._find(words)
+        known = known[place]
         sizes = self.sizes[known]
         ends = np.cumsum(sizes)
         take = np.arange(ends[-1]) + np.repeat(self.begins[known] - (ends - sizes), sizes)
