@@ -18,7 +18,7 @@ from tabletext.sources.tables import table_path
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000  # about 40 MB
 WORDS_AT_ONCE = 20_000
 TEXT_BYTES_AT_ONCE = 1 << 20
 
