@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.components import connected_components
@@ -15,8 +15,8 @@ from tabletext.sources.tables import table_path
 BINS = 256
 BANDS, BAND_ROWS = 36, 4  # misses a pair of similarity 0.75 once in a million
 MIN_PERCENT = 75
-# A cluster's leader is compared by sketch; this far below, no member can be near it.
-LEADER_SHARE = 0.5
+# Sketches that agree in a smaller share of their bins rule out that two texts are near each other.
+SKETCH_SHARE = 0.5
 BLOCK_SHINGLES = 400_000
 BLOCK_TEXTS = 1000
 
@@ -82,16 +82,49 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _near(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether the sketches (one byte per bin) agree in a share ``LEADER_SHARE`` of their bins."""
+    """Whether the sketches (one byte per bin) agree in a share ``SKETCH_SHARE`` of their bins."""
     a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), BINS) for x in (left, right))
-    return pa.array((a == b).mean(axis=1) >= LEADER_SHARE)
+    return pa.array((a == b).mean(axis=1) >= SKETCH_SHARE)
+
+
+def _joined(table: pa.Table, near: np.ndarray) -> pa.Table:
+    """Links that join the texts of one tile wherever ``near`` (each text with each) does so."""
+    ids, side = table.column("node").to_numpy(), table.column("side").to_numpy()
+    near &= (side[:, None] != side[None, :]) | (side.max() == side.min())
+    # One link per text suffices within a group: breadth-first from its smallest id.
+    left, right, seen = [], [], np.zeros(len(ids), bool)
+    for start in np.argsort(ids, kind="stable"):
+        if seen[start]:
+            continue
+        seen[start], front = True, [start]
+        while front:
+            at = front.pop()
+            new = np.flatnonzero(near[at] & ~seen)
+            seen[new] = True
+            left += [ids[at]] * len(new)
+            right += list(ids[new])
+            front += list(new)
+    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+
+def _sketch_links(table: pa.Table) -> pa.Table:
+    """For all texts of one tile: links from those that are ``apart`` to any whose sketch is near theirs."""
+    apart = np.flatnonzero(table.column("apart").to_numpy())
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+    equal = np.zeros((len(apart), len(sketches)), np.uint16)
+    for begin in range(0, BINS, 128):  # so many fit a byte
+        part = np.zeros(equal.shape, np.uint8)
+        for column in np.ascontiguousarray(sketches[:, begin:begin + 128].T):
+            part += (column[apart][:, None] == column).view(np.uint8)
+        equal += part
+    near = np.zeros((len(sketches), len(sketches)), bool)
+    near[apart] = equal >= SKETCH_SHARE * BINS
+    return _joined(table, near | near.T)
 
 
 def _links(least: int):
     """For all texts of one tile: links that join those of them that are similar enough."""
     def confirm(table: pa.Table) -> pa.Table:
-        ids = table.column("node").to_numpy()
-        side = table.column("side").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         sizes = np.array([len(s) for s in sets])
         distinct, word = np.unique(np.concatenate(sets), return_inverse=True)
@@ -109,21 +142,7 @@ def _links(least: int):
             held[owner[a:b], word[a:b] - begin] = 1
             common += held @ held.T
         near = 100 * common >= least * (sizes[:, None] + sizes[None, :] - common)
-        near &= (side[:, None] != side[None, :]) | (side.max() == side.min())
-        # One link per text suffices within a group: breadth-first from its smallest id.
-        left, right, seen = [], [], np.zeros(len(sets), bool)
-        for start in np.argsort(ids, kind="stable"):
-            if seen[start]:
-                continue
-            seen[start], front = True, [start]
-            while front:
-                at = front.pop()
-                new = np.flatnonzero(near[at] & ~seen)
-                seen[new] = True
-                left += [ids[at]] * len(new)
-                right += list(ids[new])
-                front += list(new)
-        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+        return _joined(table, near)
 
     return confirm
 
@@ -134,8 +153,9 @@ def near_duplicates(docs: DataFrame, least: int = MIN_PERCENT) -> DataFrame:
     ``docs`` has ``doc_id`` (a whole number) and ``text``; other columns are
     ignored. Equal sets are one node from the start, however many rows share
     them. Nodes that agree in a band of their sketches follow the smallest of
-    them, unless the whole sketches rule the pair out; what is connected in
-    this way is a cluster. Clusters are cut into blocks of bounded size, and
+    them, unless the whole sketches rule the pair out; a node ruled out is held
+    against all others of the band in the same way. What is connected so is a
+    cluster. Clusters are cut into blocks of bounded size, and
     every two blocks of a cluster are compared on full sets in one task, so no
     pair inside a cluster goes unchecked and only confirmed links leave it.
 
@@ -151,12 +171,14 @@ def near_duplicates(docs: DataFrame, least: int = MIN_PERCENT) -> DataFrame:
                                  "doc_id").alias("n")).select("print", "n.*"), "shingle_sets")
     members = nodes.select("node", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(leaders, "band").where("leader != node").select("leader", "node").distinct()
+    led = members.join(leaders, "band").where("leader != node").select("band", "leader", "node")
     sketches = nodes.select("node", "sketch")
     near = F.arrow_udf(_near, "boolean")
-    proposed = (pairs.join(sketches, "node").join(sketches.select(F.col("node").alias("leader"),
-                                                                  F.col("sketch").alias("led")), "leader")
-                .where(near("sketch", "led")).select(F.col("leader").alias("a"), F.col("node").alias("b")))
+    judged = stored(led.select("leader", "node").distinct().join(sketches, "node")
+                    .join(sketches.select(F.col("node").alias("leader"), F.col("sketch").alias("led")), "leader")
+                    .select("leader", "node", (~near("sketch", "led")).alias("apart")), "leader_links")
+    proposed = (judged.where("NOT apart").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+                .union(_without_leader(led.join(judged, ["leader", "node"]), sketches)))
     clusters = connected_components(proposed).join(nodes.select("node", "n_shingles"), "node")
     blocks = clusters.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES + F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
@@ -173,6 +195,24 @@ def near_duplicates(docs: DataFrame, least: int = MIN_PERCENT) -> DataFrame:
                     F.col("doc_id").eqNullSafe(linked).alias("kept")))
 
 
+def _tiles(members: DataFrame, group: str, *columns: str) -> GroupedData:
+    """``members`` grouped so that every two blocks of a ``group`` meet in one tile."""
+    # Block i meets block j in tile (min, max); a block alone meets itself.
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (members.withColumn("other", other)
+            .select(group, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    F.col("block").alias("side"), "node", *columns).groupBy(group, "i", "j"))
+
+
+def _without_leader(led: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links by sketch from texts that are ``apart`` from their band's leader to the band's other members."""
+    bands = (led.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("any AND n > 1")
+             .select("band", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    members = (led.select("band", "node", "apart").join(bands, "band").join(sketches, "node")
+               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    return _tiles(members, "band", "apart", "sketch").applyInArrow(_sketch_links, "a long, b long")
+
+
 def _compare(docs: DataFrame, placed: DataFrame, least: int) -> DataFrame:
     """Confirmed links among the nodes of each cluster, tile by tile."""
     def sets(batches):
@@ -186,12 +226,7 @@ def _compare(docs: DataFrame, placed: DataFrame, least: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     members = (placed.join(texts, "node").select("node", "component", "blocks", "block", "text")
                .mapInArrow(sets, "node long, component long, blocks int, block int, shingles binary"))
-    # Block i meets block j in tile (min, max); a block alone meets itself.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = (members.withColumn("other", other)
-             .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     F.col("block").alias("side"), "node", "shingles"))
-    return tiles.groupBy("component", "i", "j").applyInArrow(_links(least), "a long, b long")
+    return _tiles(members, "component", "shingles").applyInArrow(_links(least), "a long, b long")
 
 
 def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,19 @@ def test_near_duplicates_split_large_clusters(make_docs, monkeypatch):
     assert got == near_by_hand(rows)
 
 
+def test_near_duplicates_behind_longer_texts_with_smaller_ids(make_docs, monkeypatch):
+    monkeypatch.setattr("tabletext.llm.minhash.BLOCK_TEXTS", 50)
+    rows = []
+    for group in (3, 4, 9, 13):  # a passage in many long texts, and in two short texts that are little else
+        passage = [f"p{group}x{k}" for k in range(64)]
+        for i in range(202):
+            own = [f"o{group}x{i}x{k}" for k in range(9 if i >= 200 else 66)]
+            rows.append((1000 * group + i, " ".join(passage + own)))
+    got = sorted(map(tuple, near_duplicates(make_docs(rows)).collect()))
+    assert [i for i, *_, kept in got if not kept] == [3201, 4201, 9201, 13201]
+    assert got == near_by_hand(rows)
+
+
 def test_near_duplicates_of_nothing_and_without_ids(make_docs):
     assert near_duplicates(make_docs([])).collect() == []
     rows = near_duplicates(make_docs([(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f")])).collect()
