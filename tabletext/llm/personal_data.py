@@ -27,14 +27,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Looser spellings, each with bounded repeats so that a search stays linear.
+# Looser spellings, each with bounded repeats so that a search stays linear. No phone number starts with a date.
+_DATE = r"(?:19|20)\d\d([-./])\d\d?\1\d\d?\b|\d\d?([-./])\d\d?\2(?:19|20)\d\d\b"
 _LOOSE = {
     "email": re.compile(r"\b[\w.+-]{1,40} ?(?:@|\(at\)|\[at\]| at ) ?[\w-]{1,40}"
                         r"(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[\w-]{2,20}){1,3}\b", re.A),
     "ip": re.compile(r"\b\d{1,3}(?: ?(?:\.|\(dot\)|\[dot\]|\[\.\]) ?\d{1,3}){3}\b", re.A),
     "card": re.compile(r"\b\d{4}(?:[ ._/-]{0,3}\d{4}){2}[ ._/-]{0,3}\d{1,7}\b", re.A),
-    "phone": re.compile(r"(?:\+|\b00)? ?\(?\b\d{1,4}\)?(?:[ ./()-]{1,3}\d{2,5}){2,5}\b", re.A),
+    "phone": re.compile(rf"(?:\+|\b00)? ?\(?\b(?!{_DATE})\d{{1,4}}\)?(?:[ ./()-]{{1,3}}\d{{2,5}}){{2,5}}\b", re.A),
 }
+# Separators written out as no sentence has them; a mere "at" before a word is common.
+_SPELLED = re.compile(r"\bdot\b|[(\[]at[)\]]")
 _CUES = {
     "email": re.compile(r"mail|contact|write|kontakt|correo", re.I),
     "ip": re.compile(r"\bip\b|address|host|server|login", re.I),
@@ -94,7 +97,7 @@ def features(text: str, kind: str, begin: int, end: int) -> list[float]:
     return [
         KINDS.index(kind), len(span), len(digits), len(groups), max(map(len, groups), default=0),
         sum(not c.isalnum() for c in span), len(set(digits)), bool(digits) and luhn(digits),
-        max((int(g[:6]) for g in groups), default=0) <= 255, "@" in span, bool(re.search(r"\bat\b|\bdot\b", span)),
+        max((int(g[:6]) for g in groups), default=0) <= 255, "@" in span, bool(_SPELLED.search(span)),
         span[:1] in ("+", "("), bool(_CUES[kind].search(near)), before[-1:].isalnum(), after[:1].isalnum(),
         sum(c in string.digits for c in near) / (len(near) or 1),
     ]
@@ -114,17 +117,31 @@ def _respelled(kind: str, span: str) -> str:
 
 
 def _spoilt(kind: str, span: str) -> str:
-    """A span with the same shape that is no personal data: its check digit, range or sign is wrong."""
+    """A span with the same shape that is no personal data: its check digit, range, number of digits or end is wrong."""
     if kind == "card":
         return span[:-1] + str((int(span[-1]) + 5) % 10)
     if kind == "ip":
         return "9" + span if len(span.split(".")[0]) == 3 else "999" + span[span.index("."):]
-    return span.replace("@", " ").replace("+", "").replace("(", "").replace(")", "")[:12]
+    if kind == "email":
+        name, host = span.split("@", 1)
+        return f"{name} at {host.replace('.', '. ', 1)}"
+    return span[1:[m.end() for m in re.finditer("[0-9]", span)][7]].lstrip()
+
+
+def _wrong(kind: str, span: str) -> bool:
+    """Whether a loose candidate is certainly no personal data. Of all others nobody knows."""
+    if kind == "email":  # a sentence ends in it
+        return "@" not in span and not _SPELLED.search(span) and ". " in span
+    if kind == "ip":
+        return not all(_small(part) for part in re.findall("[0-9]+", span))
+    digits = "".join(re.findall("[0-9]+", span))
+    return not (13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15)
 
 
 def training_rows(text: str) -> list[tuple[bool, list[float]]]:
     """Labelled candidates of one text: strict finds as they are and respelled (yes),
-    the same spoilt, and loose candidates apart from all strict finds (no)."""
+    the same spoilt, and loose candidates that are certainly wrong (no). Other loose
+    candidates may be real and have no label."""
     strict, rows = strict_spans(text), []
     for kind, begin, end in strict:
         for yes, span in ((True, text[begin:end]), (True, _respelled(kind, text[begin:end])),
@@ -133,7 +150,7 @@ def training_rows(text: str) -> list[tuple[bool, list[float]]]:
             begins = min(begin, CONTEXT)
             rows.append((yes, features(around, kind, begins, begins + len(span))))
     rows += [(False, features(text, *c)) for c in loose_spans(text)
-             if not any(c[1] < end and begin < c[2] for _, begin, end in strict)]
+             if _wrong(c[0], text[c[1]:c[2]]) and not any(c[1] < end and begin < c[2] for _, begin, end in strict)]
     return rows
 
 
@@ -146,7 +163,8 @@ class SpanModel:
 
     def spans(self, text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Accepted candidates, the best first, that overlap neither each other nor ``strict``."""
-        loose = [c for c in loose_spans(text) if not any(c[1] < e and b < c[2] for _, b, e in strict)]
+        loose = [c for c in loose_spans(text) if not _wrong(c[0], text[c[1]:c[2]])
+                 and not any(c[1] < e and b < c[2] for _, b, e in strict)]
         if not loose:
             return []
         rows = np.array([features(text, *c) for c in loose], float)

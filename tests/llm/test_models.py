@@ -112,6 +112,19 @@ def test_personal_data_of_odd_rows(spark, make_docs, odd_texts, data_root):
     assert find_personal_data(make_docs([]), None).collect() == []
 
 
+def test_loose_spellings_are_found_where_they_are_common(make_docs):
+    rng, texts = random.Random(4), []
+    for i in range(600):  # invented contact data; a tenth of each kind is spelled loosely
+        a, b, c = rng.randint(100, 999), rng.randint(1000, 9999), rng.randint(100, 999)
+        at, dot = (" at ", " dot ") if i % 10 == 5 else ("@", ".")
+        texts.append(f"Please call {'' if i % 10 == 0 else '+'}49 {a} {b} {c} or mail ann{i}{at}host{dot}org today. "
+                     "We met at noon. Then on 2024-01-15 10:30 it rained.")
+    docs = make_docs(list(enumerate(texts)))
+    found = {r.doc_id: [s.kind for s in r.personal_data if not s.strict]
+             for r in find_personal_data(docs, fit_span_model(docs)).collect()}
+    assert found == {i: {0: ["phone"], 5: ["email"]}.get(i % 10, []) for i in range(600)}
+
+
 def test_strict_counts_do_not_depend_on_the_model(spark, data_root):
     data_dir = f"{data_root}/odd"
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
