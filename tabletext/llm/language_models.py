@@ -15,7 +15,7 @@ from tabletext.llm.stored import with_package
 from tabletext.sources.tables import table_path
 
 ORDER = 4  # characters per n-gram; four of 16 bits fill one code
-CALIBRATION_DOCUMENTS = 2000
+TYPICAL_SHARE = 0.999  # of a language's texts; the rest may be mislabelled or garbled
 MIN_LETTERS = 20
 UNKNOWN = "und"
 SPACE = 32
@@ -133,16 +133,16 @@ class LanguageModels:
         logs = self._log(codes, ORDER)
         return -np.add.reduceat(logs, at[:-1], axis=0) / np.diff(at)[:, None], letters
 
-    def calibrate(self, texts: pa.Array) -> None:
-        """Set each language's limit halfway between its least typical text in
-        ``texts`` and text of random letters."""
-        entropies, letters = self.entropies(texts)
-        best = np.argmin(entropies, axis=1)
+    def calibrate(self, language: np.ndarray, entropies: np.ndarray, counts: np.ndarray) -> None:
+        """Set each language's limit halfway between its least typical texts and text of
+        random letters, from how many texts (``counts``) have which entropy."""
         self.limits = np.full(len(self.languages), -self.floor)
-        for k in range(len(self.languages)):
-            own = entropies[(best == k) & (letters >= MIN_LETTERS), k]
-            if len(own):
-                self.limits[k] = (max(own.max(), 0) + max(-self.floor, own.max())) / 2
+        for k in np.unique(language).astype(int):
+            order = np.flatnonzero(language == k)
+            order = order[np.argsort(entropies[order])]
+            reached = np.cumsum(counts[order])
+            top = entropies[order[np.searchsorted(reached, TYPICAL_SHARE * reached[-1])]]
+            self.limits[k] = (max(top, 0) + max(-self.floor, top)) / 2
 
 
 def fit_language_models(labelled: DataFrame) -> LanguageModels | None:
@@ -150,7 +150,7 @@ def fit_language_models(labelled: DataFrame) -> LanguageModels | None:
 
     Counts cover all rows and whole texts. What reaches the driver is one row
     per language and distinct n-gram, which the alphabets bound, not the
-    corpus. Limits for rejection come from ``CALIBRATION_DOCUMENTS`` texts.
+    corpus. Limits for rejection come from all rows, too.
     """
     labelled = with_package(labelled).select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -175,7 +175,20 @@ def fit_language_models(labelled: DataFrame) -> LanguageModels | None:
     language = np.searchsorted(names, found.column("lang").to_numpy().astype(str))[order]
     models = LanguageModels.fit(names, language, found.column("gram").to_numpy()[order].view(np.uint64),
                                 found.column("n").to_numpy()[order])
-    models.calibrate(labelled.select("text").limit(CALIBRATION_DOCUMENTS).toArrow().column("text").combine_chunks())
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def judge(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                entropies, letters = shared.value.entropies(part.column("text"))
+                entropies = entropies[letters >= MIN_LETTERS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.argmin(entropies, axis=1)), pa.array(np.ceil(100 * entropies.min(axis=1)).astype(np.int64))],
+                    ["language", "hundredths"])
+
+    judged = (labelled.select("text").mapInArrow(judge, "language long, hundredths long")
+              .groupBy("language", "hundredths").count().toArrow())
+    models.calibrate(*(judged.column(k).to_numpy() / d for k, d in (("language", 1), ("hundredths", 100), ("count", 1))))
     return models
 
 

@@ -34,6 +34,16 @@ def test_languages_of_odd_rows(spark, make_docs, odd_texts, sf_small):
     assert identify_languages(make_docs([]), models).collect() == []
 
 
+def test_language_limits_come_from_all_rows(spark):
+    rng = random.Random(8)
+    rows = [(" ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(12)), lang)
+            for lang, letters, n in (("x", "abcde", 2500), ("y", "vwxyz", 50)) for _ in range(n)]
+    limits = [fit_language_models(spark.createDataFrame(part, "text string, lang string").coalesce(1))
+              for part in (rows, rows[::-1])]
+    assert all((m.limits < -m.floor).all() for m in limits)
+    assert (limits[0].limits == limits[1].limits).all()
+
+
 def test_model_probabilities_add_up(spark):
     rows = [("abab abba", "x"), ("baab", "x"), ("cab", "y")]
     models = fit_language_models(spark.createDataFrame(rows, "text string, lang string"))
