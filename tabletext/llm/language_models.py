@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.shingles import slices
-from tabletext.llm.stored import with_package
+from tabletext.llm.stored import hash_bound, with_package
 from tabletext.sources.tables import table_path
 
 ORDER = 4  # characters per n-gram; four of 16 bits fill one code
 TYPICAL_SHARE = 0.999  # of a language's texts; the rest may be mislabelled or garbled
 MIN_LETTERS = 20
+ROWS_PER_LANGUAGE = 20_000  # labelled texts that a language's model is fitted on
+LEFT_OUT = 5  # one in so many of them sets the limits instead
 UNKNOWN = "und"
 SPACE = 32
 
@@ -145,14 +148,25 @@ class LanguageModels:
             self.limits[k] = (max(top, 0) + max(-self.floor, top)) / 2
 
 
-def fit_language_models(labelled: DataFrame) -> LanguageModels | None:
-    """Models of every language in ``labelled`` (``text``, ``lang``), null without any.
+def fit_language_models(labelled: DataFrame, most_rows: int = ROWS_PER_LANGUAGE) -> LanguageModels | None:
+    """Models of every language in ``labelled`` (``text``, ``lang``, perhaps ``doc_id``), null without any.
 
-    Counts cover all rows and whole texts. What reaches the driver is one row
-    per language and distinct n-gram, which the alphabets bound, not the
-    corpus. Limits for rejection come from all rows, too.
+    Each language is learned from about ``most_rows`` rows picked by their
+    hashed id and text, or from all if it has fewer. That bounds what reaches
+    the driver: one row per language and distinct n-gram of those texts. One
+    in ``LEFT_OUT`` of the rows is not learned from but sets the limits for
+    rejection, so that they suit texts the models haven't seen.
     """
-    labelled = with_package(labelled).select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = with_package(labelled).where("text IS NOT NULL AND lang IS NOT NULL")
+    row = [c for c in ("doc_id", "text") if c in labelled.columns]
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    large = [(F.col("lang") == lang) & (F.xxhash64(*row) >= hash_bound(most_rows, rows))
+             for lang, rows in sizes.items() if rows > most_rows]
+    if large:
+        labelled = labelled.where(~reduce(or_, large))
+    left_out = F.pmod(F.xxhash64(*row, F.lit("limits")), F.lit(LEFT_OUT)) == 0
+    # Languages with few rows need them all for their models; their limits stay wide.
+    few = F.col("lang").isin([lang for lang, rows in sizes.items() if rows < 10 * LEFT_OUT])
 
     def count(batches):
         for batch in batches:
@@ -166,7 +180,7 @@ def fit_language_models(labelled: DataFrame) -> LanguageModels | None:
                         [pa.array([name] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
                         ["lang", "gram", "n"])
 
-    found = (labelled.mapInArrow(count, "lang string, gram long, n long")
+    found = (labelled.where(few | ~left_out).select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     if found.num_rows == 0:
         return None
@@ -186,7 +200,7 @@ def fit_language_models(labelled: DataFrame) -> LanguageModels | None:
                     [pa.array(np.argmin(entropies, axis=1)), pa.array(np.ceil(100 * entropies.min(axis=1)).astype(np.int64))],
                     ["language", "hundredths"])
 
-    judged = (labelled.select("text").mapInArrow(judge, "language long, hundredths long")
+    judged = (labelled.where(~few & left_out).select("text").mapInArrow(judge, "language long, hundredths long")
               .groupBy("language", "hundredths").count().toArrow())
     models.calibrate(*(judged.column(k).to_numpy() / d for k, d in (("language", 1), ("hundredths", 100), ("count", 1))))
     return models

@@ -125,7 +125,7 @@ def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndar
     return out, at
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 256 << 10) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows whose texts hold about ``most_bytes`` together
     (one row at least), which bounds the size of the arrays made from them."""
     _, at = text_bytes(batch.column(column))

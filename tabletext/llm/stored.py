@@ -29,8 +29,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def sampled(docs: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows of ``docs`` (all, if there are fewer), picked by their hashed
     ``doc_id``: the same rows on every run, wherever they lie."""
-    share = most / max(docs.count(), 1)
-    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else docs
+    rows = docs.count()
+    return docs.where(F.xxhash64("doc_id") < hash_bound(most, rows)) if most < rows else docs
+
+
+def hash_bound(most: int, rows: int) -> int:
+    """The value that about ``most`` of ``rows`` 64-bit hashes lie below, however many rows there are."""
+    return (most << 64) // max(rows, most, 1) - (1 << 63)
 
 
 def with_package(df: DataFrame) -> DataFrame:
