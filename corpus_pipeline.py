@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.decontamination import find_benchmark_texts
@@ -23,16 +23,39 @@ from tabletext.llm.stored import stored
 from tabletext.sources.tables import table_path
 
 
+COLUMNS = {"doc_id", "text", "lang", "source", "n_chars"}
+
+
+def _renamed(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with further columns renamed, so that no operator's own columns
+    replace them, and the columns that give them their names back."""
+    names = [name if name in COLUMNS else f"further_{k}" for k, name in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(new).alias(old) for new, old in zip(names, docs.columns)]
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without texts that no language model accepts; a missing ``lang`` is filled in."""
-    judged = identify_languages(docs, fit_language_models(docs)).where("language.accepted")
-    return judged.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
+    """Without texts that no language model accepts, null and empty ones included;
+    a missing ``lang`` is filled in.
+
+    All documents stay if none has a language and a text to learn from. Repeated
+    rows are judged alike.
+    """
+    models = fit_language_models(docs)
+    if models is None:
+        return docs
+    docs, columns = _renamed(docs)
+    judged = identify_languages(docs, models).where("language.accepted")
+    return judged.withColumn("lang", F.coalesce("lang", "language.lang")).select(columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the lines that many documents share."""
+    """Texts without the lines that many documents share.
+
+    Every document stays, also one that is left with an empty text; null texts become empty.
+    """
+    docs, columns = _renamed(docs)
     return (drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+            .select(columns))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +67,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without documents that hold most of a benchmark item."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return find_benchmark_texts(docs, benchmark).where(F.size("benchmark_matches") == 0).select(docs.columns)
+    docs, columns = _renamed(docs)
+    return find_benchmark_texts(docs, benchmark).where(F.size("benchmark_matches") == 0).select(columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
