@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 PROJECT_TABLES = ["passengers_labelled", "passengers_unlabelled", "outcome_labels", "text_lines",
-                  "documents", "pages"]
+                  "documents", "pages", "benchmark"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
