@@ -45,7 +45,8 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|textarea|titl
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WITH_OTHERS = re.compile(r"\b(?:has|with|no|without)[-_]\S*", re.I)  # "has-sidebar" is not the sidebar
-_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORDS = re.compile("[A-Za-z]+")
+_HUMPS = re.compile("[A-Z]?[a-z]+|[A-Z]+")  # the words of "navBar"
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？؟،।]")
 
 
@@ -53,7 +54,8 @@ class Path:
     """All elements of a page that lie under the same tags, and the text directly in them."""
 
     def __init__(self, parent: Path | None, tag: str, names: str, hidden: bool = False):
-        words = {word.lower() for word in _WORDS.findall(_WITH_OTHERS.sub("", names))}
+        names = _WITH_OTHERS.sub("", names)
+        words = {word.lower() for pattern in (_WORDS, _HUMPS) for word in pattern.findall(names)}
         inside = parent is not None and parent.inside
         edge = tag in ("article", "main") or not inside and tag in ("div", "section", "td") and bool(words & ARTICLE_WORDS)
         self.parent, self.tag, self.below = parent, tag, {}
