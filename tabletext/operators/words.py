@@ -123,3 +123,16 @@ def occurrence_moments(occurrences: DataFrame, by: list[str] = (),
     if median_accuracy:
         aggs.append(approx_quantile(length, 0.5, median_accuracy).alias("word_median"))
     return occurrences.groupBy(*by).agg(*aggs)
+
+
+def word_positions(lines: DataFrame, line_id: str, text: str, keep: list[str] = ()) -> DataFrame:
+    """A search index: one row per distinct word and line that holds it, with
+    ``positions``, the word's places in the line from 1 on (Unicode tokenizer).
+
+    Rows are dealt out once, by ranges of word and line, and come sorted that
+    way. A word found in most lines is spread over several ranges.
+    """
+    places = lines.select(line_id, *keep, F.posexplode(words(F.col(text), "unicode")).alias("_place", "word"))
+    return (places.repartitionByRange("word", line_id).groupBy("word", line_id, *keep)
+            .agg(F.sort_array(F.collect_list(F.col("_place") + 1)).alias("positions"))
+            .sortWithinPartitions("word", line_id))

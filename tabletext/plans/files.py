@@ -20,9 +20,13 @@ from tabletext.plans.passengers import PASSENGER_TABLES, PassengerChain, run_cha
 from tabletext.plans.words import word_stats_report_text
 from tabletext.sources.csv import read_csv, write_csv
 from tabletext.sources.literals import literal_rows
+from tabletext.sources.stages import child_folders, fresh_folder, path_exists
 from tabletext.sources.tables import SCHEMAS, table_path
 from tabletext.sources.text import read_text, write_text
 
+# Written after all other results of a passenger run, so it tells whether the run is complete.
+LAST_WRITTEN = "row_counts"
+
 TABLE_STATISTICS = ("count", "mean", "median", "standard_deviation")
 
 
@@ -88,16 +92,38 @@ def text_file_word_stats(spark: SparkSession, input_path: str, output_path: str,
     return result
 
 
+def passenger_chain_csv(spark: SparkSession, labelled_path: str, unlabelled_path: str,
+                        labels_path: str, output_path: str, multi_line: bool = True) -> DataFrame:
+    """The passenger chain from CSV files to a folder that may hold earlier results.
+
+    Does what :func:`passenger_csv_reports` does, in a new folder below
+    ``output_path`` for each run. No run touches the results of another;
+    :func:`latest_run` names the folder of the newest complete one.
+    """
+    run = fresh_folder(output_path)
+    tell("Results", {"folder": run})
+    return passenger_csv_reports(spark, labelled_path, unlabelled_path, labels_path, run, multi_line)
+
+
+def latest_run(spark: SparkSession, output_path: str) -> str | None:
+    """The folder of the newest complete run of :func:`passenger_chain_csv`, if any."""
+    runs = [f"{output_path.rstrip('/')}/{name}" for name in reversed(child_folders(spark, output_path))]
+    return next((run for run in runs if path_exists(spark, f"{run}/{LAST_WRITTEN}/_SUCCESS")), None)
+
+
 def passenger_csv_reports(spark: SparkSession, labelled_path: str, unlabelled_path: str,
-                          labels_path: str, output_path: str, multi_line: bool = False) -> DataFrame:
+                          labels_path: str, output_path: str, multi_line: bool = True) -> DataFrame:
     """The passenger chain from CSV files (or folders of them) to report files.
 
-    Writes each report as CSV to ``<output_path>/<report name>``, the typed
+    Writes each report as CSV to ``<output_path>/<report name>``, each chart
+    series to ``charts/<chart name>``, the row counts to ``row_counts``, the typed
     input tables to ``tables`` and every stage to ``stages`` beside them, and
-    returns the long report table. Columns are matched by header name; one that
-    is missing (such as ``loaded_at``) is null, as is a key that is no whole
-    number. Turn ``multi_line`` on for values with quoted newlines; each file is
-    then read by one task. An existing ``output_path/tables`` is an error.
+    returns the long report table. An existing ``output_path/tables`` is an error.
+
+    Columns are matched by header name, which all files of a table must have in
+    the same order. One that is missing (such as ``loaded_at``) is null, as is a
+    key that is no whole number. Turn ``multi_line`` off if no value holds a line
+    break: large files are then read by several tasks each.
     """
     output_path = output_path.rstrip("/")
     for name, path in zip(PASSENGER_TABLES, (labelled_path, unlabelled_path, labels_path)):
@@ -108,6 +134,9 @@ def passenger_csv_reports(spark: SparkSession, labelled_path: str, unlabelled_pa
     chain = PassengerChain(spark, f"{output_path}/tables", folder=f"{output_path}/stages")
     reports = run_chain(chain)
     write_chain_reports(chain, output_path)
+    charts = {name: chain.charts().where(F.col("chart") == name) for name in P.CHARTS}
+    write_report_set(charts, f"{output_path}/charts", sort_by={name: ["position"] for name in charts})
+    write_csv(chain.row_counts(), f"{output_path}/{LAST_WRITTEN}", single_file=True)
     return reports
 
 

@@ -3,23 +3,25 @@
 Training and scoring are Spark ML stages, so both run distributed: tree
 training aggregates split statistics per partition and merges them, and
 scoring is a per-row transformation. Text features become numbers by a join
-with the outcome rate of each value, so there is no vocabulary to collect or
+with the outcome rate of each value (among other rows, for a row learned from), so there is no vocabulary to collect or
 to cut off; only the fitted trees reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext import presets as P
-from tabletext.plans.passengers import PassengerChain
+from tabletext.console import tell
+from tabletext.plans.passengers import PassengerChain, write_output
 from tabletext.session import frozen
 from tabletext.sources.tables import read_table
 
@@ -31,36 +33,60 @@ MISSING_NUMBER = -1.0
 PRIOR_ROWS = 10
 
 
+# Training rows are dealt into so many parts, and encoded by the outcomes of the other parts.
+ENCODING_PARTS = 5
+FOLDS = 5
+
+
 @dataclass
 class OutcomeModel:
-    """A fitted pipeline, the outcome rate of every value of each text feature
-    in the training rows, and the rate over all of them (for unseen values)."""
+    """A fitted pipeline, the outcome rates of the text features' values in the
+    training rows (:func:`value_rates`), and the rate over all of them (for unseen values)."""
     pipeline: PipelineModel
-    rates: dict[str, DataFrame]
+    rates: DataFrame
     overall: float
 
 
-def value_rates(labelled: DataFrame, column: str, overall: float) -> DataFrame:
-    """``value, rate``: the outcome rate of each value of ``column``, null
-    included, drawn towards ``overall`` where there are few rows."""
-    return frozen(labelled.groupBy(F.col(column).alias("value")).agg(
-        ((F.sum(F.col(P.LABEL).cast("double")) + overall * PRIOR_ROWS)
-         / (F.count("*") + PRIOR_ROWS)).alias("rate")))
+def _encoding_part() -> Column:
+    return F.pmod(F.xxhash64(P.KEY), F.lit(ENCODING_PARTS)).cast("int")
+
 
+def value_rates(labelled: DataFrame, overall: float) -> DataFrame:
+    """``feature, value, part, rate``: the outcome rate of each value of the text
+    features, null included, drawn towards ``overall`` where there are few rows.
 
-def model_inputs(features: DataFrame, rates: dict[str, DataFrame], overall: float) -> DataFrame:
+    A rate with a ``part`` leaves out the rows of that part, for encoding them
+    without their own outcomes; the one without a part is over all rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORY_FEATURES])
+    sums = (labelled.select(_encoding_part().alias("part"), F.col(P.LABEL).cast("double").alias("label"), F.inline(pairs))
+            .groupBy("feature", "value", "part").agg(F.sum("label").alias("s"), F.count("*").alias("n")))
+    # At most one row per part, so a value's rows fit in an array.
+    totals = sums.groupBy("feature", "value").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.collect_list(F.struct("part", "s", "n")).alias("parts"))
+    none = F.array(F.struct(F.lit(None).cast("int").alias("part"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")))
+    rates = totals.select("feature", "value", "s", "n", F.explode(F.concat("parts", none)).alias("own")).select(
+        "feature", "value", "own.part", ((F.col("s") - F.col("own.s") + overall * PRIOR_ROWS)
+                                         / (F.col("n") - F.col("own.n") + PRIOR_ROWS)).alias("rate"))
+    return frozen(rates)
+
+
+def model_inputs(features: DataFrame, rates: DataFrame, overall: float, training: bool = False) -> DataFrame:
     """Feature columns ready for the pipeline: numbers as doubles with missing
-    values encoded, text features as outcome rates, the label as double."""
+    values encoded, text features as outcome rates, the label as double.
+
+    With ``training``, each row's rates come from the other parts of the rows.
+    """
     rows = features.select(
         P.KEY,
         *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)).alias(c)
           for c in NUMERIC_FEATURES],
-        *CATEGORY_FEATURES,
+        *CATEGORY_FEATURES, (_encoding_part() if training else F.lit(None).cast("int")).alias("own_part"),
         F.col(P.LABEL).cast("double").alias("label"))
-    for name, table in rates.items():
-        table = table.withColumnRenamed("rate", f"{name}_rate")
-        rows = (rows.join(table, rows[name].eqNullSafe(table["value"]), "left").drop("value")
-                .withColumn(f"{name}_rate", F.coalesce(f"{name}_rate", F.lit(overall))))
+    for name in CATEGORY_FEATURES:
+        table = rates.where(F.col("feature") == name).select("value", "part", F.col("rate").alias(f"{name}_rate"))
+        same = rows[name].eqNullSafe(table["value"]) & rows["own_part"].eqNullSafe(table["part"])
+        rows = rows.join(table, same, "left").drop("value", "part").fillna(overall, [f"{name}_rate"])
     return rows
 
 
@@ -83,8 +109,11 @@ def fit_outcome_model(training: DataFrame, **params) -> OutcomeModel:
     """
     labelled = training.where(F.col(P.LABEL).isNotNull())
     overall = labelled.agg(F.avg(F.col(P.LABEL).cast("double"))).first()[0] or 0.0
-    rates = {c: value_rates(labelled, c, overall) for c in CATEGORY_FEATURES}
-    fitted = outcome_pipeline(**params).fit(model_inputs(labelled, rates, overall))
+    rates = value_rates(labelled, overall)
+    # The forest draws rows by their place, so places must not depend on which task finished first.
+    places = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inputs = model_inputs(labelled, rates, overall, training=True).repartition(places, P.KEY)
+    fitted = outcome_pipeline(**params).fit(inputs.sortWithinPartitions(P.KEY))
     return OutcomeModel(PipelineModel(fitted.stages[:-1] + [fitted.stages[-1].copy()]), rates, overall)
 
 
@@ -110,3 +139,41 @@ def predict_missing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     training = features.join(labelled_keys, P.KEY, "left_semi")
     targets = features.join(unlabelled_keys, P.KEY, "left_semi")
     return score(fit_outcome_model(training), targets)
+
+
+def cross_fitted(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """``PassengerId, fold, Survived, base_rate, probability`` for rows with a known
+    outcome: what a model fitted on the other folds alone says about each fold.
+
+    A row's fold is the remainder of its key. ``base_rate`` is the outcome rate of
+    the other folds. Both are null where those have no rows.
+    """
+    rows = rows.withColumn("fold", F.pmod(P.KEY, F.lit(folds)).cast("int"))
+    known = {row["fold"]: (row["n"], row["s"]) for row in
+             rows.groupBy("fold").agg(F.count("*").alias("n"), F.sum(P.LABEL).alias("s")).collect()}
+    parts = []
+    for fold in range(folds):
+        n, s = (sum(counts[k] for other, counts in known.items() if other != fold) for k in (0, 1))
+        base = F.lit(s / n if n else None).cast("double").alias("base_rate")
+        own = rows.where(F.col("fold") == fold)
+        if 0 < s < n:
+            scores = score(fit_outcome_model(rows.where(F.col("fold") != fold)), own)
+            own = own.join(scores.select(P.KEY, F.col("survival_probability").alias("probability")), P.KEY)
+        else:  # nothing to tell apart
+            own = own.withColumn("probability", base)
+        parts.append(own.select(P.KEY, "fold", P.LABEL, base, "probability"))
+    return reduce(DataFrame.union, parts)
+
+
+def outcome_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the classifier predicts outcomes it has not seen: each labelled
+    passenger's chance by a model fitted without their fold, beside the plain outcome rate.
+
+    Prints the mean squared error of both.
+    """
+    labelled = read_table(spark, data_dir, "passengers_labelled").select(P.KEY)
+    rows = PassengerChain(spark, data_dir).features().join(labelled, P.KEY, "left_semi").where(F.col(P.LABEL).isin(0, 1))
+    result = write_output(spark, data_dir, "outcome_model_evaluation", cross_fitted(rows))
+    errors = result.select(*[F.avg(F.pow(F.col(c) - F.col(P.LABEL), 2)).alias(c) for c in ("probability", "base_rate")]).first()
+    tell("Mean squared error", {"of the model": errors["probability"], "of the outcome rate": errors["base_rate"]})
+    return result

@@ -379,3 +379,53 @@ halves AS (
 )""" + " UNION ALL".join(
     f" SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS group_value, {_HALVES} FROM halves GROUP BY {c}"
     for c in ["Sex", "Pclass", "Embarked", "AgeGroup", "FamilySize", "Title"])
+
+
+_VERSION_VALUES = _TEXT + ["source"]
+
+PASSENGER_VERSION_HISTORY_SQL = _with(_MANIFESTS_CTE) + f""",
+once AS (
+  SELECT * FROM manifests WHERE PassengerId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY PassengerId, loaded_at
+                             ORDER BY {", ".join(f"{c} NULLS FIRST" for c in _VERSION_VALUES)}) = 1
+),
+compared AS (
+  SELECT *, row_number() OVER w AS place,
+    list_sort(list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _VERSION_VALUES)}],
+                          lambda x: x IS NOT NULL)) AS changed
+  FROM once WINDOW w AS (PARTITION BY PassengerId ORDER BY loaded_at)
+),
+starts AS (SELECT * FROM compared WHERE place = 1 OR len(changed) > 0)
+SELECT PassengerId, CAST(row_number() OVER w AS INTEGER) AS version, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to,
+       {", ".join(_VERSION_VALUES)}, CASE WHEN place = 1 THEN [] ELSE changed END AS changed_columns
+FROM starts WINDOW w AS (PARTITION BY PassengerId ORDER BY loaded_at)"""
+
+# Equal rows that tie for a passenger have the same rank; a value counts as filled if it was in all of them.
+IMPUTATION_EFFECT_REPORT_SQL = _with(*_TO_TYPED, FILLS_CTE) + f""",
+filled AS (
+  SELECT PassengerId, Survived, Pclass, Name, lower(trim(Sex, ' ')) AS Sex, coalesce(Age, age_fill) AS Age, SibSp, Parch,
+         Ticket, coalesce(Fare, fare_fill) AS Fare, coalesce(Cabin, cabin_fill) AS Cabin,
+         upper(trim(coalesce(Embarked, embarked_fill), ' ')) AS Embarked, loaded_at,
+         Age IS NULL AS a, Fare IS NULL AS f, Cabin IS NULL AS c, Embarked IS NULL AS e
+  FROM typed, fills
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY PassengerId ORDER BY loaded_at DESC, {", ".join(f"{c} NULLS FIRST" for c in _TEXT)}) AS r
+  FROM filled
+),
+cleaned AS (
+  SELECT PassengerId, {", ".join(f"any_value({c}) AS {c}" for c in _TEXT)}, bool_and(a) AS a, bool_and(f) AS f,
+         bool_and(c) AS c, bool_and(e) AS e
+  FROM ranked WHERE r = 1 GROUP BY PassengerId
+),
+{FEATURES_CTE.strip()},
+g AS (
+  SELECT 'AgeGroup' AS feature, AgeGroup AS group_value, a AS filled, Survived FROM features
+  UNION ALL SELECT 'FareGroup', FareGroup, f, Survived FROM features
+  UNION ALL SELECT 'Embarked', Embarked, e, Survived FROM features
+  UNION ALL SELECT 'Deck', Deck, c, Survived FROM features
+)
+SELECT feature, group_value, count(*) AS total_passengers, count(*) FILTER (filled) AS filled_passengers,
+       {_round2('100 * avg(Survived)')} AS survival_rate_percent,
+       {_round2('100 * avg(Survived) FILTER (NOT filled)')} AS known_survival_rate_percent
+FROM g GROUP BY feature, group_value"""

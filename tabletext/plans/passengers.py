@@ -27,6 +27,7 @@ from tabletext.operators.clean import (cast_columns, fill_missing, fit_fill_valu
                                        normalize_nulls)
 from tabletext.functions.values import round_half_up
 from tabletext.operators.combine import align_columns, attach_labels, union_by_name
+from tabletext.operators.history import version_history
 from tabletext.operators.reports import (chart_series, fare_stats, outcome_stats,
                                          report_from_table, report_table)
 from tabletext.sources.stages import (StageStore, fingerprint, input_signature,
@@ -499,3 +500,43 @@ def preview_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (features.orderBy(F.asc_nulls_first(P.KEY)).limit(P.PREVIEW_ROWS)
                     .select(*P.PREVIEW_COLUMNS))
 
+
+
+FILLED_FEATURES = {"AgeGroup": "Age", "FareGroup": "Fare", "Embarked": "Embarked", "Deck": "Cabin"}
+
+
+def features_with_fills(typed: DataFrame, fills: dict[str, object]) -> DataFrame:
+    """:func:`add_features` of the cleaned manifest, with a column
+    ``<name>_filled`` for each source column of :data:`FILLED_FEATURES`.
+
+    It says whether the passenger's value was missing and filled. Where equal
+    rows tie for a passenger, it was filled only if it was missing in all of them.
+    """
+    flags = {f"{c}_filled": F.col(c).isNull() for c in FILLED_FEATURES.values()}
+    filled = normalize_case(fill_missing(typed.withColumns(flags), fills), lower=["Sex"], upper=["Embarked"])
+    alike = filled.groupBy(*typed.columns).agg(*[F.bool_and(c).alias(c) for c in flags])
+    return add_features(keep_first_per_key(alike, [P.KEY], [latest_first(F.col(P.LOADED_AT))]))
+
+
+def imputation_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group of the features that rest on filled values: all passengers, those
+    who are in it only through a filled value, and the outcome rate with and without them."""
+    chain = PassengerChain(spark, data_dir)
+    features = features_with_fills(chain.typed(), chain.fill_values)
+    groups = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("group_value"),
+                                F.col(f"{source}_filled").alias("filled")) for name, source in FILLED_FEATURES.items()])
+    known = F.when(~F.col("filled"), F.col(P.LABEL))
+    report = features.select(P.LABEL, F.inline(groups)).groupBy("feature", "group_value").agg(
+        F.count("*").alias("total_passengers"), F.count_if("filled").alias("filled_passengers"),
+        round_half_up(F.avg(P.LABEL) * 100).alias("survival_rate_percent"),
+        round_half_up(F.avg(known) * 100).alias("known_survival_rate_percent"))
+    return write_output(spark, data_dir, "imputation_effect_report", report, sort_by=["feature", "group_value"], small=True)
+
+
+def passenger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each passenger's raw manifest row, with its period of validity."""
+    manifests = [read_table(spark, data_dir, f"passengers_{source}").withColumn("source", F.lit(source))
+                 for source in ("labelled", "unlabelled")]
+    rows = manifests[0].unionByName(manifests[1], allowMissingColumns=True)
+    history = version_history(rows, P.KEY, P.LOADED_AT, [*P.ATTRIBUTES, "source"])
+    return write_output(spark, data_dir, "passenger_version_history", history, sort_by=[P.KEY, "version"])

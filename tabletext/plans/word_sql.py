@@ -134,3 +134,10 @@ s AS (SELECT file_name, word, count, files_with_word, round(count * ln(files / f
 r AS (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER)
              AS rank, word, count, files_with_word, score FROM s)
 SELECT * FROM r WHERE rank <= 10"""
+
+
+TEXT_WORD_INDEX_SQL = f"""WITH l AS (
+  SELECT line_id, file_name, line_no, {_UNICODE_WORDS.replace('{text}', 'line').removeprefix('unnest')} AS words FROM text_lines
+), w AS (SELECT * EXCLUDE (words), unnest(words) AS word, generate_subscripts(words, 1) AS place FROM l)
+SELECT word, line_id, file_name, line_no, CAST(list(place ORDER BY place) AS INTEGER[]) AS positions
+FROM w GROUP BY word, line_id, file_name, line_no"""

@@ -23,7 +23,7 @@ from tabletext.operators.frequency import top_k, top_k_per_group
 from tabletext.operators.quantiles import approx_quantile
 from tabletext.operators.words import (explode_words, explode_words_both, histogram_stats,
                                        length_histogram, occurrence_length_histogram,
-                                       occurrence_moments, word_counts)
+                                       occurrence_moments, word_counts, word_positions)
 from tabletext.plans.passengers import write_output
 from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import fresh_folder, run_folder
@@ -340,3 +340,25 @@ def word_length_histogram_by_file(spark: SparkSession, data_dir: str) -> DataFra
     occurrences = explode_words(read_text_lines(spark, data_dir), "line", "unicode",
                                 keep=["file_name"])
     return length_histogram(word_counts(occurrences, by=["file_name"]), by=["file_name"])
+
+
+# Rows in one row group of the search index, which a lookup reads whole.
+INDEX_GROUP_ROWS = 10_000
+
+
+def text_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each word of the corpus stands: one row per word and line, with the
+    word's places in the line.
+
+    The index is written sorted by word, so :func:`lines_with_word` reads only the
+    files and row groups whose range of words holds the one it looks for.
+    """
+    index = word_positions(read_text_lines(spark, data_dir), "line_id", "line", keep=["file_name", "line_no"])
+    path = fresh_folder(f"{run_folder(spark, 'outputs', data_dir)}/text_word_index")
+    index.write.mode("errorifexists").option("parquet.block.row.count.limit", INDEX_GROUP_ROWS).parquet(path)
+    return spark.read.parquet(path)
+
+
+def lines_with_word(index: DataFrame, word: str) -> DataFrame:
+    """The rows of a :func:`text_word_index` for ``word``, in any case."""
+    return index.where(F.col("word") == word.lower())

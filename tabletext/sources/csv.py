@@ -39,7 +39,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", str(infer_types).lower())
+        # Files whose header differs from the first one's are an error, not read into the wrong columns.
+        reader = reader.option("inferSchema", str(infer_types).lower()).option("enforceSchema", "false")
     return reader.csv(path)
 
 

@@ -44,6 +44,38 @@ def test_csv_without_load_time_and_with_other_columns(spark, tmp_path):
     assert sorted(map(tuple, by_sex.collect())) == [("female", 1, 1), ("male", 2, 1)]
 
 
+def test_a_second_run_has_only_its_own_results(spark, tmp_path):
+    # Made-up passengers; the first name holds a line break, a comma, a quote and a backslash.
+    (tmp_path / "a.csv").write_text('PassengerId,Name,Survived,Sex\n1,"Roe, Mrs. Ann ""\\\nB",1,female\n')
+    (tmp_path / "b.csv").write_text("Sex,PassengerId\nmale,2\n")
+    (tmp_path / "c.csv").write_text("Survived,PassengerId\n1,2\n")
+    (tmp_path / "d.csv").write_text("Survived,PassengerId\n")
+    a, b, c, d = (str(tmp_path / f"{name}.csv") for name in "abcd")
+    out = str(tmp_path / "out")
+    assert files.latest_run(spark, out) is None
+    runs = []
+    for labels, survived in ((c, 2), (d, 1)):
+        assert main(["passenger_chain_csv", a, b, labels, out, "--show", "0"]) == 0
+        runs.append(files.latest_run(spark, out))
+        by_class = files.read_report(spark, runs[-1], "survival_by_pclass").first()
+        assert (by_class["total_passengers"], by_class["survived_count"]) == (2, survived)
+        for chart in P.CHARTS:
+            assert read_csv(spark, f"{runs[-1]}/charts/{chart}").count() > 0
+        counts = {row["stage"]: int(row["row_count"]) for row in read_csv(spark, f"{runs[-1]}/row_counts").collect()}
+        assert counts["features"] == 2 and counts["outcome_labels"] == survived - 1
+    assert runs[0] != runs[1]
+    names = spark.read.parquet(f"{runs[0]}/tables/passengers_labelled.parquet").select("Name").first()
+    assert names[0] == 'Roe, Mrs. Ann "\\\nB'
+
+
+def test_files_with_other_headers_are_refused(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "t" / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path / "t")).collect()
+
+
 def test_inferred_types_with_a_quoted_newline(spark, tmp_path):
     # Made-up rows; the first name spans two lines.
     (tmp_path / "t.csv").write_text('id,name,x\n1,"Roe,\nAnn",1.5\n2,Lee,2.5\n')

@@ -46,6 +46,9 @@ CASES = [
     (PP.survival_by_ticket_group_size, PS.SURVIVAL_BY_TICKET_GROUP_SIZE_SQL),
     (PP.title_normalisation_report, PS.TITLE_NORMALISATION_REPORT_SQL),
     (PP.manifest_comparison_report, PS.MANIFEST_COMPARISON_REPORT_SQL),
+    (PP.imputation_effect_report, PS.IMPUTATION_EFFECT_REPORT_SQL),
+    (PP.passenger_version_history, PS.PASSENGER_VERSION_HISTORY_SQL),
+    (PW.text_word_index, WS.TEXT_WORD_INDEX_SQL),
     (PW.text_file_keywords, WS.TEXT_FILE_KEYWORDS_SQL),
     (PW.text_repeated_lines, WS.TEXT_REPEATED_LINES_SQL),
     (PW.word_length_histogram_by_file, WS.WORD_LENGTH_HISTOGRAM_BY_FILE_SQL),
