@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.shingles import byte_codes, slices, window_hashes, word_hashes
-from tabletext.llm.stored import with_package
+from tabletext.llm.stored import judged_once, with_package
 from tabletext.sources.tables import table_path
 
 MIN_TILE = 5  # words
@@ -151,7 +151,7 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, least: float = M
         shared = docs.sparkSession.sparkContext.broadcast(
             (SeedIndex.of(items.column("text").combine_chunks()), items.column("item_id").to_pylist()))
 
-        parts.append(F.arrow_udf(_searcher(shared, items.schema.field("item_id").type, least), kind)("text"))
+        parts.append(judged_once(F.arrow_udf(_searcher(shared, items.schema.field("item_id").type, least), kind))("text"))
     return docs.withColumn("benchmark_matches", F.concat(*parts))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.shingles import slices
-from tabletext.llm.stored import hash_bound, with_package
+from tabletext.llm.stored import hash_bound, judged_once, with_package
 from tabletext.sources.tables import table_path
 
 ORDER = 4  # characters per n-gram; four of 16 bits fill one code
@@ -243,7 +243,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
             place += part.num_rows
         return out
 
-    return docs.withColumn("language", judge("text"))
+    return docs.withColumn("language", judged_once(judge)("text"))
 
 
 def documents_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletext.llm.stored import with_package
+from tabletext.llm.stored import judged_once, with_package
 from tabletext.sources.tables import table_path
 
 KEPT_SHARE = 0.25  # of the strongest path's score
@@ -191,7 +191,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(html or "") for html in pages.to_pylist()], pa.string())
 
-    return with_package(pages).drop("main_text").withColumn("main_text", extract("html"))
+    return with_package(pages).drop("main_text").withColumn("main_text", judged_once(extract)("html"))
 
 
 def pages_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

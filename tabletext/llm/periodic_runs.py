@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletext.llm.shingles import mix, slices
-from tabletext.llm.stored import with_package
+from tabletext.llm.stored import judged_once, with_package
 
 MIN_WORDS = 24
 MIN_REPEATS = 3
@@ -158,4 +158,4 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats:
         parts = [periodic_runs(part.column("text"), min_words, min_repeats) for part in slices(batch, "text")]
         return pa.concat_arrays(parts) if parts else periodic_runs(texts)
 
-    return with_package(docs).drop("repetition").withColumn("repetition", judge("text"))
+    return with_package(docs).drop("repetition").withColumn("repetition", judged_once(judge)("text"))

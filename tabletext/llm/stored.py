@@ -49,6 +49,12 @@ def with_package(df: DataFrame) -> DataFrame:
     return df
 
 
+def judged_once(function):
+    """``function`` (a Python one for columns), called once per row even if its
+    result is filtered on: Spark would else call it for the filter and again for the rows left."""
+    return function.asNondeterministic()
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with ``A-Z`` lower-cased and every other character as it is."""
     return F.translate(text, _UPPER, _UPPER.lower())
