@@ -67,6 +67,22 @@ def test_bucketed_quantiles_match_brute_force(spark, buckets):
             assert got[group][name] == values[k - 1], (group, name)
 
 
+def test_quantiles_of_many_distinct_values_in_several_passes(spark, monkeypatch):
+    from tabletext.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "BUCKET_VALUES", 40)
+    monkeypatch.setattr(quantiles, "RANGES", 16)
+    hist = spark.range(20_000).select(F.expr("IF(id % 10 = 0, NULL, 'large')").alias("g"), ((F.col("id") * 7919) % 20_011 / 8).alias("value"),
+                                      (1 + F.col("id") % 5).alias("count"))
+    rows = hist.collect()
+    got = {r["g"]: r for r in lower_quantiles(hist, {"q1": 0.25, "m": 0.5, "top": 1.0}, by=["g"]).collect()}
+    assert set(got) == {None, "large"}
+    for group, row in got.items():
+        values = sorted(r["value"] for r in rows if r["g"] == group for _ in range(r["count"]))
+        assert row["n"] == len(values)
+        assert [row[c] for c in ("q1", "m", "top")] == [values[math.ceil(q * len(values)) - 1] for q in (0.25, 0.5, 1.0)]
+
+
 def test_fill_values_and_fallbacks(spark):
     df = spark.createDataFrame(
         [(1.0, None, "b"), (2.0, None, "b"), (3.0, None, "a"), (4.0, None, "a"),
