@@ -29,10 +29,6 @@ def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
-def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The named columns, in the given order."""
-    return df.select(*columns)
-
 
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is present (pushed into the scan when it can be)."""

@@ -28,11 +28,6 @@ def most_frequent(hist: DataFrame, by: list[str] = (), value: str = "value",
                         F.coalesce(F.col("_non_null"), F.lit(0)).cast("long").alias("non_null")))
 
 
-def rank_by_frequency(counts: DataFrame, value: str = "word", count: str = "count"
-                      ) -> DataFrame:
-    """Global order: count descending, then value ascending."""
-    return counts.orderBy(F.desc(count), F.asc(value))
-
 
 def top_k(counts: DataFrame, k: int, value: str = "word", count: str = "count",
           rank: str = "rank") -> DataFrame:

@@ -444,7 +444,7 @@ MERGED_TITLES = {"Mlle": "Miss", "Ms": "Miss", "Mme": "Mrs"}
 def title_normalisation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's report figures next to those after rare spellings are merged.
 
-    Sums per title are made once; both sets of figures come from them.
+    A merged title's means are over all its passengers, not over the spellings' means.
     """
     features = PassengerChain(spark, data_dir).features()
     merged = F.coalesce(*[F.when(F.col("Title") == a, F.lit(b)) for a, b in MERGED_TITLES.items()], F.col("Title"))
@@ -467,11 +467,11 @@ def manifest_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome rate, for either half. A passenger whose key is in the labelled
     manifest, null included, belongs to that half.
     """
-    keys = read_table(spark, data_dir, "passengers_labelled").select(F.col(P.KEY).alias("k")).distinct()
+    keys = (read_table(spark, data_dir, "passengers_labelled").select(F.col(P.KEY).alias("k")).distinct()
+            .withColumn("labelled", F.lit(True)))
     features = PassengerChain(spark, data_dir).features()
-    halves = features.join(keys, features[P.KEY].eqNullSafe(keys.k), "left_semi").withColumn("labelled", F.lit(True))
-    halves = halves.union(features.join(keys, features[P.KEY].eqNullSafe(keys.k), "left_anti")
-                          .withColumn("labelled", F.lit(False)))
+    halves = (features.join(keys, features[P.KEY].eqNullSafe(keys.k), "left")
+              .withColumn("labelled", F.coalesce("labelled", F.lit(False))))
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("group_value"))
                       for c in COMPARED_FEATURES])
     groups = halves.select("labelled", "Survived", F.inline(pairs)).groupBy("feature", "group_value").agg(
