@@ -29,7 +29,6 @@ def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
-
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is present (pushed into the scan when it can be)."""
     return df.where(df[column].isNotNull())

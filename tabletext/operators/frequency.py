@@ -28,7 +28,6 @@ def most_frequent(hist: DataFrame, by: list[str] = (), value: str = "value",
                         F.coalesce(F.col("_non_null"), F.lit(0)).cast("long").alias("non_null")))
 
 
-
 def top_k(counts: DataFrame, k: int, value: str = "word", count: str = "count",
           rank: str = "rank") -> DataFrame:
     """The ``k`` most frequent rows with a 1-based ``rank`` column.
