@@ -138,11 +138,27 @@ def _wrong(kind: str, span: str) -> bool:
     return not (13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15)
 
 
+class Covered:
+    """The characters of a text that spans cover."""
+
+    def __init__(self, length: int, spans: list[tuple[str, int, int]] = ()):
+        self.marks = bytearray(length)
+        for _, begin, end in spans:
+            self.add(begin, end)
+
+    def add(self, begin: int, end: int) -> None:
+        self.marks[begin:end] = b"\1" * (end - begin)
+
+    def overlaps(self, begin: int, end: int) -> bool:
+        return self.marks.find(1, begin, end) >= 0
+
+
 def training_rows(text: str) -> list[tuple[bool, list[float]]]:
     """Labelled candidates of one text: strict finds as they are and respelled (yes),
     the same spoilt, and loose candidates that are certainly wrong (no). Other loose
     candidates may be real and have no label."""
     strict, rows = strict_spans(text), []
+    found = Covered(len(text), strict)
     for kind, begin, end in strict:
         for yes, span in ((True, text[begin:end]), (True, _respelled(kind, text[begin:end])),
                           (False, _spoilt(kind, text[begin:end]))):
@@ -150,7 +166,7 @@ def training_rows(text: str) -> list[tuple[bool, list[float]]]:
             begins = min(begin, CONTEXT)
             rows.append((yes, features(around, kind, begins, begins + len(span))))
     rows += [(False, features(text, *c)) for c in loose_spans(text)
-             if _wrong(c[0], text[c[1]:c[2]]) and not any(c[1] < end and begin < c[2] for _, begin, end in strict)]
+             if _wrong(c[0], text[c[1]:c[2]]) and not found.overlaps(*c[1:])]
     return rows
 
 
@@ -163,16 +179,17 @@ class SpanModel:
 
     def spans(self, text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Accepted candidates, the best first, that overlap neither each other nor ``strict``."""
-        loose = [c for c in loose_spans(text) if not _wrong(c[0], text[c[1]:c[2]])
-                 and not any(c[1] < e and b < c[2] for _, b, e in strict)]
+        found = Covered(len(text), strict)
+        loose = [c for c in loose_spans(text) if not _wrong(c[0], text[c[1]:c[2]]) and not found.overlaps(*c[1:])]
         if not loose:
             return []
         rows = np.array([features(text, *c) for c in loose], float)
         scores, taken = self.trees.scores(rows), []
         for k in np.argsort(-scores, kind="stable"):
             kind, begin, end = loose[k]
-            if scores[k] >= self.needed[KINDS.index(kind)] and not any(begin < e and b < end for _, b, e in taken):
+            if scores[k] >= self.needed[KINDS.index(kind)] and not found.overlaps(begin, end):
                 taken.append(loose[k])
+                found.add(begin, end)
         return taken
 
 

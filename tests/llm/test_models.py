@@ -142,3 +142,21 @@ def test_strict_counts_do_not_depend_on_the_model(spark, data_root):
         spans = [":".join(map(str, s)) for s in plain_spans(texts[row.doc_id])]
         assert set(spans) <= set(row.spans.split(","))
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
+
+
+def test_a_text_full_of_addresses_takes_time_in_proportion():
+    import time
+
+    from tabletext.llm.personal_data import SpanModel
+
+    class Sure:
+        def scores(self, rows):
+            return np.ones(len(rows))
+
+    # Made-up log lines: addresses, and some spelled with spaces.
+    text = "from 10.0.0.1 to 10.0.0.2, then 10 . 0 . 0 . 3; " * 20_000
+    began = time.process_time()
+    strict = strict_spans(text)
+    spans = sorted(strict + SpanModel(Sure(), np.zeros(9)).spans(text, strict), key=lambda span: span[1])
+    assert len(strict) == 40_000 and all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
+    assert time.process_time() - began < 60
