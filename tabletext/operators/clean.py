@@ -48,16 +48,30 @@ def fit_fill_values(df: DataFrame, median_columns: list[str], mode_columns: list
     are computed from it, and only the result (one row per column) reaches
     the driver.
     """
+    # Saved once: both branches read it, so the input is scanned once.
+    hist = frozen(fill_histogram(df, median_columns, mode_columns))
+    return fill_values(hist, median_columns, mode_columns, median_fallback, mode_fallback, median_buckets)
+
+
+def fill_histogram(df: DataFrame, median_columns: list[str], mode_columns: list[str],
+                   weight: str | None = None) -> DataFrame:
+    """How often each value of the named columns occurs: ``column_name``, ``num``
+    (median columns) or ``txt`` (mode columns), and ``count``: of rows, or the sum
+    of their column ``weight``."""
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("num"),
                    F.lit(None).cast("string").alias("txt")) for c in median_columns],
         *[F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("num"),
                    F.col(c).cast("string").alias("txt")) for c in mode_columns])
-    # Saved once: both branches read it, so the input is scanned once.
-    hist = frozen(df.select(F.inline(pairs))
-                    .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
-                    .groupBy("column_name", "num", "txt")
-                    .agg(F.count(F.lit(1)).alias("count")))
+    return (df.select((F.col(weight) if weight else F.lit(1)).alias("_weight"), F.inline(pairs))
+            .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+            .groupBy("column_name", "num", "txt").agg(F.sum("_weight").alias("count")))
+
+
+def fill_values(hist: DataFrame, median_columns: list[str], mode_columns: list[str],
+                median_fallback: float = 0.0, mode_fallback: str = "Unknown",
+                median_buckets: int | None = None) -> dict[str, object]:
+    """The medians and modes of a :func:`fill_histogram`; a fallback where it has no value."""
     medians = lower_quantiles(
         hist.where(F.col("num").isNotNull()).select("column_name", F.col("num").alias("value"),
                                                     "count"),

@@ -28,7 +28,7 @@ _BATCH = "batch_id="
 _BUCKET = "key_bucket"
 # Version of the layout of stream progress and tables. Progress kept under
 # another layout is not resumed, so a change of layout starts streams afresh.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def stream_folder(spark: SparkSession, data_dir: str, job: str, inputs: list[str]) -> str:
@@ -86,10 +86,13 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     write_fresh(df, f"{table}/{_BATCH}{int(batch_id)}")
 
 
-def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The rows of all batches of ``table``; none when nothing was written yet."""
-    copies = [latest_complete(spark, f"{table}/{name}") for name in child_folders(spark, table)
-              if name.startswith(_BATCH)]
+def read_appended(spark: SparkSession, table: str, schema: str, since: int = 0,
+                  before: int | None = None) -> DataFrame:
+    """The rows of all batches of ``table``, or of those from ``since`` on and
+    before ``before``; none when nothing was written yet."""
+    ids = [int(name[len(_BATCH):]) for name in child_folders(spark, table) if name.startswith(_BATCH)]
+    copies = [latest_complete(spark, f"{table}/{_BATCH}{batch}") for batch in ids
+              if since <= batch and (before is None or batch < before)]
     copies = [c for c in copies if c is not None]
     return spark.read.schema(schema).parquet(*copies) if copies else literal_rows(spark, [], schema)
 

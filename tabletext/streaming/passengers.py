@@ -10,20 +10,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext import presets as P
 from tabletext.operators.clean import keep_first_per_key, latest_first
+from tabletext.operators.combine import attach_labels
 from tabletext.operators.profile import validation_reasons
-from tabletext.plans.passengers import (add_features, clean_manifest, fit_manifest_fills,
-                                        merge_manifests, passenger_report_table,
-                                        type_manifest)
 from tabletext.sources.literals import literal_rows
 from tabletext.sources.stages import latest_complete, read_latest, sorted_output, write_fresh
 from tabletext.sources.tables import SCHEMAS, read_table_stream, table_path
 from tabletext.streaming.batches import (KeyedTable, append_batch, read_appended, run_available,
                                          stream_folder)
+from tabletext.streaming.running_reports import RunningReports
 
 log = logging.getLogger("tabletext")
 
@@ -111,26 +110,54 @@ def upsert_passenger_master(spark: SparkSession, data_dir: str,
     return master.read()
 
 
-class _MergedTable:
-    """The merged manifest, and the received rows that it is made from.
+class _MergedRows:
+    """The merged manifest as batches of rows; none is ever written again.
 
-    Whether a row has a label depends on the rows of its own key alone, so a
-    batch merges again only the key buckets that it adds rows or labels to.
+    A labelled row, or an unlabelled one with its label, is final and is
+    appended once. Unlabelled rows and labels are kept as received, so that each
+    finds the other whichever comes first, and a passenger's further labels
+    too. What has no label yet is the small rest of the two.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.received = KeyedTable(spark, f"{folder}/received", "kind string, " + _ddl(), [P.KEY])
-        self.merged = KeyedTable(spark, f"{folder}/merged", _ddl(), [P.KEY])
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.received.update(batch, batch_id)
-        if not touched:
-            return
-        rows = self.received.read(only=touched, before=batch_id + 1)
-        labelled = rows.where(F.col("kind") == "labelled").drop("kind")
-        unlabelled = rows.where(F.col("kind") == "unlabelled").drop("kind", P.LABEL)
-        labels = rows.where(F.col("kind") == "label").select(P.KEY, P.LABEL)
-        self.merged.replace(merge_manifests(labelled, unlabelled, labels), touched, batch_id)
+        self.spark = spark
+        self.changes, self.unlabelled, self.labels = (f"{folder}/{t}" for t in ("changes", "unlabelled", "labels"))
+
+    def _waiting(self, **batches: int) -> DataFrame:
+        return read_appended(self.spark, self.unlabelled, _ddl(), **batches)
+
+    def _labels(self, **batches: int) -> DataFrame:
+        return read_appended(self.spark, self.labels, f"{P.KEY} bigint, {P.LABEL} string", **batches)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append what ``batch`` changes, and return it: rows with ``count`` 1, or
+        -1 for rows ``waiting`` for a label until now."""
+        append_batch(batch.where("kind = 'unlabelled'").drop("kind"), self.unlabelled, batch_id)
+        append_batch(batch.where("kind = 'label'").select(P.KEY, P.LABEL), self.labels, batch_id)
+        this = {"since": batch_id, "before": batch_id + 1}
+        known, given = self._labels(before=batch_id), self._labels(**this)
+        earlier = self._waiting(before=batch_id)
+        found = known.unionByName(given).withColumn("found", F.lit(True))
+        new = attach_labels(self._waiting(**this).drop(P.LABEL), found, P.KEY)
+        first_labels = given.join(known, P.KEY, "left_anti").select(P.KEY).distinct()
+
+        def change(rows: DataFrame, count: int, waiting: Column = F.lit(False)) -> DataFrame:
+            return rows.select(*P.MANIFEST_COLUMNS, waiting.alias("waiting"), F.lit(count).cast("long").alias("count"))
+
+        append_batch(change(batch.where("kind = 'labelled'"), 1)
+                     .unionByName(change(new, 1, F.col("found").isNull()))
+                     .unionByName(change(earlier.drop(P.LABEL).join(given, P.KEY), 1))
+                     .unionByName(change(earlier.join(first_labels, P.KEY, "left_semi"), -1, F.lit(True))),
+                     self.changes, batch_id)
+        return self._changes(**this)
+
+    def _changes(self, **batches: int) -> DataFrame:
+        return read_appended(self.spark, self.changes, _ddl() + ", waiting boolean, count bigint", **batches)
+
+    def read(self) -> DataFrame:
+        """All merged rows, those without a label included."""
+        waiting = self._waiting().join(self._labels(), P.KEY, "left_anti")
+        return self._changes().where("NOT waiting").drop("waiting", "count").unionByName(waiting.select(*P.MANIFEST_COLUMNS))
 
 
 def stream_merge_passengers(spark: SparkSession, data_dir: str,
@@ -138,37 +165,31 @@ def stream_merge_passengers(spark: SparkSession, data_dir: str,
     """The merged manifest maintained from streamed manifests and labels.
 
     A label may come before or after its row; until it does, the row stands in
-    the merged table with a null label.
+    the result with a null label. A batch appends rows and rewrites none.
     """
     folder = _folder(spark, data_dir, "merge_passengers")
-    table = _MergedTable(spark, folder)
+    merged = _MergedRows(spark, folder)
     run_available(passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger),
-                  f"{folder}/checkpoint", table.add)
-    return table.merged.read()
+                  f"{folder}/checkpoint", merged.add)
+    return merged.read()
 
 
 def stream_passenger_reports(spark: SparkSession, data_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The seven reports kept current while passenger rows stream in.
 
-    A batch merges the keys it touches into the merged table, then fits the
-    global fill values, cleans and reports over that table and rewrites the
-    seven report tables. Fill values are medians and modes of all rows, so any
-    new row can change every report.
+    A batch adds its rows to the counts of :class:`RunningReports` and rewrites
+    the seven report tables from them. Of earlier rows, it looks up the newest
+    ones of the passengers that it brings itself.
     """
     folder = _folder(spark, data_dir, "passenger_reports")
-    table = _MergedTable(spark, folder)
+    merged, running = _MergedRows(spark, folder), RunningReports(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch, batch_id)
-        typed = type_manifest(table.merged.read(before=batch_id + 1))
-        features = add_features(clean_manifest(typed, fit_manifest_fills(typed)))
-        features = spark.read.parquet(write_fresh(features, f"{folder}/features"))
-        reports = spark.read.parquet(write_fresh(passenger_report_table(features),
-                                                 f"{folder}/reports"))
+        running.add(merged.add(batch, batch_id), batch_id)
+        reports = spark.read.parquet(write_fresh(running.reports(batch_id).coalesce(1), f"{folder}/reports"))
         for name in P.REPORT_NAMES:
-            write_fresh(sorted_output(reports.where(F.col("report") == name),
-                                      ["group_value"], small=True),
+            write_fresh(sorted_output(reports.where(F.col("report") == name), ["group_value"], small=True),
                         f"{folder}/report_tables/{name}")
 
     stream = passenger_stream(spark, data_dir, list(_KINDS), max_files_per_trigger)

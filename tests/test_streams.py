@@ -92,3 +92,27 @@ def test_streams_over_empty_folders_return_empty_results(spark):
     data_dir = tempfile.mkdtemp(prefix="tabletext-empty-stream-")
     assert SP.stream_passenger_reports(spark, data_dir).count() == 0
     assert SP.stream_merge_passengers(spark, data_dir).count() == 0
+
+
+def test_reports_after_corrections_ties_and_late_labels(spark, sf_tiny):
+    data_dir = tempfile.mkdtemp(prefix="tabletext-report-stream-")
+    labelled = read_table(spark, sf_tiny, "passengers_labelled")
+    waiting = read_table(spark, sf_tiny, "passengers_unlabelled")
+    # Made-up corrections: rows as new as the first ones, which differ in values that
+    # are filled where missing, older rows, and rows without a key.
+    tied = labelled.withColumns({"Age": F.when(F.col("PassengerId") % 2 == 0, "61"), "Embarked": F.lit(None).cast("string")})
+    older = labelled.withColumns({"loaded_at": F.col("loaded_at") - F.expr("INTERVAL 1 DAY"), "Sex": F.lit("male")})
+    keyless = labelled.limit(20).withColumn("PassengerId", F.lit(None).cast("long"))
+    labels = read_table(spark, sf_tiny, "outcome_labels")
+    runs = [{"passengers_labelled": labelled, "passengers_unlabelled": waiting, "outcome_labels": labels.limit(0)},
+            {"passengers_labelled": tied.union(older).union(keyless), "outcome_labels": labels},
+            {"passengers_unlabelled": waiting.withColumn("Fare", F.lit("9")),
+             "outcome_labels": labels.withColumn("Survived", F.lit("0"))}]
+    for run in runs:
+        for table, rows in run.items():
+            rows.coalesce(1).write.mode("append").parquet(os.path.join(data_dir, f"{table}.parquet"))
+        streamed = SP.stream_passenger_reports(spark, data_dir)
+        batch = PP.passenger_report_table(PP.PassengerChain(spark, data_dir).features())
+        assert normalise(spark_rows(streamed)) == normalise(spark_rows(batch))
+    merged = SP.stream_merge_passengers(spark, data_dir, max_files_per_trigger=1)
+    assert normalise(spark_rows(merged)) == normalise(spark_rows(PP.merge_passengers(spark, data_dir)))
