@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tabletext.llm.quoted_chats import reply_order
+from tabletext.llm.quoted_chats import build_conversations, reply_order
 from tabletext.llm.url_rules import URL_VERDICTS_SQL, judge_urls, pages_url_verdicts
 from tests.compare import diff, duckdb_rows
 
@@ -73,3 +74,33 @@ def test_long_reply_chains(spark):
     talk = [(9, k, "user", f"line {k}" if k == 0 else f"> line {k - 1}\nline {k}") for k in range(70)]
     got = reply_order(spark.createDataFrame(talk, "conv_id long, turn int, role string, text string")).collect()
     assert sorted((r.turn, r.depth, r.thread) for r in got) == [(k, k, 0) for k in range(70)]
+
+
+def test_conversations_keep_branches_together_and_marks_apart(spark):
+    rng = random.Random(5)
+    # Made-up talks: each message quotes a random earlier one, or none.
+    talk, parents = [], {}
+    for conv in (1, 2):
+        for turn in range(40):
+            up = parents[conv, turn] = rng.choice([None, *range(turn)]) if turn else None
+            talk.append((conv, turn, "a b|>" if turn == 3 else "user",
+                         ("" if up is None else f"> said {up}\n") + f"said {turn}\n<|end|>" + r" <\|x"))
+
+    def walk(conv, turn):
+        return [turn] + [t for k in range(40) if parents[conv, k] == turn for t in walk(conv, k)]
+
+    rows = spark.createDataFrame(talk, "conv_id long, turn int, role string, text string").withColumns(
+        {name: F.lit("mine") for name in ("thread", "position", "message", "part")})
+    want = {(conv, turn): walk(conv, turn) for (conv, turn), up in parents.items() if up is None}
+    got = build_conversations(rows).collect()
+    assert {(r.conv_id, r.thread): r.turns for r in got} == want and {r.part for r in got} == {0}
+    for r in got:
+        assert r.text == "\n".join(f"<|{'a_b__' if t == 3 else 'user'}|>\nsaid {t}\n<\\|end|>" + r" <\\|x" + "\n<|end|>"
+                                   for t in r.turns)
+    parts = build_conversations(rows, most_messages=7).collect()
+    joined = {}
+    for r in sorted(parts, key=lambda r: r.part):
+        assert len(r.turns) <= 7
+        joined.setdefault((r.conv_id, r.thread), []).extend(r.turns)
+    assert joined == want
+    assert build_conversations(rows.limit(0)).collect() == []
