@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tabletext import presets as P
 from tabletext.functions.values import null_if_spelled
@@ -164,11 +164,15 @@ def export_cleaned_passengers_csv(spark: SparkSession, data_dir: str) -> DataFra
 
     Every value is quoted (quotes doubled), edge spaces are kept and
     timestamps carry microseconds and offset, so the file reads back to the
-    same rows. One file means one writer task; the cleaned stage feeding it
-    is computed in parallel.
+    same rows. One file means one writer task: it reads the compressed files
+    of the cleaned stage, which is computed in parallel. The file is read back
+    in parallel too, unless a value holds a line break: then only a reader
+    that starts at the top can tell where rows end.
     """
     cleaned = PassengerChain(spark, data_dir).cleaned()
     path = fresh_folder(f"{run_folder(spark, 'outputs', data_dir)}/cleaned_passengers_csv")
-    write_csv(cleaned, path, single_file=True)
+    write_csv(cleaned.coalesce(1), path)
     schema: StructType = cleaned.schema
-    return read_csv(spark, path, schema=schema, multi_line=True)
+    texts = [F.col(field.name) for field in schema if field.dataType == StringType()]
+    line_breaks = not cleaned.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty()
+    return read_csv(spark, path, schema=schema, multi_line=line_breaks)

@@ -51,6 +51,31 @@ def test_cleaned_export_reads_back_unchanged(spark, sf_small):
     assert normalise(spark_rows(exported)) == normalise(spark_rows(cleaned))
 
 
+def test_one_exported_file_is_read_back_in_parallel(spark, sf_tiny):
+    from tabletext.plans.quality import export_cleaned_passengers_csv
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        exported = export_cleaned_passengers_csv(spark, sf_tiny)
+        assert len(exported.inputFiles()) == 1 and exported.rdd.getNumPartitions() > 1
+        assert normalise(spark_rows(exported)) == normalise(spark_rows(PP.PassengerChain(spark, sf_tiny).cleaned()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_export_keeps_line_breaks_in_values(spark, sf_tiny, tmp_path):
+    from tabletext.plans.quality import export_cleaned_passengers_csv
+    for name in PP.PASSENGER_TABLES:
+        table = read_table(spark, sf_tiny, name)
+        if "Name" in table.columns:  # made-up line breaks
+            table = table.withColumn("Name", F.when(F.col("PassengerId") % 7 == 0, F.concat("Name", F.lit('\n"x",\r\ny')))
+                                     .otherwise(F.col("Name")))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    exported = export_cleaned_passengers_csv(spark, str(tmp_path))
+    assert exported.where(F.col("Name").contains("\n")).count() > 0
+    assert normalise(spark_rows(exported)) == normalise(spark_rows(PP.PassengerChain(spark, str(tmp_path)).cleaned()))
+
+
 def test_partial_stage_is_rebuilt_and_complete_one_reused(spark, sf_tiny):
     folder = _fresh("chain")
     uninterrupted = PP.PassengerChain(spark, sf_tiny, folder=_fresh("chain-ref")).features()
