@@ -220,28 +220,27 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
     docs = with_package(docs).drop("language")
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("lang string, score double, accepted boolean")
-    def judge(texts):
-        import pandas as pd
-
+    # Texts stay in Arrow's memory: as Python objects for pandas, each worker would hold them twice more.
+    @F.arrow_udf("lang string, score double, accepted boolean")
+    def judge(texts: pa.Array) -> pa.Array:
         models = shared.value
-        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "accepted": False}, index=range(len(texts)))
-        if models is None or len(texts) == 0:
-            return out
+        lang, score, accepted = (np.full(len(texts), value, kind)
+                                 for value, kind in ((UNKNOWN, object), (0.0, float), (False, bool)))
         place = 0
-        for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"]), "text"):
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text") if models else ():
             entropies, letters = models.entropies(part.column("text"))
             best = np.argmin(entropies, axis=1)
             least = entropies[np.arange(len(best)), best]
             gaps = (entropies - least[:, None]) * np.minimum(letters, 100)[:, None]
             fine = (least <= models.limits[best]) | (letters < MIN_LETTERS)
-            rows = place + np.flatnonzero(letters > 0)
             known = letters > 0
-            out.loc[rows, "lang"] = np.array(models.languages, object)[best[known]]
-            out.loc[rows, "score"] = (1 / np.exp(-gaps).sum(axis=1))[known]
-            out.loc[rows, "accepted"] = fine[known]
+            rows = place + np.flatnonzero(known)
+            lang[rows] = np.array(models.languages, object)[best[known]]
+            score[rows] = (1 / np.exp(-gaps).sum(axis=1))[known]
+            accepted[rows] = fine[known]
             place += part.num_rows
-        return out
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(accepted)],
+                                          ["lang", "score", "accepted"])
 
     return docs.withColumn("language", judged_once(judge)("text"))
 

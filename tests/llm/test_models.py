@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from tabletext.llm.language_models import documents_languages, fit_language_models, identify_languages
 from tabletext.llm.personal_data import (documents_personal_data, find_personal_data, fit_span_model, luhn, redacted,
@@ -34,6 +35,11 @@ def test_languages_of_odd_rows(spark, make_docs, odd_texts, sf_small):
     assert identify_languages(make_docs([]), models).collect() == []
 
 
+def test_texts_are_judged_without_copies_for_pandas(spark, make_docs):
+    plan = identify_languages(make_docs([(1, "a text")]), None)._jdf.queryExecution().executedPlan().toString()
+    assert f"], {PythonEvalType.SQL_SCALAR_ARROW_UDF}" in plan
+
+
 def test_language_limits_come_from_all_rows(spark):
     rng = random.Random(8)
     rows = [(" ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(12)), lang)
