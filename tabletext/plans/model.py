@@ -40,10 +40,10 @@ FOLDS = 5
 
 @dataclass
 class OutcomeModel:
-    """A fitted pipeline, the outcome rates of the text features' values in the
+    """A fitted pipeline, the outcome rates of each text feature's values in the
     training rows (:func:`value_rates`), and the rate over all of them (for unseen values)."""
     pipeline: PipelineModel
-    rates: DataFrame
+    rates: dict[str, DataFrame]
     overall: float
 
 
@@ -51,40 +51,40 @@ def _encoding_part() -> Column:
     return F.pmod(F.xxhash64(P.KEY), F.lit(ENCODING_PARTS)).cast("int")
 
 
-def value_rates(labelled: DataFrame, overall: float) -> DataFrame:
-    """``feature, value, part, rate``: the outcome rate of each value of the text
-    features, null included, drawn towards ``overall`` where there are few rows.
+def value_rates(labelled: DataFrame, feature: str, overall: float) -> DataFrame:
+    """``value, part, rate``: the outcome rate of each value of the text ``feature``,
+    null included, drawn towards ``overall`` where there are few rows.
 
     A rate with a ``part`` leaves out the rows of that part, for encoding them
     without their own outcomes; the one without a part is over all rows.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORY_FEATURES])
-    sums = (labelled.select(_encoding_part().alias("part"), F.col(P.LABEL).cast("double").alias("label"), F.inline(pairs))
-            .groupBy("feature", "value", "part").agg(F.sum("label").alias("s"), F.count("*").alias("n")))
+    sums = (labelled.groupBy(F.col(feature).alias("value"), _encoding_part().alias("part"))
+            .agg(F.sum(F.col(P.LABEL).cast("double")).alias("s"), F.count("*").alias("n")))
     # At most one row per part, so a value's rows fit in an array.
-    totals = sums.groupBy("feature", "value").agg(
+    totals = sums.groupBy("value").agg(
         F.sum("s").alias("s"), F.sum("n").alias("n"), F.collect_list(F.struct("part", "s", "n")).alias("parts"))
     none = F.array(F.struct(F.lit(None).cast("int").alias("part"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")))
-    rates = totals.select("feature", "value", "s", "n", F.explode(F.concat("parts", none)).alias("own")).select(
-        "feature", "value", "own.part", ((F.col("s") - F.col("own.s") + overall * PRIOR_ROWS)
-                                         / (F.col("n") - F.col("own.n") + PRIOR_ROWS)).alias("rate"))
-    return frozen(rates)
+    return totals.select("value", "s", "n", F.explode(F.concat("parts", none)).alias("own")).select(
+        "value", "own.part", ((F.col("s") - F.col("own.s") + overall * PRIOR_ROWS)
+                              / (F.col("n") - F.col("own.n") + PRIOR_ROWS)).alias("rate"))
 
 
-def model_inputs(features: DataFrame, rates: DataFrame, overall: float, training: bool = False) -> DataFrame:
+def model_inputs(features: DataFrame, rates: dict[str, DataFrame], overall: float, training: bool = False,
+                 keep: list[str] = ()) -> DataFrame:
     """Feature columns ready for the pipeline: numbers as doubles with missing
-    values encoded, text features as outcome rates, the label as double.
+    values encoded, the text features in ``rates`` as outcome rates, the label
+    as double. Columns in ``keep`` stay as they are.
 
     With ``training``, each row's rates come from the other parts of the rows.
     """
     rows = features.select(
-        P.KEY,
+        P.KEY, *keep,
         *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)).alias(c)
           for c in NUMERIC_FEATURES],
         *CATEGORY_FEATURES, (_encoding_part() if training else F.lit(None).cast("int")).alias("own_part"),
         F.col(P.LABEL).cast("double").alias("label"))
-    for name in CATEGORY_FEATURES:
-        table = rates.where(F.col("feature") == name).select("value", "part", F.col("rate").alias(f"{name}_rate"))
+    for name, table in rates.items():
+        table = table.select("value", "part", F.col("rate").alias(f"{name}_rate"))
         same = rows[name].eqNullSafe(table["value"]) & rows["own_part"].eqNullSafe(table["part"])
         rows = rows.join(table, same, "left").drop("value", "part").fillna(overall, [f"{name}_rate"])
     return rows
@@ -109,7 +109,9 @@ def fit_outcome_model(training: DataFrame, **params) -> OutcomeModel:
     """
     labelled = training.where(F.col(P.LABEL).isNotNull())
     overall = labelled.agg(F.avg(F.col(P.LABEL).cast("double"))).first()[0] or 0.0
-    rates = value_rates(labelled, overall)
+    found = frozen(reduce(DataFrame.union, [value_rates(labelled, name, overall).withColumn("feature", F.lit(name))
+                                            for name in CATEGORY_FEATURES]))
+    rates = {name: found.where(F.col("feature") == name) for name in CATEGORY_FEATURES}
     # The forest draws rows by their place, so places must not depend on which task finished first.
     places = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inputs = model_inputs(labelled, rates, overall, training=True).repartition(places, P.KEY)
@@ -117,15 +119,25 @@ def fit_outcome_model(training: DataFrame, **params) -> OutcomeModel:
     return OutcomeModel(PipelineModel(fitted.stages[:-1] + [fitted.stages[-1].copy()]), rates, overall)
 
 
-def score(model: OutcomeModel, rows: DataFrame) -> DataFrame:
-    """``PassengerId, predicted_survived, survival_probability`` per row."""
-    scored = model.pipeline.transform(model_inputs(rows, model.rates, model.overall))
+def score(model: OutcomeModel, rows: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """``PassengerId, predicted_survived, survival_probability`` per row, with its ``keep`` columns after the key."""
+    scored = model.pipeline.transform(model_inputs(rows, model.rates, model.overall, keep=keep))
     return scored.select(
-        P.KEY,
+        P.KEY, *keep,
         F.col("prediction").cast("int").alias("predicted_survived"),
         vector_to_array("probability")[1].alias("survival_probability"))
 
 
+def manifest_features(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Features of the passengers whose key is in the manifest ``table``.
+
+    The keys are matched by a shuffle: as many as a manifest has rows, they
+    must not gather on the driver, which a broadcast would make them do.
+    """
+    keys = read_table(spark, data_dir, table).select(P.KEY)
+    return PassengerChain(spark, data_dir).features().join(keys.hint("merge"), P.KEY, "left_semi")
+
+
 def predict_missing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on labelled passengers' features; predict each unlabelled one.
 
@@ -133,11 +145,9 @@ def predict_missing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest (their own observed outcome); predictions cover every cleaned
     passenger whose key comes from the unlabelled manifest.
     """
-    features = PassengerChain(spark, data_dir).features()
-    labelled_keys = read_table(spark, data_dir, "passengers_labelled").select(P.KEY)
-    unlabelled_keys = read_table(spark, data_dir, "passengers_unlabelled").select(P.KEY)
-    training = features.join(labelled_keys, P.KEY, "left_semi")
-    targets = features.join(unlabelled_keys, P.KEY, "left_semi")
+    # Learning reads its rows several times, so they are matched and written once.
+    training = write_output(spark, data_dir, "outcome_model_rows", manifest_features(spark, data_dir, "passengers_labelled"))
+    targets = manifest_features(spark, data_dir, "passengers_unlabelled")
     return score(fit_outcome_model(training), targets)
 
 
@@ -146,7 +156,8 @@ def cross_fitted(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     outcome: what a model fitted on the other folds alone says about each fold.
 
     A row's fold is the remainder of its key. ``base_rate`` is the outcome rate of
-    the other folds. Both are null where those have no rows.
+    the other folds. Both are null where those have no rows. ``rows`` are read
+    several times per fold, so they should be a written table.
     """
     rows = rows.withColumn("fold", F.pmod(P.KEY, F.lit(folds)).cast("int"))
     known = {row["fold"]: (row["n"], row["s"]) for row in
@@ -157,8 +168,8 @@ def cross_fitted(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
         base = F.lit(s / n if n else None).cast("double").alias("base_rate")
         own = rows.where(F.col("fold") == fold)
         if 0 < s < n:
-            scores = score(fit_outcome_model(rows.where(F.col("fold") != fold)), own)
-            own = own.join(scores.select(P.KEY, F.col("survival_probability").alias("probability")), P.KEY)
+            own = (score(fit_outcome_model(rows.where(F.col("fold") != fold)), own, keep=["fold", P.LABEL])
+                   .withColumnRenamed("survival_probability", "probability"))
         else:  # nothing to tell apart
             own = own.withColumn("probability", base)
         parts.append(own.select(P.KEY, "fold", P.LABEL, base, "probability"))
@@ -171,8 +182,8 @@ def outcome_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Prints the mean squared error of both.
     """
-    labelled = read_table(spark, data_dir, "passengers_labelled").select(P.KEY)
-    rows = PassengerChain(spark, data_dir).features().join(labelled, P.KEY, "left_semi").where(F.col(P.LABEL).isin(0, 1))
+    rows = manifest_features(spark, data_dir, "passengers_labelled").where(F.col(P.LABEL).isin(0, 1))
+    rows = write_output(spark, data_dir, "outcome_model_rows", rows)
     result = write_output(spark, data_dir, "outcome_model_evaluation", cross_fitted(rows))
     errors = result.select(*[F.avg(F.pow(F.col(c) - F.col(P.LABEL), 2)).alias(c) for c in ("probability", "base_rate")]).first()
     tell("Mean squared error", {"of the model": errors["probability"], "of the outcome rate": errors["base_rate"]})

@@ -101,3 +101,9 @@ def test_outcomes_of_a_fold_do_not_reach_its_own_chances(spark, sf_tiny):
 def test_chances_without_other_folds(spark, sf_tiny):
     rows = PassengerChain(spark, sf_tiny).features().where("PassengerId % 5 = 1 AND Survived IS NOT NULL")
     assert {(row.base_rate, row.probability) for row in model.cross_fitted(rows).collect()} == {(None, None)}
+
+
+def test_keys_of_a_manifest_do_not_gather_on_the_driver(spark, sf_tiny):
+    rows = model.manifest_features(spark, sf_tiny, "passengers_labelled")
+    assert rows.count() > 0
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
